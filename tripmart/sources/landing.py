@@ -21,6 +21,7 @@ TIMESTAMP_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 # Epoch microseconds that map to years 0001-9999; anything else cannot be a timestamp.
 _MIN_MICROS = -62135596800000000
 _MAX_MICROS = 253402300799999999
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def list_landing_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
@@ -119,7 +120,7 @@ def _convert(src: Column, src_type: T.DataType, name: str, target: T.DataType) -
     return src.try_cast(target), True
 
 
-def _conversions(df: DataFrame) -> tuple[list[Column], list[Column]]:
+def trip_conversions(df: DataFrame) -> tuple[list[Column], list[Column]]:
     """Raw-schema columns for one layout's scan, and a failure test per column that can fail."""
     by_lower = {f.name.lower(): f for f in df.schema.fields}
     cols, failures = [], []
@@ -138,7 +139,7 @@ def _conversions(df: DataFrame) -> tuple[list[Column], list[Column]]:
 
 def convert_trip_frame(df: DataFrame) -> DataFrame:
     """Raw-schema rows from a DataFrame in any trip-file layout, skipping rows whose casts fail."""
-    cols, failures = _conversions(df)
+    cols, failures = trip_conversions(df)
     ok = F.lit(True)
     for f in failures:
         ok = ok & f.isNull()
@@ -146,7 +147,7 @@ def convert_trip_frame(df: DataFrame) -> DataFrame:
 
 
 def _rejected_rows(df: DataFrame) -> DataFrame:
-    cols, failures = _conversions(df)
+    cols, failures = trip_conversions(df)
     errors = F.filter(F.array(*failures), lambda x: x.isNotNull()) if failures else F.array().cast("array<string>")
     return df.select(F.col("_metadata.file_name").alias("file_name"), errors.alias("_errors")).filter(
         F.size("_errors") > 0
@@ -179,6 +180,15 @@ def load_rejects(spark: SparkSession, source: str | list[str]) -> DataFrame:
     )
 
 
+def load_check(raw: DataFrame) -> DataFrame:
+    """Row count and the earliest and latest pickup of a raw trip table, in one pass."""
+    return raw.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.min("tpep_pickup_datetime").alias("min_pickup"),
+        F.max("tpep_pickup_datetime").alias("max_pickup"),
+    )
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write a DataFrame as a Parquet table (replace or append) and return it read back."""
     df.write.mode(mode).parquet(path)
@@ -214,6 +224,7 @@ def topup_raw_trips(
     """
     new_files = (
         spark.readStream.format("binaryFile")
+        .schema(_BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files_per_batch)
         .option("maxFileAge", "36500d")
