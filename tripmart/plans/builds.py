@@ -24,7 +24,7 @@ from tripmart.operators.model import (
 )
 from tripmart.operators.quality import row_counts
 from tripmart.operators.staging import clean_trips
-from tripmart.plans.inputs import raw_trips, read_table, zones
+from tripmart.plans.inputs import CLEAN_TRIPS_SQL, ZONE_LINES_SQL, raw_trips, read_table, zones
 from tripmart.session import new_workspace
 
 
@@ -181,3 +181,36 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+# DuckDB SQL stating what the build reports return.
+STAR_SCHEMA_COUNTS_SQL = "WITH " + CLEAN_TRIPS_SQL + "," + ZONE_LINES_SQL + """
+SELECT 'stg_yellow_trips' AS model, COUNT(*) AS row_count FROM clean
+UNION ALL SELECT 'fct_trips', COUNT(*) FROM clean
+UNION ALL SELECT 'dim_zone', COUNT(*) FROM zones
+UNION ALL SELECT 'dim_date', 366 UNION ALL SELECT 'dim_rate_code', 7
+UNION ALL SELECT 'dim_payment_type', 6 UNION ALL SELECT 'dim_vendor', 2"""
+
+MART_TEST_RESULTS_SQL = "WITH " + CLEAN_TRIPS_SQL + "," + ZONE_LINES_SQL + """
+SELECT 'fct_trips' AS table_name, 'trip_id' AS column_name, 'unique' AS test, 0 AS failures
+UNION ALL SELECT 'fct_trips', 'trip_id', 'not_null', 0
+UNION ALL SELECT 'fct_trips', 'pickup_zone_id', 'not_null', COUNT(*) FILTER (WHERE pickup_zone_id IS NULL) FROM fact
+UNION ALL SELECT 'fct_trips', 'pickup_zone_id', 'relationships', COUNT(*) FROM fact f
+  WHERE f.pickup_zone_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM zones z WHERE z.zone_id = f.pickup_zone_id)
+UNION ALL SELECT 'dim_zone', 'zone_id', 'unique', COUNT(*) FROM (SELECT zone_id FROM zones WHERE zone_id IS NOT NULL
+  GROUP BY zone_id HAVING COUNT(*) > 1)
+UNION ALL SELECT 'dim_zone', 'zone_id', 'not_null', COUNT(*) FILTER (WHERE zone_id IS NULL) FROM zones
+UNION ALL SELECT 'dim_payment_type', 'payment_type_id', 'unique', 0
+UNION ALL SELECT 'dim_payment_type', 'payment_type_id', 'not_null', 0
+UNION ALL SELECT 'dim_rate_code', 'rate_code_id', 'unique', 0
+UNION ALL SELECT 'dim_rate_code', 'rate_code_id', 'not_null', 0
+UNION ALL SELECT 'dim_vendor', 'vendor_id', 'unique', 0
+UNION ALL SELECT 'dim_vendor', 'vendor_id', 'not_null', 0"""
+
+REPORTING_COUNTS_SQL = "WITH " + CLEAN_TRIPS_SQL + "," + ZONE_LINES_SQL + """
+SELECT 'bi_trip_summary' AS table_name, COUNT(*) AS row_count FROM (
+  SELECT DISTINCT year(f.date_key), month(f.date_key), z.borough, f.payment_type_id, f.pickup_hour
+  FROM fact f JOIN zones z ON f.pickup_zone_id = z.zone_id WHERE f.payment_type_id BETWEEN 1 AND 6)
+UNION ALL SELECT 'bi_daily_trips', COUNT(DISTINCT date_key) FROM fact
+UNION ALL SELECT 'bi_zone_revenue', COUNT(*) FROM (SELECT DISTINCT z.borough, z.zone_name
+  FROM fact f JOIN zones z ON f.pickup_zone_id = z.zone_id)"""

@@ -9,7 +9,8 @@ from tripmart.operators import dashboard as D
 from tripmart.operators import reporting as R
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.model import dim_date, dim_payment_type
-from tripmart.plans.inputs import fact_rows, zones
+from tripmart.plans.inputs import CLEAN_TRIPS_SQL, ZONE_LINES_SQL, fact_rows, zones
+from tripmart.plans.reports import TRIP_SUMMARY_CTE
 
 
 def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,3 +70,100 @@ def borough_trip_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("trips"))
     )
     return D.forecast_daily_trips(daily, by=["borough"]).orderBy("borough", "forecast_date")
+
+
+# DuckDB SQL stating what the dashboard datasets return.
+_TOTALS = """SELECT COALESCE(SUM(trips), 0) AS trips, SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0 AS revenue,
+       SUM(CAST(round(tips * 100) AS BIGINT)) / 100.0 AS tips, SUM(CAST(round(fares * 100) AS BIGINT)) / 100.0 AS fares,
+       CASE WHEN SUM(trips) > 0 THEN ((2 * SUM(CAST(round(fares * 100) AS BIGINT)) + SUM(trips))
+            // (2 * SUM(trips))) / 100.0 END AS avg_fare,
+       CASE WHEN SUM(CAST(round(fares * 100) AS BIGINT)) > 0 THEN
+            sign(SUM(CAST(round(tips * 100) AS BIGINT))) *
+            ((2 * 10000 * abs(SUM(CAST(round(tips * 100) AS BIGINT))) + SUM(CAST(round(fares * 100) AS BIGINT)))
+             // (2 * SUM(CAST(round(fares * 100) AS BIGINT)))) / 100.0 END AS tip_rate
+FROM summary"""
+
+KPI_TOTALS_SQL = "WITH " + TRIP_SUMMARY_CTE + "\n" + _TOTALS
+
+SLICED_DASHBOARD_SQL = "WITH " + TRIP_SUMMARY_CTE + "\n" + _TOTALS + """
+WHERE borough IN ('Manhattan', 'Queens') AND month IN (6, 7, 8) AND payment_type IN ('Credit card', 'Cash')"""
+
+MONTHLY_TREND_SQL = "WITH " + TRIP_SUMMARY_CTE + """
+SELECT year, month, SUM(trips) AS trips, SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0 AS revenue
+FROM summary GROUP BY year, month ORDER BY year, month"""
+
+TIP_RATE_BY_PAYMENT_SQL = "WITH " + TRIP_SUMMARY_CTE + """
+SELECT payment_type, SUM(trips) AS trips, SUM(CAST(round(tips * 100) AS BIGINT)) / 100.0 AS tips,
+       SUM(CAST(round(fares * 100) AS BIGINT)) / 100.0 AS fares,
+       CASE WHEN SUM(CAST(round(fares * 100) AS BIGINT)) > 0 THEN
+            sign(SUM(CAST(round(tips * 100) AS BIGINT))) *
+            ((2 * 10000 * abs(SUM(CAST(round(tips * 100) AS BIGINT))) + SUM(CAST(round(fares * 100) AS BIGINT)))
+             // (2 * SUM(CAST(round(fares * 100) AS BIGINT)))) / 100.0 END AS tip_rate
+FROM summary GROUP BY payment_type"""
+
+TRIPS_BY_HOUR_SQL = "WITH " + TRIP_SUMMARY_CTE + """
+SELECT pickup_hour, SUM(trips) AS trips FROM summary GROUP BY pickup_hour ORDER BY pickup_hour"""
+
+REVENUE_DRILLDOWN_SQL = "WITH " + CLEAN_TRIPS_SQL + "," + ZONE_LINES_SQL + """,
+zr AS (
+  SELECT z.borough, z.zone_name, COUNT(*) AS trips, SUM(f.total_c) AS rev_c
+  FROM fact f JOIN zones z ON f.pickup_zone_id = z.zone_id GROUP BY z.borough, z.zone_name
+)
+SELECT 'total' AS level, NULL AS borough, NULL AS zone_name, SUM(trips) AS trips, SUM(rev_c) / 100.0 AS revenue FROM zr
+UNION ALL
+SELECT 'borough', borough, NULL, SUM(trips), SUM(rev_c) / 100.0 FROM zr GROUP BY borough
+UNION ALL
+SELECT 'zone', borough, zone_name, trips, rev_c / 100.0 FROM zr"""
+
+_FORECAST = """,
+calendar AS (
+  SELECT CAST(d AS DATE) AS d, CAST(date_diff('day', DATE '2024-01-01', CAST(d AS DATE)) AS BIGINT) AS t,
+         isodow(CAST(d AS DATE)) AS w
+  FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY) r(d)
+),
+k AS (
+  SELECT COUNT(*) AS n, SUM(t) AS st, SUM(t * t) AS stt FROM calendar
+),
+kw AS (
+  SELECT w, COUNT(*) AS nw, SUM(t) AS stw FROM calendar GROUP BY w
+),
+sums AS (
+  SELECT g, SUM(trips) AS sy, SUM(trips * t) AS sty FROM obs GROUP BY g
+),
+sums_w AS (
+  SELECT g, w, SUM(trips) AS syw FROM obs GROUP BY g, w
+),
+fit AS (
+  SELECT s.g, CAST(k.n * s.sty - k.st * s.sy AS DOUBLE) / CAST(k.n * k.stt - k.st * k.st AS DOUBLE) AS b, s.sy
+  FROM sums s, k
+),
+fit2 AS (
+  SELECT g, b, (CAST(sy AS DOUBLE) - b * CAST(k.st AS DOUBLE)) / CAST(k.n AS DOUBLE) AS a FROM fit, k
+),
+resid AS (
+  SELECT f.g, kw.w,
+         CAST(COALESCE(sw.syw, 0) AS DOUBLE) / CAST(kw.nw AS DOUBLE) - f.a - f.b * (CAST(kw.stw AS DOUBLE) / CAST(kw.nw AS DOUBLE)) AS r
+  FROM fit2 f CROSS JOIN kw LEFT JOIN sums_w sw ON sw.g = f.g AND sw.w = kw.w
+),
+future AS (
+  SELECT CAST(d AS DATE) AS forecast_date FROM range(DATE '2025-01-01', DATE '2025-01-31', INTERVAL 1 DAY) r(d)
+)
+SELECT f.g, fu.forecast_date,
+       f.a + f.b * CAST(date_diff('day', DATE '2024-01-01', fu.forecast_date) AS DOUBLE) + r.r AS forecast_trips
+FROM fit2 f CROSS JOIN future fu JOIN resid r ON r.g = f.g AND r.w = isodow(fu.forecast_date)"""
+
+_OBS = """,
+obs AS (
+  SELECT {g} AS g, date_key, CAST(date_diff('day', DATE '2024-01-01', date_key) AS BIGINT) AS t,
+         isodow(date_key) AS w, COUNT(*) AS trips
+  FROM fact {join} WHERE date_key >= DATE '2024-01-01' AND date_key < DATE '2025-01-01'
+  GROUP BY 1, 2, 3, 4
+)"""
+
+DAILY_TRIP_FORECAST_SQL = "SELECT forecast_date, forecast_trips FROM (WITH " + CLEAN_TRIPS_SQL + _OBS.format(
+    g="'all'", join=""
+) + _FORECAST + ") ORDER BY forecast_date"
+
+BOROUGH_TRIP_FORECAST_SQL = "SELECT g AS borough, forecast_date, forecast_trips FROM (WITH " + CLEAN_TRIPS_SQL + "," + (
+    ZONE_LINES_SQL
+) + _OBS.format(g="z.borough", join="f JOIN zones z ON f.pickup_zone_id = z.zone_id") + _FORECAST + ") ORDER BY 1, 2"

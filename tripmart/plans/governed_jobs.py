@@ -18,7 +18,7 @@ from tripmart.operators.governance import (
     secure_extract,
 )
 from tripmart.plans.builds import Warehouse, build_fact, build_staging, role_boroughs
-from tripmart.plans.inputs import fact_rows, raw_trips, zones
+from tripmart.plans.inputs import CLEAN_TRIPS_SQL, ZONE_LINES_SQL, fact_rows, raw_trips, zones
 from tripmart.session import new_workspace
 
 
@@ -112,3 +112,27 @@ def governed_zone_revenue(spark: SparkSession, tables_dir: str, role: str = "ANA
     rmap, z = role_map(spark, role_boroughs(spark, tables_dir)), zones(spark, tables_dir)
     visible = filter_rows_for_role(fact_rows(spark, tables_dir), "pickup_zone_id", role, rmap, z)
     return R.bi_zone_revenue(visible, z)
+
+
+# DuckDB SQL stating what the role-scoped reports return.
+_ROLE_MAP_CTE = """,
+role_map AS (SELECT 'ANALYST' AS role_name, 'Manhattan' AS borough UNION ALL SELECT role_name, borough FROM role_boroughs),
+roles AS (SELECT * FROM (VALUES ('ACCOUNTADMIN'), ('ANALYST'), ('ANALYST_OUTER'), ('PLANNER'), ('FINANCE')) t(role_name)),
+visible AS (
+  SELECT r.role_name, f.pickup_zone_id FROM roles r JOIN fact f
+    ON r.role_name IN ('ACCOUNTADMIN', 'DATA_ENGINEER')
+    OR EXISTS (SELECT 1 FROM role_map m JOIN zones z ON z.borough = m.borough
+               WHERE m.role_name = r.role_name AND z.zone_id = f.pickup_zone_id)
+)"""
+
+VISIBLE_BOROUGHS_SQL = "WITH " + CLEAN_TRIPS_SQL + "," + ZONE_LINES_SQL + _ROLE_MAP_CTE + """
+SELECT DISTINCT v.role_name, z.borough FROM visible v JOIN zones z ON v.pickup_zone_id = z.zone_id"""
+
+ANALYST_OUTER_ZONE_REVENUE_SQL = "WITH " + CLEAN_TRIPS_SQL + "," + ZONE_LINES_SQL + """,
+role_map AS (SELECT 'ANALYST' AS role_name, 'Manhattan' AS borough UNION ALL SELECT role_name, borough FROM role_boroughs),
+seen AS (
+  SELECT * FROM fact f WHERE EXISTS (SELECT 1 FROM role_map m JOIN zones z ON z.borough = m.borough
+                                     WHERE m.role_name = 'ANALYST_OUTER' AND z.zone_id = f.pickup_zone_id)
+)
+SELECT z.borough, z.zone_name, COUNT(*) AS trips, SUM(s.total_c) / 100.0 AS revenue
+FROM seen s JOIN zones z ON s.pickup_zone_id = z.zone_id GROUP BY z.borough, z.zone_name"""

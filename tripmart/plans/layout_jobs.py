@@ -11,7 +11,7 @@ from tripmart.operators.layout import cluster_table, point_lookup, pruning_repor
 from tripmart.operators.model import dim_payment_type
 from tripmart.operators.quality import row_counts
 from tripmart.plans.builds import Warehouse, build_fact, build_staging
-from tripmart.plans.inputs import raw_trips
+from tripmart.plans.inputs import CLEAN_TRIPS_SQL, raw_trips
 from tripmart.session import new_workspace
 
 AIRPORT_ZONE = 132
@@ -112,3 +112,17 @@ def table_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# DuckDB SQL stating what the history and branch jobs return.
+PAYMENT_HISTORY_SQL = """SELECT payment_type_id, payment_type_desc, TIMESTAMP '2024-06-01 12:00:00' AS _valid_from,
+       CASE WHEN payment_type_id > 3 THEN TIMESTAMP '2024-06-01 12:05:00' END AS _valid_to
+FROM (VALUES (1, 'Credit card'), (2, 'Cash'), (3, 'No charge'), (4, 'Dispute'), (5, 'Unknown'),
+             (6, 'Voided trip')) t(payment_type_id, payment_type_desc)"""
+
+PAYMENT_HISTORY_AS_OF_SQL = """SELECT * FROM (VALUES (TIMESTAMP '2024-06-01 12:04:30', 6), (TIMESTAMP '2024-06-01 12:05:00', 3),
+  (TIMESTAMP '2024-06-01 13:05:00', 3)) t(as_of, row_count)"""
+
+BRANCH_COUNTS_SQL = "WITH " + CLEAN_TRIPS_SQL + """
+SELECT 'fct_trips' AS table_name, COUNT(*) AS row_count FROM fact
+UNION ALL SELECT 'fct_trips_clone', COUNT(*) FROM fact WHERE pickup_zone_id IS DISTINCT FROM 132"""

@@ -10,7 +10,15 @@ from tripmart.operators.checks import check_not_null, check_unique, orphan_keys
 from tripmart.operators.governance import role_map, sample_rows
 from tripmart.operators.quality import column_range, profile_quality, profile_report, retention_summary, row_counts
 from tripmart.plans.builds import Warehouse, build_fact, build_staging, built_fact, role_boroughs
-from tripmart.plans.inputs import raw_trips, table_path, zone_lines, zones
+from tripmart.plans.inputs import (
+    CLEAN_TRIPS_SQL,
+    RAW_TRIPS_SQL,
+    ZONE_LINES_SQL,
+    raw_trips,
+    table_path,
+    zone_lines,
+    zones,
+)
 from tripmart.session import new_workspace
 from tripmart.sources.landing import trip_conversions
 from tripmart.sources.zone_csv import zone_rejects, zones_from_lines
@@ -153,3 +161,92 @@ def relationship_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_keys(fact_rows(spark, tables_dir), "pickup_zone_id", zones(spark, tables_dir), "zone_id")
 
 
+
+
+# DuckDB SQL stating what these jobs return, over views named like the input tables.
+_PROFILE = """COUNT(*) AS total_rows,
+       COUNT(*) FILTER (WHERE trip_distance <= 0) AS zero_or_neg_distance,
+       COUNT(*) FILTER (WHERE fare_amount < 0) AS negative_fare,
+       COUNT(*) FILTER (WHERE total_amount < 0) AS negative_total,
+       COUNT(*) FILTER (WHERE passenger_count = 0 OR passenger_count IS NULL) AS zero_or_null_passengers,
+       COUNT(*) FILTER (WHERE tpep_dropoff_datetime <= tpep_pickup_datetime) AS dropoff_before_pickup,
+       COUNT(*) FILTER (WHERE tpep_pickup_datetime < TIMESTAMP '2024-01-01 00:00:00'
+                           OR tpep_pickup_datetime >= TIMESTAMP '2025-01-01 00:00:00') AS pickup_outside_range"""
+
+QUALITY_PROFILE_SQL = "WITH " + RAW_TRIPS_SQL + "\nSELECT " + _PROFILE + " FROM raw"
+
+QUALITY_BY_FILE_SQL = "WITH " + RAW_TRIPS_SQL.replace(
+    "Airport_fee AS airport_fee", "Airport_fee AS airport_fee, source_file"
+) + "\nSELECT source_file, " + _PROFILE + " FROM raw GROUP BY source_file"
+
+
+def _pct(col: str) -> str:
+    return f"CASE WHEN total_rows > 0 THEN ((20000 * {col} + total_rows) // (2 * total_rows)) / 100.0 END"
+
+
+QUALITY_REPORT_SQL = "WITH " + RAW_TRIPS_SQL + ", p AS (SELECT " + _PROFILE + " FROM raw)\n" + (
+    "SELECT 'count' AS metric, CAST(total_rows AS DOUBLE) AS total_rows, CAST(zero_or_neg_distance AS DOUBLE) AS "
+    "zero_or_neg_distance, CAST(negative_fare AS DOUBLE) AS negative_fare, CAST(negative_total AS DOUBLE) AS "
+    "negative_total, CAST(zero_or_null_passengers AS DOUBLE) AS zero_or_null_passengers, "
+    "CAST(dropoff_before_pickup AS DOUBLE) AS dropoff_before_pickup, CAST(pickup_outside_range AS DOUBLE) AS "
+    "pickup_outside_range FROM p\nUNION ALL\nSELECT 'pct_of_total', 100.0, "
+    + ", ".join(_pct(c) for c in [
+        "zero_or_neg_distance", "negative_fare", "negative_total", "zero_or_null_passengers",
+        "dropoff_before_pickup", "pickup_outside_range"])
+    + " FROM p"
+)
+
+RETENTION_SQL = "WITH " + CLEAN_TRIPS_SQL + """,
+c AS (SELECT (SELECT COUNT(*) FROM raw) AS total_trips, (SELECT COUNT(*) FROM clean) AS clean_trips)
+SELECT total_trips, clean_trips, total_trips - clean_trips AS dropped_trips,
+       CASE WHEN total_trips > 0 THEN ((20000 * (total_trips - clean_trips) + total_trips) // (2 * total_trips)) / 100.0
+       END AS pct_dropped
+FROM c"""
+
+PICKUP_RANGE_SQL = "WITH " + RAW_TRIPS_SQL + """
+SELECT MIN(tpep_pickup_datetime) AS min_pickup, MAX(tpep_pickup_datetime) AS max_pickup FROM raw"""
+
+STAGING_SQL = "WITH " + CLEAN_TRIPS_SQL + "\nSELECT * FROM clean"
+
+TABLE_ROW_COUNTS_SQL = "WITH " + CLEAN_TRIPS_SQL + """
+SELECT 'yellow_trips' AS table_name, COUNT(*) AS row_count FROM raw
+UNION ALL SELECT 'trips_clean', COUNT(*) FROM clean
+UNION ALL SELECT 'fct_trips', COUNT(*) FROM clean"""
+
+ZONES_SQL = "WITH " + ZONE_LINES_SQL + "\nSELECT * FROM zones"
+
+ZONE_REJECTS_SQL = "WITH " + ZONE_LINES_SQL + "\nSELECT line_no, line, reason FROM zone_checked WHERE reason IS NOT NULL"
+
+DUPLICATE_ZONE_IDS_SQL = "WITH " + ZONE_LINES_SQL + """
+SELECT zone_id, COUNT(*) AS n_records FROM zones WHERE zone_id IS NOT NULL GROUP BY zone_id HAVING COUNT(*) > 1"""
+
+ORPHAN_PICKUP_ZONES_SQL = "WITH " + CLEAN_TRIPS_SQL + "," + ZONE_LINES_SQL + """
+SELECT f.pickup_zone_id, COUNT(*) AS trips FROM fact f
+WHERE f.pickup_zone_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM zones z WHERE z.zone_id = f.pickup_zone_id)
+GROUP BY f.pickup_zone_id"""
+
+ROLE_MAP_SQL = """SELECT 'ANALYST' AS role_name, 'Manhattan' AS borough
+UNION ALL SELECT role_name, borough FROM role_boroughs"""
+
+RATE_CODES_SQL = """SELECT * FROM (VALUES (1, 'Standard rate'), (2, 'JFK'), (3, 'Newark'), (4, 'Nassau or Westchester'),
+  (5, 'Negotiated fare'), (6, 'Group ride'), (99, 'Unknown')) t(rate_code_id, rate_code_desc)"""
+
+PAYMENT_TYPES_SQL = """SELECT * FROM (VALUES (1, 'Credit card'), (2, 'Cash'), (3, 'No charge'), (4, 'Dispute'),
+  (5, 'Unknown'), (6, 'Voided trip')) t(payment_type_id, payment_type_desc)"""
+
+VENDORS_SQL = """SELECT * FROM (VALUES (1, 'Creative Mobile Technologies'), (2, 'VeriFone')) t(vendor_id, vendor_name)"""
+
+CALENDAR_SQL = """SELECT CAST(d AS DATE) AS full_date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+  strftime(d, '%b') AS month_name, CAST(day(d) AS INTEGER) AS day_of_month, strftime(d, '%a') AS day_name,
+  strftime(d, '%a') IN ('Sat', 'Sun') AS is_weekend, CAST(weekofyear(d) AS INTEGER) AS week_of_year,
+  CAST(quarter(d) AS INTEGER) AS quarter
+FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY) r(d)"""
+
+SCHEMA_DRIFT_SQL = "WITH " + RAW_TRIPS_SQL + """
+SELECT * FROM raw
+UNION ALL
+SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, CAST(round(passenger_count) AS BIGINT), trip_distance,
+       CAST(round(ratecodeid) AS BIGINT), store_and_fwd_flag, pulocationid, dolocationid, payment_type, fare_amount,
+       extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge,
+       CAST(NULL AS DOUBLE)
+FROM trip_records_late"""

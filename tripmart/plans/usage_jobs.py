@@ -33,3 +33,38 @@ def service_credits_14d(spark: SparkSession, tables_dir: str) -> DataFrame:
 def budget_threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each month's spend first reached 50, 80, 100 and 105 percent of a 100-credit quota."""
     return U.budget_alerts(read_table(spark, tables_dir, "warehouse_metering"), quota=100)
+
+
+# DuckDB SQL stating what the usage reports return.
+WAREHOUSE_CREDITS_7D_SQL = """SELECT warehouse_name, CAST(round(SUM(credits_used), 2) AS DECIMAL(38, 2)) AS credits_used
+FROM warehouse_metering WHERE start_time >= TIMESTAMP '2024-12-25 00:00:00'
+GROUP BY warehouse_name ORDER BY credits_used DESC"""
+
+TOTAL_CREDITS_SQL = """SELECT CAST(round(SUM(credits_used), 2) AS DECIMAL(38, 2)) AS total_credits_used FROM warehouse_metering"""
+
+SLOWEST_QUERIES_7D_SQL = """SELECT left(query_text, 60) AS query_snippet, warehouse_name,
+       ((2 * total_elapsed_time + 100) // 200) / 10.0 AS seconds,
+       ((20 * bytes_scanned + 1048576) // 2097152) / 10.0 AS mb_scanned
+FROM query_log
+WHERE start_time >= TIMESTAMP '2024-12-25 00:00:00' AND warehouse_name IN ('LOAD_WH', 'TRANSFORM_WH', 'BI_WH')
+ORDER BY total_elapsed_time DESC LIMIT 10"""
+
+SERVICE_CREDITS_14D_SQL = """SELECT service_type, CAST(round(SUM(credits_used), 3) AS DECIMAL(38, 3)) AS credits
+FROM service_metering WHERE start_time >= TIMESTAMP '2024-12-18 00:00:00'
+GROUP BY service_type ORDER BY credits DESC"""
+
+BUDGET_ALERTS_SQL = """WITH per_instant AS (
+  SELECT CAST(date_trunc('month', start_time) AS DATE) AS month, start_time, SUM(credits_used) AS spend
+  FROM warehouse_metering GROUP BY 1, 2
+), running AS (
+  SELECT month, start_time,
+         SUM(spend) OVER (PARTITION BY month ORDER BY start_time RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS to_date
+  FROM per_instant
+), triggers AS (
+  SELECT * FROM (VALUES (50, 'NOTIFY'), (80, 'NOTIFY'), (100, 'SUSPEND'), (105, 'SUSPEND_IMMEDIATE')) t(pct, action)
+)
+SELECT r.month, CAST(t.pct AS INTEGER) AS threshold_pct, t.action, MIN(r.start_time) AS reached_at,
+       CAST(arg_min(r.to_date, r.start_time) AS DECIMAL(38, 9)) AS credits_to_date
+FROM running r JOIN triggers t ON r.to_date >= t.pct
+GROUP BY r.month, t.pct, t.action"""
