@@ -41,3 +41,15 @@ def test_ids_independent_of_partitioning(spark, tmp):
 def test_empty_input_gets_no_ids(spark, tmp):
     df = spark.createDataFrame([], "t bigint")
     assert assign_dense_id(df, "t", "trip_id", f"{tmp}/empty").count() == 0
+
+
+def test_ids_when_tasks_split_into_several_files(spark, tmp, monkeypatch):
+    import os
+
+    import tripmart.operators.ids as ids
+
+    monkeypatch.setattr(ids, "MAX_ROWS_PER_FILE", 150)
+    df = spark.range(0, 5000, numPartitions=3).select(((F.col("id") * 7919) % 300).alias("t"))
+    rows = ids.assign_dense_id(df, "t", "trip_id", f"{tmp}/split").collect()
+    assert len([f for f in os.listdir(f"{tmp}/split") if f.endswith(".parquet")]) > 8
+    check_dense(rows)

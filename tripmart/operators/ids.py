@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tripmart.operators.joins import broadcast_if_small
 
 _SALT = "_order_salt"
+# Cap on rows per written file; a task holding more writes several contiguous files.
+MAX_ROWS_PER_FILE = 5_000_000
 
 
 def write_ordered(df: DataFrame, order_col: str, path: str, seed: int = 17, partitions: int | None = None) -> None:
@@ -27,7 +29,9 @@ def write_ordered(df: DataFrame, order_col: str, path: str, seed: int = 17, part
     salted = df.withColumn(_SALT, F.rand(seed))
     keys = [F.col(order_col).asc_nulls_last(), F.col(_SALT)]
     ranged = salted.repartitionByRange(partitions, *keys) if partitions else salted.repartitionByRange(*keys)
-    ranged.sortWithinPartitions(*keys).drop(_SALT).write.mode("overwrite").parquet(path)
+    ranged.sortWithinPartitions(*keys).drop(_SALT).write.mode("overwrite").option(
+        "maxRecordsPerFile", MAX_ROWS_PER_FILE
+    ).parquet(path)
 
 
 def number_ordered_files(spark: SparkSession, path: str, order_col: str, id_col: str) -> DataFrame:

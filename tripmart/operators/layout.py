@@ -39,6 +39,7 @@ def cluster_table(
         df.repartitionByRange(n_files, *[F.col(c).asc_nulls_last() for c in cols])
         .sortWithinPartitions(*cols)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", rows_per_file)
     )
     for c in bloom_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true").option(

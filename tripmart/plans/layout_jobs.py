@@ -24,9 +24,10 @@ def _fact_in(spark: SparkSession, tables_dir: str, job: str) -> tuple[Warehouse,
 
 
 def _clustered(spark: SparkSession, wh: Warehouse, fact: DataFrame, index: bool = False) -> DataFrame:
+    # trip_id as a second key splits a hot zone over several files while keeping zone order.
     return cluster_table(
         fact,
-        ["pickup_zone_id"],
+        ["pickup_zone_id", "trip_id"],
         wh.path("marts", "fct_trips_clustered"),
         bloom_columns=("trip_id",) if index else (),
     )
