@@ -39,7 +39,9 @@ def test_streams_survive_a_stop_and_restart(spark, tmp, sf01):
 
     folder = landing(tmp, sf01)
     q = start_cleaning(spark, folder, f"{tmp}/stg", f"{tmp}/ck1", files_per_batch=1, trigger={"processingTime": "1 second"})
-    while not q.recentProgress:
+    for _ in range(240):
+        if q.recentProgress or not q.isActive:
+            break
         q.awaitTermination(0.5)
     q.stop()
     start_cleaning(spark, folder, f"{tmp}/stg", f"{tmp}/ck1", files_per_batch=1).awaitTermination()
