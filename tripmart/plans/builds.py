@@ -22,7 +22,7 @@ from tripmart.operators.model import (
     fct_trips_from_staging,
     write_staging,
 )
-from tripmart.operators.quality import row_counts
+from tripmart.operators.quality import profile_report, retention_summary, row_counts
 from tripmart.operators.staging import clean_trips
 from tripmart.plans.inputs import CLEAN_TRIPS_SQL, ZONE_LINES_SQL, raw_trips, read_table, zones
 from tripmart.session import new_workspace
@@ -99,10 +99,12 @@ def build_secure(spark: SparkSession, wh: Warehouse, fact: DataFrame, entitlemen
 def build_all(spark: SparkSession, wh: Warehouse, raw: DataFrame, zone_rows: DataFrame, entitlements: DataFrame) -> dict[str, DataFrame]:
     """Raw table through star schema, tests, reporting marts and governed extract."""
     raw_t = wh.write(raw, "raw", "yellow_trips")
+    wh.write(profile_report(raw_t), "audit", "trip_quality_report")
+    wh.write(retention_summary(raw_t), "audit", "trip_retention_summary")
     star = build_star_schema(spark, wh, raw_t, zone_rows)
     dims = {k: v for k, v in star.items() if k.startswith("dim_")}
     tests = mart_tests({"fct_trips": star["fct_trips"], **dims})
-    wh.write(tests, "marts", "data_test_results")
+    wh.write(tests, "audit", "data_test_results")
     reports = build_reporting(spark, wh, star["fct_trips"], dims)
     secure = build_secure(spark, wh, star["fct_trips"], entitlements)
     return {"yellow_trips": raw_t, "trips_clean": star["stg_yellow_trips"], "fct_trips": star["fct_trips"], **dims, **reports, **secure}
