@@ -60,3 +60,11 @@ def test_extract_licenses_in_range(spark):
     rows = secure_extract(fact, n=50).collect()
     assert len(rows) == 50
     assert all(r.driver_license.startswith("DL-") and 1000000 <= int(r.driver_license[3:]) <= 9999999 for r in rows)
+
+
+def test_sample_equals_brute_force_smallest_hashes(spark):
+    df = spark.range(0, 50000, numPartitions=8).withColumnRenamed("id", "trip_id")
+    got = sorted(r.trip_id for r in sample_rows(df, 700, "trip_id", 9).collect())
+    rank = F.xxhash64(F.lit(9), F.col("trip_id"))
+    want = sorted(r.trip_id for r in df.orderBy(rank, "trip_id").limit(700).collect())
+    assert got == want

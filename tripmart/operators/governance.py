@@ -7,6 +7,8 @@ access control over the underlying files belongs to the deployment.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +33,23 @@ def is_privileged(role: str, privileged=PRIVILEGED_ROLES) -> bool:
 def sample_rows(df: DataFrame, n: int, key: str, seed: int) -> DataFrame:
     """Exactly min(n, count) rows, each with equal chance, reproducible for a seed.
 
-    Rows are ranked by a seeded hash of their key and the n smallest kept: each
-    partition keeps its own n best and only those are merged, so at most n rows
-    per partition ever move.
+    Every row gets a seeded hash of its key; the sample is the n rows with the smallest
+    (hash, key). Hashes are uniform, so the n smallest lie below a cut-off that keeps
+    about n rows plus a safety margin: rows are filtered against that cut-off on the
+    executors, and only the few survivors are sorted. If too few survive, the cut-off
+    widens and the filter runs again, so the result is always exactly the n smallest.
     """
     rank = F.xxhash64(F.lit(int(seed)), F.col(key))
-    return df.orderBy(rank, F.col(key)).limit(n)
+    total = df.count()
+    if total <= n:
+        return df
+    unit = (F.shiftright(rank, 11).cast("double") + F.lit(2.0 ** 52)) / F.lit(2.0 ** 53)
+    frac = min(1.0, (n + 10 * math.sqrt(n) + 100) / total)
+    while True:
+        candidates = df.filter(unit < F.lit(frac)) if frac < 1.0 else df
+        if frac >= 1.0 or candidates.count() >= n:
+            return candidates.orderBy(rank, F.col(key)).limit(n)
+        frac = min(1.0, frac * 2)
 
 
 def secure_extract(fact: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:

@@ -96,11 +96,16 @@ BOROUGH_ROLES = ["ACCOUNTADMIN", "ANALYST", "ANALYST_OUTER", "PLANNER", "FINANCE
 
 
 def visible_boroughs(spark: SparkSession, tables_dir: str, roles: list[str] | None = None) -> DataFrame:
-    """Distinct pickup boroughs of the fact rows each role can see."""
-    fact = fact_rows(spark, tables_dir).select("pickup_zone_id")
+    """Distinct pickup boroughs of the fact rows each role can see.
+
+    Which boroughs a role sees depends only on which pickup zones carry trips, so the
+    fact is reduced once to its distinct pickup zones (partial aggregation keeps the
+    shuffle to at most one row per zone per task) and every role's policy runs on that.
+    """
+    used_zones = fact_rows(spark, tables_dir).select("pickup_zone_id").distinct()
     rmap, z = role_map(spark, role_boroughs(spark, tables_dir)), zones(spark, tables_dir)
     return _union([
-        distinct_boroughs(filter_rows_for_role(fact, "pickup_zone_id", role, rmap, z), z).select(
+        distinct_boroughs(filter_rows_for_role(used_zones, "pickup_zone_id", role, rmap, z), z).select(
             F.lit(normalize_role(role)).alias("role_name"), "borough"
         )
         for role in roles or BOROUGH_ROLES
