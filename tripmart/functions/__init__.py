@@ -2,6 +2,10 @@
 
 from tripmart.functions.columns import (
     add_days,
+    calendar_names,
+    calendar_parts,
+    cast_value,
+    date_and_hour,
     cents,
     duration_minutes,
     epoch_micros_to_timestamp,

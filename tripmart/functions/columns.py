@@ -104,3 +104,27 @@ def synthetic_number(key, seed: int, lo: int, hi: int, salt: str = "") -> Column
 def text_prefix(c, n: int) -> Column:
     """The first n characters (not bytes) of a string."""
     return F.substring(_col(c), 1, n)
+
+
+def cast_value(c, type_name: str) -> Column:
+    """Cast for loads: whole numbers round half away from zero; anything that does not fit is NULL."""
+    if type_name in ("bigint", "long", "number"):
+        return F.round(_col(c).try_cast("double"), 0).try_cast("bigint")
+    return _col(c).try_cast(type_name)
+
+
+def date_and_hour(ts) -> tuple[Column, Column]:
+    """The calendar date and the hour of day (0-23) of a timestamp."""
+    return F.to_date(_col(ts)), F.hour(_col(ts))
+
+
+def calendar_names(d) -> tuple[Column, Column, Column]:
+    """Three-letter English day and month names (Mon, Jan) and the weekend flag (Sat or Sun)."""
+    day = F.date_format(_col(d), "EEE")
+    return day, F.date_format(_col(d), "MMM"), day.isin("Sat", "Sun")
+
+
+def calendar_parts(d) -> tuple[Column, Column, Column, Column, Column]:
+    """Year, month, day of month, ISO week of year and quarter of a date."""
+    d = _col(d)
+    return F.year(d), F.month(d), F.dayofmonth(d), F.weekofyear(d), F.quarter(d)

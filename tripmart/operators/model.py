@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.columns import calendar_names, calendar_parts
 from tripmart.operators.ids import number_ordered_files, write_ordered
 
 # Rate codes of the trip records (RatecodeID) and their descriptions.
@@ -58,17 +59,18 @@ def dim_date(spark: SparkSession, start: str = "2024-01-01", end: str = "2025-01
     """A gap-free calendar over [start, end) with ISO week numbers and three-letter names."""
     n = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days
     d = F.date_add(F.lit(start).cast("date"), F.col("id").cast("int"))
-    day_name = F.date_format(d, "EEE")
+    year, month, day, week, quarter = calendar_parts(d)
+    day_name, month_name, weekend = calendar_names(d)
     return spark.range(0, max(n, 0), numPartitions=1).select(
         d.alias("full_date"),
-        F.year(d).alias("year"),
-        F.month(d).alias("month"),
-        F.date_format(d, "MMM").alias("month_name"),
-        F.dayofmonth(d).alias("day_of_month"),
+        year.alias("year"),
+        month.alias("month"),
+        month_name.alias("month_name"),
+        day.alias("day_of_month"),
         day_name.alias("day_name"),
-        day_name.isin("Sat", "Sun").alias("is_weekend"),
-        F.weekofyear(d).alias("week_of_year"),
-        F.quarter(d).alias("quarter"),
+        weekend.alias("is_weekend"),
+        week.alias("week_of_year"),
+        quarter.alias("quarter"),
     )
 
 

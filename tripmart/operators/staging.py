@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import duration_minutes, ntz, tip_percent, zero_to_null
+from tripmart.functions.columns import date_and_hour, duration_minutes, ntz, tip_percent, zero_to_null
 
 YEAR_START = "2024-01-01 00:00:00"
 YEAR_END = "2025-01-01 00:00:00"
@@ -37,6 +37,7 @@ def clean_trips(raw: DataFrame, start: str = YEAR_START, end: str = YEAR_END) ->
     Zero passengers become NULL (unknown); the five surcharge columns are dropped.
     """
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    pickup_date, pickup_hour = date_and_hour(pickup)
     return filter_valid_trips(raw, start, end).select(
         "vendorid",
         "ratecodeid",
@@ -46,8 +47,8 @@ def clean_trips(raw: DataFrame, start: str = YEAR_START, end: str = YEAR_END) ->
         "store_and_fwd_flag",
         pickup.alias("pickup_at"),
         dropoff.alias("dropoff_at"),
-        F.to_date(pickup).alias("pickup_date"),
-        F.hour(pickup).alias("pickup_hour"),
+        pickup_date.alias("pickup_date"),
+        pickup_hour.alias("pickup_hour"),
         F.date_format(pickup, "EEE").alias("pickup_dow"),
         zero_to_null("passenger_count").alias("passenger_count"),
         "trip_distance",

@@ -67,6 +67,21 @@ def scan_field(spark: SparkSession, source: str | list[str], field: str, alias:
     return _union(out)
 
 
+def scan_fields(spark: SparkSession, source: str | list[str], fields: list[str]) -> DataFrame:
+    """Read several stored fields straight from landed files, matched by name ignoring case; no conversion.
+
+    A field missing from a file's layout reads as NULL for that file's rows.
+    """
+    out = []
+    for layout, paths in _group_by_layout(spark, file_paths(spark, source)).items():
+        names = {name.lower(): name for name, _ in layout}
+        cols = [F.col(f"`{names[f.lower()]}`").alias(f) if f.lower() in names else F.lit(None).alias(f) for f in fields]
+        out.append(spark.read.parquet(*paths).select(*cols))
+    if not out:
+        raise ValueError("no landed file to read")
+    return _union(out)
+
+
 def _group_by_layout(spark: SparkSession, paths: list[str]) -> dict[tuple, list[str]]:
     """Group files by their footer schema (names and physical types)."""
 
