@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.joins import broadcast_if_small, subset_of
 
 
 def check_unique(df: DataFrame, col: str, count_col: str = "n_records") -> DataFrame:
@@ -31,7 +31,8 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
 
 def check_relationships(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose non-NULL ``fk`` has no parent row with that ``pk``."""
-    keys = broadcast_if_small(parent.select(F.col(pk).alias("_pk")).distinct())
+    parent = broadcast_if_small(parent)
+    keys = subset_of(parent, parent.select(F.col(pk).alias("_pk")).distinct())
     return child.filter(F.col(fk).isNotNull()).join(keys, F.col(fk) == keys["_pk"], "left_anti")
 
 
@@ -71,9 +72,8 @@ def run_checks(tables: dict[str, DataFrame], tests: list[DataTest]) -> DataFrame
                 aggs.append(F.count(F.when(F.col(t.column).isNull(), F.lit(1))))
             elif t.test == "relationships":
                 key = f"_parent_{len(single_pass)}"
-                parent = broadcast_if_small(
-                    tables[t.parent].select(F.col(t.parent_column).alias(key)).distinct()
-                )
+                source = broadcast_if_small(tables[t.parent])
+                parent = subset_of(source, source.select(F.col(t.parent_column).alias(key)).distinct())
                 df = df.join(parent, df[t.column] == parent[key], "left")
                 single_pass.append(t)
                 aggs.append(F.count(F.when(F.col(t.column).isNotNull() & F.col(key).isNull(), F.lit(1))))

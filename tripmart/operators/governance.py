@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import synthetic_number
-from tripmart.operators.joins import broadcast_if_small, semi_join_allowed
+from tripmart.operators.joins import broadcast_if_small, known_small, semi_join_allowed, subset_of
 
 # Roles that see every row and every unmasked value.
 PRIVILEGED_ROLES = ("ACCOUNTADMIN", "DATA_ENGINEER")
@@ -76,14 +76,15 @@ def role_map(spark, entitlements: DataFrame | None = None, literal=DEFAULT_ROLE_
     """The role-to-borough map: its literal rows followed by the appended entitlement rows, unchanged."""
     base = spark.createDataFrame(literal, "role_name string, borough string")
     if entitlements is None:
-        return base
+        return known_small(base)
     return base.unionByName(entitlements.select("role_name", "borough"))
 
 
 def allowed_zones(role: str, roles: DataFrame, zones: DataFrame) -> DataFrame:
     """Zone ids in the boroughs mapped to ``role`` (role upper-cased, map entries compared exactly)."""
-    mapped = roles.filter(F.col("role_name") == F.lit(normalize_role(role))).select("borough").distinct()
-    return zones.join(broadcast_if_small(mapped), "borough", "left_semi").select("zone_id")
+    roles, zones = broadcast_if_small(roles), broadcast_if_small(zones)
+    mapped = subset_of(roles, roles.filter(F.col("role_name") == F.lit(normalize_role(role))).select("borough").distinct())
+    return subset_of(zones, zones.join(mapped, "borough", "left_semi").select("zone_id"))
 
 
 def filter_rows_for_role(
@@ -113,5 +114,6 @@ def governed_view(
 
 def distinct_boroughs(trips: DataFrame, zones: DataFrame, zone_col: str = "pickup_zone_id") -> DataFrame:
     """Distinct pickup boroughs of ``trips`` (inner join to zones)."""
-    z = broadcast_if_small(zones.select(F.col("zone_id").alias("_zid"), "borough"))
+    zones = broadcast_if_small(zones)
+    z = subset_of(zones, zones.select(F.col("zone_id").alias("_zid"), "borough"))
     return trips.select(zone_col).join(z, F.col(zone_col) == z["_zid"]).select("borough").distinct()

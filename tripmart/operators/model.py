@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import calendar_names, calendar_parts
 from tripmart.operators.ids import number_ordered_files, write_ordered
+from tripmart.operators.joins import known_small
 
 # Rate codes of the trip records (RatecodeID) and their descriptions.
 RATE_CODES = [
@@ -39,15 +40,15 @@ VENDORS = [
 
 
 def dim_rate_code(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(RATE_CODES, "rate_code_id bigint, rate_code_desc string")
+    return known_small(spark.createDataFrame(RATE_CODES, "rate_code_id bigint, rate_code_desc string"))
 
 
 def dim_payment_type(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(PAYMENT_TYPES, "payment_type_id bigint, payment_type_desc string")
+    return known_small(spark.createDataFrame(PAYMENT_TYPES, "payment_type_id bigint, payment_type_desc string"))
 
 
 def dim_vendor(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(VENDORS, "vendor_id bigint, vendor_name string")
+    return known_small(spark.createDataFrame(VENDORS, "vendor_id bigint, vendor_name string"))
 
 
 def dim_zone(zones: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def dim_date(spark: SparkSession, start: str = "2024-01-01", end: str = "2025-01
     d = F.date_add(F.lit(start).cast("date"), F.col("id").cast("int"))
     year, month, day, week, quarter = calendar_parts(d)
     day_name, month_name, weekend = calendar_names(d)
-    return spark.range(0, max(n, 0), numPartitions=1).select(
+    return known_small(spark.range(0, max(n, 0), numPartitions=1).select(
         d.alias("full_date"),
         year.alias("year"),
         month.alias("month"),
@@ -71,7 +72,7 @@ def dim_date(spark: SparkSession, start: str = "2024-01-01", end: str = "2025-01
         weekend.alias("is_weekend"),
         week.alias("week_of_year"),
         quarter.alias("quarter"),
-    )
+    ))
 
 
 def fact_columns(clean: DataFrame) -> DataFrame:

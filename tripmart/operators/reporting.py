@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import cents, mean_cents_half_up, month_start
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.joins import broadcast_if_small, subset_of
 
 
 def dollars(sum_cents_col) -> F.Column:
@@ -26,9 +26,10 @@ def exact_mean_2dp(c) -> F.Column:
 
 def star_view(fact: DataFrame, dates: DataFrame, zones: DataFrame, payments: DataFrame) -> DataFrame:
     """The fact joined (inner) to date, pickup zone and payment type, for slicing."""
-    d = broadcast_if_small(dates.select("full_date", "year", "month", "month_name"))
-    z = broadcast_if_small(zones.select(F.col("zone_id").alias("_zone_id"), "borough", "zone_name"))
-    p = broadcast_if_small(payments.select(F.col("payment_type_id").alias("_payment_id"), "payment_type_desc"))
+    dates, zones, payments = broadcast_if_small(dates), broadcast_if_small(zones), broadcast_if_small(payments)
+    d = subset_of(dates, dates.select("full_date", "year", "month", "month_name"))
+    z = subset_of(zones, zones.select(F.col("zone_id").alias("_zone_id"), "borough", "zone_name"))
+    p = subset_of(payments, payments.select(F.col("payment_type_id").alias("_payment_id"), "payment_type_desc"))
     return (
         fact.join(d, fact["date_key"] == d["full_date"])
         .join(z, fact["pickup_zone_id"] == z["_zone_id"])
@@ -85,7 +86,8 @@ def bi_daily_trips(fact: DataFrame) -> DataFrame:
 
 def bi_zone_revenue(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue by pickup borough and zone name (ids sharing a name form one group)."""
-    z = broadcast_if_small(zones.select(F.col("zone_id").alias("_zone_id"), "borough", "zone_name"))
+    zones = broadcast_if_small(zones)
+    z = subset_of(zones, zones.select(F.col("zone_id").alias("_zone_id"), "borough", "zone_name"))
     return (
         fact.select("pickup_zone_id", "total_amount")
         .join(z, F.col("pickup_zone_id") == z["_zone_id"])

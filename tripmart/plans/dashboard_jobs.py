@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import dashboard as D
 from tripmart.operators import reporting as R
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.joins import subset_of
 from tripmart.operators.model import dim_date, dim_payment_type
 from tripmart.plans.inputs import CLEAN_TRIPS_SQL, ZONE_LINES_SQL, fact_rows, zones
 from tripmart.plans.reports import TRIP_SUMMARY_CTE
@@ -61,7 +61,8 @@ def daily_trip_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def borough_trip_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same forecast per pickup borough (inner join to zones; every borough with a trip)."""
-    z = broadcast_if_small(zones(spark, tables_dir).select(F.col("zone_id").alias("_zid"), "borough"))
+    zone_rows = zones(spark, tables_dir)
+    z = subset_of(zone_rows, zone_rows.select(F.col("zone_id").alias("_zid"), "borough"))
     daily = (
         fact_rows(spark, tables_dir)
         .select("pickup_zone_id", "date_key")

@@ -17,9 +17,15 @@ from tripmart.operators.governance import (
     role_map,
     secure_extract,
 )
-from tripmart.plans.builds import Warehouse, build_fact, build_staging, role_boroughs
+from tripmart.operators.joins import broadcast_if_small
+from tripmart.plans.builds import Warehouse, build_fact, build_staging, built_fact, role_boroughs
 from tripmart.plans.inputs import CLEAN_TRIPS_SQL, ZONE_LINES_SQL, fact_rows, raw_trips, zones
-from tripmart.session import new_workspace
+from tripmart.session import new_workspace, shared_root
+
+
+def checked_role_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The role map (literal entry plus entitlements), its size checked once for broadcasting."""
+    return broadcast_if_small(role_map(spark, role_boroughs(spark, tables_dir)))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -31,12 +37,12 @@ def _published_extract(spark: SparkSession, tables_dir: str) -> tuple[Warehouse,
     build_staging(spark, wh, raw_trips(spark, tables_dir))
     fact = build_fact(spark, wh)
     extract = wh.write(secure_extract(fact), "marts", "trips_secure")
-    wh.write(role_map(spark, role_boroughs(spark, tables_dir)), "marts", "role_borough_map")
+    wh.write(checked_role_map(spark, tables_dir), "marts", "role_borough_map")
     return wh, extract
 
 
 def _roles(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return wh.read(spark, "marts", "role_borough_map")
+    return broadcast_if_small(wh.read(spark, "marts", "role_borough_map"))
 
 
 def secure_trip_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,10 +59,8 @@ def license_masking(spark: SparkSession, tables_dir: str, role: str = "ANALYST")
 
 def borough_row_filter(spark: SparkSession, tables_dir: str, role: str = "ANALYST") -> DataFrame:
     """Fact rows ``role`` may see: pickups in its mapped boroughs (all rows for privileged roles)."""
-    from tripmart.plans.builds import built_fact
-
     fact = built_fact(spark, tables_dir)
-    roles = role_map(spark, role_boroughs(spark, tables_dir))
+    roles = checked_role_map(spark, tables_dir)
     return filter_rows_for_role(fact, "pickup_zone_id", role, roles, zones(spark, tables_dir)).select(
         "trip_id", "pickup_zone_id", "payment_type_id", "fare_amount", "total_amount"
     )
@@ -100,10 +104,13 @@ def visible_boroughs(spark: SparkSession, tables_dir: str, roles: list[str] | No
 
     Which boroughs a role sees depends only on which pickup zones carry trips, so the
     fact is reduced once to its distinct pickup zones (partial aggregation keeps the
-    shuffle to at most one row per zone per task) and every role's policy runs on that.
+    shuffle to at most one row per zone per task). That small result is checkpointed to
+    the shared checkpoint folder, so every role's policy runs on it without the optimizer
+    pushing each role's filter back into its own scan of the fact.
     """
-    used_zones = fact_rows(spark, tables_dir).select("pickup_zone_id").distinct()
-    rmap, z = role_map(spark, role_boroughs(spark, tables_dir)), zones(spark, tables_dir)
+    shared_root(spark)
+    used_zones = fact_rows(spark, tables_dir).select("pickup_zone_id").distinct().checkpoint(eager=True)
+    rmap, z = checked_role_map(spark, tables_dir), zones(spark, tables_dir)
     return _union([
         distinct_boroughs(filter_rows_for_role(used_zones, "pickup_zone_id", role, rmap, z), z).select(
             F.lit(normalize_role(role)).alias("role_name"), "borough"
@@ -114,7 +121,7 @@ def visible_boroughs(spark: SparkSession, tables_dir: str, roles: list[str] | No
 
 def governed_zone_revenue(spark: SparkSession, tables_dir: str, role: str = "ANALYST_OUTER") -> DataFrame:
     """Zone revenue as ``role`` sees it: the row policy applied before the aggregation."""
-    rmap, z = role_map(spark, role_boroughs(spark, tables_dir)), zones(spark, tables_dir)
+    rmap, z = checked_role_map(spark, tables_dir), zones(spark, tables_dir)
     visible = filter_rows_for_role(fact_rows(spark, tables_dir), "pickup_zone_id", role, rmap, z)
     return R.bi_zone_revenue(visible, z)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.model import fact_columns
 from tripmart.operators.staging import clean_trips
 from tripmart.sources.landing import load_raw_trips
@@ -47,8 +48,8 @@ def zone_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The zone dimension parsed from the lookup CSV's lines."""
-    return zones_from_lines(zone_lines(spark, tables_dir))
+    """The zone dimension parsed from the lookup CSV's lines, its size checked once for broadcasting."""
+    return broadcast_if_small(zones_from_lines(zone_lines(spark, tables_dir)))
 
 
 # DuckDB SQL stating the same inputs, over views named like the input tables. The
