@@ -29,11 +29,11 @@ def cluster_table(
     """Rewrite ``df`` to ``path`` ordered by ``cols``, optionally with bloom filters; return it read back.
 
     The number of files follows the row count (``rows_per_file``) with a floor of a
-    few files per core, so small tables still split into skippable pieces.
+    eight files per core, so small tables still split into skippable pieces.
     """
     spark = df.sparkSession
     n_rows = df.count()
-    floor = min_files if min_files is not None else 4 * spark.sparkContext.defaultParallelism
+    floor = min_files if min_files is not None else 8 * spark.sparkContext.defaultParallelism
     n_files = max(floor, math.ceil(n_rows / rows_per_file), 1)
     writer = (
         df.repartitionByRange(n_files, *[F.col(c).asc_nulls_last() for c in cols])
