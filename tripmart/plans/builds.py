@@ -157,6 +157,7 @@ def mart_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def role_boroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The administrators' role-to-borough entitlement rows."""
     return read_table(spark, tables_dir, "role_boroughs").select("role_name", "borough")
 
 

@@ -14,6 +14,7 @@ from tripmart.plans.reports import TRIP_SUMMARY_CTE
 
 
 def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard summary (by month, borough, payment type and hour) the datasets read."""
     return R.bi_trip_summary(fact_rows(spark, tables_dir), dim_date(spark), zones(spark, tables_dir), dim_payment_type(spark))
 
 
