@@ -84,15 +84,21 @@ def scan_fields(spark: SparkSession, source: str | list[str], fields: list[str])
 
 def _group_by_layout(spark: SparkSession, paths: list[str]) -> dict[tuple, list[str]]:
     """Group files by their footer schema (names and physical types)."""
+    return {key: files for key, (_, files) in _layouts(spark, paths).items()}
 
-    def layout(path: str) -> tuple:
-        return tuple((f.name, f.dataType.simpleString()) for f in spark.read.parquet(path).schema.fields)
+
+def _layouts(spark: SparkSession, paths: list[str]) -> dict[tuple, tuple[T.StructType, list[str]]]:
+    """Footer schema of every file, grouped: layout key -> (schema, files). Footers are read in parallel."""
+
+    def schema_of(path: str) -> T.StructType:
+        return spark.read.parquet(path).schema
 
     with ThreadPoolExecutor(max_workers=16) as pool:
-        layouts = list(pool.map(layout, paths))
-    groups: dict[tuple, list[str]] = {}
-    for path, key in zip(paths, layouts):
-        groups.setdefault(key, []).append(path)
+        schemas = list(pool.map(schema_of, paths))
+    groups: dict[tuple, tuple[T.StructType, list[str]]] = {}
+    for path, schema in zip(paths, schemas):
+        key = tuple((f.name, f.dataType.simpleString()) for f in schema.fields)
+        groups.setdefault(key, (schema, []))[1].append(path)
     return groups
 
 
@@ -171,7 +177,7 @@ def _rejected_rows(df: DataFrame) -> DataFrame:
 
 def _layout_scans(spark: SparkSession, source: str | list[str]) -> list[DataFrame]:
     paths = file_paths(spark, source)
-    return [spark.read.parquet(*p) for p in _group_by_layout(spark, paths).values()]
+    return [spark.read.schema(schema).parquet(*files) for schema, files in _layouts(spark, paths).values()]
 
 
 def load_raw_trips(spark: SparkSession, source: str | list[str]) -> DataFrame:
