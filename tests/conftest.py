@@ -51,7 +51,7 @@ def duck(tables_dir: str, sql: str) -> list[tuple]:
 
 
 def base_trip(**changes) -> dict:
-    """A valid 2024 trip; tests override single fields to probe one rule at a time."""
+    """A valid 2024 trip, made up for the tests; they override single fields to probe one rule at a time."""
     row = {
         "vendorid": 1,
         "tpep_pickup_datetime": dt.datetime(2024, 1, 15, 8, 0, 0),

@@ -10,6 +10,7 @@ def zones(spark):
 
 
 def extract(spark):
+    # Made-up extract rows with fabricated license numbers, for the tests only.
     rows = [(i, 1 + i % 4, 1, 10.0, 12.0, None if i == 0 else f"DL-{1000000 + i}") for i in range(40)]
     return spark.createDataFrame(
         rows, "trip_id bigint, pickup_zone_id bigint, payment_type_id bigint, fare_amount double, total_amount double, driver_license string"

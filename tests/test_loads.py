@@ -18,7 +18,7 @@ EPOCH_2024 = 1704067200000000
 
 
 def monthly_file(path, n, start=0):
-    """A monthly-layout file: mixed-case names, int32 zones, epoch microseconds, no airport fee column."""
+    """A made-up monthly-layout file: mixed-case names, int32 zones, epoch microseconds, no airport fee."""
     t = pa.table({
         "VendorID": pa.array([1] * n, pa.int32()),
         "tpep_pickup_datetime": pa.array([EPOCH_2024 + (start + i) * 60_000_000 for i in range(n)], pa.int64()),
@@ -34,7 +34,7 @@ def monthly_file(path, n, start=0):
 
 
 def late_file(path, n):
-    """A later layout: lower-case names, real timestamps, double passenger counts and an extra column."""
+    """A made-up later layout: lower-case names, real timestamps, double passenger counts, an extra column."""
     ts = [dt.datetime(2024, 12, 20, 10) + dt.timedelta(minutes=i) for i in range(n)]
     t = pa.table({
         "vendorid": pa.array([2] * n, pa.int64()),
@@ -73,6 +73,7 @@ def test_drifting_layouts_load_into_one_schema(spark, tmp):
 
 
 def test_uncastable_rows_are_skipped_and_reported(spark, tmp):
+    # A deliberately broken file, made up for the test: one timestamp cannot be read.
     t = pa.table({"tpep_pickup_datetime": pa.array(["2024-01-01 10:00:00", "not a time"]), "payment_type": pa.array(["1", "2"])})
     pq.write_table(t, f"{tmp}/bad.parquet")
     assert load_raw_trips(spark, tmp).count() == 1

@@ -25,7 +25,7 @@ def write(path, text):
 
 
 def test_csv_by_position_and_bad_rows(spark, tmp):
-    # Invented lookup lines: a quoted comma, padding, literal N/A, a bad id and a short line.
+    # Lookup lines made up for the test: a quoted comma, padding, literal N/A, a bad id and a short line.
     write(f"{tmp}/z.csv", '"id","b","z","s"\n1,"EWR","Field, North","EWR"\n 2 , "Queens" , "N/A" , "Boro Zone" \n"x9","Bronx","Bad","Boro Zone"\n4,"Bronx","Short"\n')
     good, bad = load_skip_bad_rows(spark, f"{tmp}/z.csv", ZONE_SCHEMA)
     assert sorted(tuple(r) for r in good.collect()) == [(1, "EWR", "Field, North", "EWR"), (2, "Queens", "N/A", "Boro Zone")]

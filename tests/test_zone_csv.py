@@ -1,6 +1,6 @@
 from tripmart.sources.zone_csv import load_zone_csv, read_text_lines, zone_rejects, zones_from_lines
 
-# Invented lookup lines covering the awkward cases of the real file.
+# Lookup lines made up for the test, covering the awkward cases of the real file.
 LINES = [
     '"LocationID","Borough","Zone","service_zone"',
     '1,"EWR","Regional Airfield","EWR"',

@@ -17,7 +17,7 @@ from tripmart.operators.governance import (
     role_map,
     secure_extract,
 )
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.joins import broadcast_if_small, known_small
 from tripmart.plans.builds import Warehouse, build_fact, build_staging, built_fact, role_boroughs
 from tripmart.plans.inputs import CLEAN_TRIPS_SQL, ZONE_LINES_SQL, fact_rows, raw_trips, zones
 from tripmart.session import new_workspace, shared_root
@@ -84,16 +84,22 @@ COUNTED_ROLES = ["ACCOUNTADMIN", "DATA_ENGINEER", "ANALYST", "ANALYST_QUEENS", "
 
 
 def governed_row_counts(spark: SparkSession, tables_dir: str, roles: list[str] | None = None) -> DataFrame:
-    """Extract rows each role can read (0 allowed), proving restricted roles see fewer."""
+    """Extract rows each role can read (0 allowed), proving restricted roles see fewer.
+
+    Every role's governed view is stacked into one table and counted in a single
+    aggregation; roles that see nothing still get a row, with 0.
+    """
     wh, extract = _published_extract(spark, tables_dir)
     rmap, z = _roles(spark, wh), zones(spark, tables_dir)
-    counts = [
-        governed_view(extract, role, rmap, z).agg(F.count(F.lit(1)).alias("visible_rows")).select(
-            F.lit(normalize_role(role)).alias("role_name"), "visible_rows"
-        )
+    names = [normalize_role(r) for r in roles or COUNTED_ROLES]
+    visible = _union([
+        governed_view(extract, role, rmap, z).select(F.lit(normalize_role(role)).alias("role_name"))
         for role in roles or COUNTED_ROLES
-    ]
-    return _union(counts)
+    ]).groupBy("role_name").agg(F.count(F.lit(1)).alias("visible_rows"))
+    listed = known_small(spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "role_name string"))
+    return listed.join(visible, "role_name", "left").select(
+        "role_name", F.coalesce(F.col("visible_rows"), F.lit(0)).cast("bigint").alias("visible_rows")
+    )
 
 
 BOROUGH_ROLES = ["ACCOUNTADMIN", "ANALYST", "ANALYST_OUTER", "PLANNER", "FINANCE"]
