@@ -59,6 +59,8 @@ ORACLES = [
     (staging_jobs.trip_staging_build, staging_jobs.STAGING_SQL),
     (staging_jobs.quality_by_landing_file, staging_jobs.QUALITY_BY_FILE_SQL),
     (staging_jobs.zone_csv_rejects, staging_jobs.ZONE_REJECTS_SQL),
+    (staging_jobs.landing_month_mismatch, staging_jobs.LANDING_MONTH_MISMATCH_SQL),
+    (staging_jobs.resent_trip_copies, staging_jobs.RESENT_COPIES_SQL),
     (staging_jobs.trip_schema_drift_load, staging_jobs.SCHEMA_DRIFT_SQL),
     (reports.top_pickup_zones, reports.TOP_PICKUP_ZONES_SQL),
     (reports.monthly_zone_stats, reports.MONTHLY_AIRPORT_STATS_SQL),

@@ -95,3 +95,36 @@ def row_counts(tables: dict[str, DataFrame], name_col: str = "table_name") -> Da
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def landing_month_mismatch(landed: DataFrame, file_col: str = "source_file") -> DataFrame:
+    """Per landing file: rows whose pickup month differs from the month the file name carries.
+
+    Monthly files are named ``..._YYYY-MM[...].parquet``; a row with a pickup in another
+    month was filed late (or early). Rows without a pickup, and files whose name has no
+    month, count as neither matching nor mismatched.
+    """
+    file_month = F.regexp_extract(F.col(file_col), r"(\d{4}-\d{2})", 1)
+    pickup_month = F.date_format(F.col("tpep_pickup_datetime"), "yyyy-MM")
+    known = (file_month != "") & pickup_month.isNotNull()
+    return landed.groupBy(file_col).agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        _count_if(known & (pickup_month == file_month)).alias("same_month_rows"),
+        _count_if(known & (pickup_month < file_month)).alias("earlier_month_rows"),
+        _count_if(known & (pickup_month > file_month)).alias("later_month_rows"),
+    )
+
+
+def resent_copies(raw: DataFrame) -> DataFrame:
+    """Groups of raw rows that are exact copies of each other, with how many times each was sent.
+
+    Grouping on every column with map-side partial aggregation: a group of copies holding
+    even a large share of the rows is combined inside each task before the shuffle.
+    """
+    cols = raw.columns
+    return (
+        raw.groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .filter(F.col("copies") > 1)
+        .select(*cols, "copies")
+    )

@@ -250,3 +250,34 @@ SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, CAST(round(passeng
        extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge,
        CAST(NULL AS DOUBLE)
 FROM trip_records_late"""
+
+
+def landing_month_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file, rows whose pickup month is earlier or later than the file's month."""
+    from tripmart.operators.quality import landing_month_mismatch as mismatch
+
+    landed = spark.read.parquet(table_path(tables_dir, "trip_records"))
+    return mismatch(raw_with_source_file(landed))
+
+
+def resent_trip_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trips sent more than once (exact copies), with their number of copies."""
+    from tripmart.operators.quality import resent_copies
+
+    return resent_copies(raw_trips(spark, tables_dir))
+
+
+LANDING_MONTH_MISMATCH_SQL = "WITH " + RAW_TRIPS_SQL.replace(
+    "Airport_fee AS airport_fee", "Airport_fee AS airport_fee, source_file"
+) + """
+SELECT source_file, COUNT(*) AS total_rows,
+  COUNT(*) FILTER (WHERE regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) <> '' AND tpep_pickup_datetime IS NOT NULL
+                    AND strftime(tpep_pickup_datetime, '%Y-%m') = regexp_extract(source_file, '(\\d{4}-\\d{2})', 1)) AS same_month_rows,
+  COUNT(*) FILTER (WHERE regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) <> '' AND tpep_pickup_datetime IS NOT NULL
+                    AND strftime(tpep_pickup_datetime, '%Y-%m') < regexp_extract(source_file, '(\\d{4}-\\d{2})', 1)) AS earlier_month_rows,
+  COUNT(*) FILTER (WHERE regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) <> '' AND tpep_pickup_datetime IS NOT NULL
+                    AND strftime(tpep_pickup_datetime, '%Y-%m') > regexp_extract(source_file, '(\\d{4}-\\d{2})', 1)) AS later_month_rows
+FROM raw GROUP BY source_file"""
+
+RESENT_COPIES_SQL = "WITH " + RAW_TRIPS_SQL + """
+SELECT *, COUNT(*) AS copies FROM raw GROUP BY ALL HAVING COUNT(*) > 1"""
