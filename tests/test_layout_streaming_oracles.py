@@ -48,8 +48,9 @@ def test_streams_survive_a_stop_and_restart(spark, tmp, sf01):
     expected = clean_trips(load_raw_trips(spark, folder))
     got = spark.read.parquet(f"{tmp}/stg")
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
-    start_daily_report(spark, folder, f"{tmp}/daily", f"{tmp}/ck2", files_per_batch=1).awaitTermination()
-    start_daily_report(spark, folder, f"{tmp}/daily", f"{tmp}/ck2", files_per_batch=1).awaitTermination()
+    start_daily_report(spark, folder, f"{tmp}/daily", f"{tmp}/ck2", files_per_batch=1, compact_every=3).awaitTermination()
+    start_daily_report(spark, folder, f"{tmp}/daily", f"{tmp}/ck2", files_per_batch=1, compact_every=3).awaitTermination()
+    assert os.path.isdir(f"{tmp}/daily/snapshots/batch=2")
     want = sorted(tuple(r) for r in R.bi_daily_trips(expected.withColumnRenamed("pickup_date", "date_key")).collect())
     assert sorted(tuple(r) for r in read_daily_report(spark, f"{tmp}/daily").collect()) == want
 

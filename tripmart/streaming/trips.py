@@ -8,6 +8,7 @@ continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,14 +52,22 @@ def clean_stream_to_staging(spark: SparkSession, landing: str, staging_path: str
 
 
 def start_daily_report(
-    spark: SparkSession, landing: str, report_path: str, checkpoint: str, files_per_batch: int = 1, trigger=None
+    spark: SparkSession,
+    landing: str,
+    report_path: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    trigger=None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Keep per-day trips and revenue (in cents) up to date as trips arrive, however late.
 
     The aggregation state holds one row per pickup date, so it is bounded by the
     calendar. Each micro-batch emits only the days it changed (update mode) and writes
-    them to its own ``batch=<id>`` folder, replacing it if the batch is replayed after a
-    stop; the report is the latest version of every day.
+    them to ``changes/batch=<id>``, replacing that folder if the batch is replayed after
+    a stop. Every ``compact_every`` batches it also writes the whole report as
+    ``snapshots/batch=<id>``, so a reader needs the newest snapshot and the few change
+    folders after it, however long the stream has run.
     """
     daily = (
         clean_trips(landed_trip_stream(spark, landing, files_per_batch))
@@ -67,21 +76,54 @@ def start_daily_report(
     )
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{report_path}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{report_path}/changes/batch={batch_id}")
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            _latest_days(spark, report_path, upto=batch_id).write.mode("overwrite").parquet(
+                f"{report_path}/snapshots/batch={batch_id}"
+            )
 
     writer = daily.writeStream.outputMode("update").foreachBatch(write_changes).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**trigger) if trigger else writer.trigger(availableNow=True)
     return writer.start()
 
 
+def _batches(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _latest_days(spark: SparkSession, report_path: str, upto: int | None = None) -> DataFrame:
+    """Each day's latest values: the newest snapshot (at or before ``upto``) overlaid by later changes."""
+    snapshots = _batches(spark, f"{report_path}/snapshots")
+    changes = _batches(spark, f"{report_path}/changes")
+    if upto is not None:
+        snapshots = snapshots.filter(F.col("batch") <= upto) if snapshots is not None else None
+        changes = changes.filter(F.col("batch") <= upto) if changes is not None else None
+    parts = []
+    if snapshots is not None:
+        newest = snapshots.agg(F.max("batch")).first()[0]
+        if newest is not None:
+            parts.append(snapshots.filter(F.col("batch") == newest))
+            changes = changes.filter(F.col("batch") > newest) if changes is not None else None
+    if changes is not None:
+        parts.append(changes)
+    if not parts:
+        return spark.createDataFrame([], "trip_date date, trips bigint, revenue_cents bigint")
+    rows = parts[0].select("trip_date", "trips", "revenue_cents", "batch")
+    for p in parts[1:]:
+        rows = rows.unionByName(p.select("trip_date", "trips", "revenue_cents", "batch"))
+    latest = rows.groupBy("trip_date").agg(F.max_by(F.struct("trips", "revenue_cents"), F.col("batch")).alias("v"))
+    return latest.select("trip_date", F.col("v.trips").alias("trips"), F.col("v.revenue_cents").alias("revenue_cents"))
+
+
 def read_daily_report(spark: SparkSession, report_path: str) -> DataFrame:
-    """The daily report: for each day, its values from the latest batch that changed it."""
-    changes = spark.read.parquet(report_path)
-    latest = changes.groupBy("trip_date").agg(F.max_by(F.struct("trips", "revenue_cents"), F.col("batch")).alias("v"))
-    return latest.select(
+    """The daily report: each day's values from the latest batch that changed it."""
+    return _latest_days(spark, report_path).select(
         "trip_date",
-        F.col("v.trips").alias("trips"),
-        (F.col("v.revenue_cents") / F.lit(100.0)).cast("double").alias("revenue"),
+        "trips",
+        (F.col("revenue_cents") / F.lit(100.0)).cast("double").alias("revenue"),
     ).orderBy("trip_date")
 
 
