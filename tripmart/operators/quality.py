@@ -71,18 +71,6 @@ def retention_summary(raw: DataFrame, start: str = YEAR_START, end: str = YEAR_E
     )
 
 
-def retention_from_tables(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """The same summary from two separately stored tables (one small count job each)."""
-    r = raw.agg(F.count(F.lit(1)).alias("total_trips"))
-    c = clean.agg(F.count(F.lit(1)).alias("clean_trips"))
-    return r.join(c, how="inner").select(
-        "total_trips",
-        "clean_trips",
-        (F.col("total_trips") - F.col("clean_trips")).alias("dropped_trips"),
-        percent_half_up(F.col("total_trips") - F.col("clean_trips"), F.col("total_trips")).alias("pct_dropped"),
-    )
-
-
 def column_range(df: DataFrame, col: str, lo: str = "min_value", hi: str = "max_value") -> DataFrame:
     """Smallest and largest value of a column, as one row (NULLs for empty input)."""
     return df.agg(F.min(col).alias(lo), F.max(col).alias(hi))

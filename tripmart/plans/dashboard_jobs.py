@@ -124,35 +124,45 @@ calendar AS (
   FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY) r(d)
 ),
 k AS (
-  SELECT COUNT(*) AS n, SUM(t) AS st, SUM(t * t) AS stt FROM calendar
-),
-kw AS (
-  SELECT w, COUNT(*) AS nw, SUM(t) AS stw FROM calendar GROUP BY w
+  SELECT COUNT(*) AS n, SUM(t) AS st, SUM(t * t) AS stt,
+""" + ",\n".join(
+    f"         COUNT(*) FILTER (WHERE w = {w}) AS n{w}, SUM(t) FILTER (WHERE w = {w}) AS st{w}" for w in range(1, 8)
+) + """
+  FROM calendar
 ),
 sums AS (
-  SELECT g, SUM(trips) AS sy, SUM(trips * t) AS sty FROM obs GROUP BY g
-),
-sums_w AS (
-  SELECT g, w, SUM(trips) AS syw FROM obs GROUP BY g, w
+  SELECT g, SUM(trips) AS sy, SUM(trips * t) AS sty,
+""" + ",\n".join(f"         COALESCE(SUM(trips) FILTER (WHERE w = {w}), 0) AS sy{w}" for w in range(1, 8)) + """
+  FROM obs GROUP BY g
 ),
 fit AS (
-  SELECT s.g, CAST(k.n * s.sty - k.st * s.sy AS DOUBLE) / CAST(k.n * k.stt - k.st * k.st AS DOUBLE) AS b, s.sy
-  FROM sums s, k
+  SELECT s.*, CAST((SELECT n FROM k) * s.sty - (SELECT st FROM k) * s.sy AS DOUBLE)
+              / CAST((SELECT n * stt - st * st FROM k) AS DOUBLE) AS b
+  FROM sums s
 ),
 fit2 AS (
-  SELECT g, b, (CAST(sy AS DOUBLE) - b * CAST(k.st AS DOUBLE)) / CAST(k.n AS DOUBLE) AS a FROM fit, k
+  SELECT *, (CAST(sy AS DOUBLE) - b * CAST((SELECT st FROM k) AS DOUBLE)) / CAST((SELECT n FROM k) AS DOUBLE) AS a
+  FROM fit
 ),
 resid AS (
-  SELECT f.g, kw.w,
-         CAST(COALESCE(sw.syw, 0) AS DOUBLE) / CAST(kw.nw AS DOUBLE) - f.a - f.b * (CAST(kw.stw AS DOUBLE) / CAST(kw.nw AS DOUBLE)) AS r
-  FROM fit2 f CROSS JOIN kw LEFT JOIN sums_w sw ON sw.g = f.g AND sw.w = kw.w
+  SELECT g, a, b,
+""" + ",\n".join(
+    f"         CAST(sy{w} AS DOUBLE) / CAST((SELECT n{w} FROM k) AS DOUBLE) - a"
+    f" - b * (CAST((SELECT st{w} FROM k) AS DOUBLE) / CAST((SELECT n{w} FROM k) AS DOUBLE)) AS r{w}"
+    for w in range(1, 8)
+) + """
+  FROM fit2
 ),
 future AS (
-  SELECT CAST(d AS DATE) AS forecast_date FROM range(DATE '2025-01-01', DATE '2025-01-31', INTERVAL 1 DAY) r(d)
+  SELECT g, a, b, r1, r2, r3, r4, r5, r6, r7,
+         CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-01-30', INTERVAL 1 DAY)) AS DATE) AS forecast_date
+  FROM resid
 )
-SELECT f.g, fu.forecast_date,
-       f.a + f.b * CAST(date_diff('day', DATE '2024-01-01', fu.forecast_date) AS DOUBLE) + r.r AS forecast_trips
-FROM fit2 f CROSS JOIN future fu JOIN resid r ON r.g = f.g AND r.w = isodow(fu.forecast_date)"""
+SELECT g, forecast_date,
+       a + b * CAST(date_diff('day', DATE '2024-01-01', forecast_date) AS DOUBLE)
+         + CASE isodow(forecast_date) WHEN 1 THEN r1 WHEN 2 THEN r2 WHEN 3 THEN r3 WHEN 4 THEN r4
+                                      WHEN 5 THEN r5 WHEN 6 THEN r6 ELSE r7 END AS forecast_trips
+FROM future"""
 
 _OBS = """,
 obs AS (

@@ -133,14 +133,19 @@ def governed_zone_revenue(spark: SparkSession, tables_dir: str, role: str = "ANA
 
 
 # DuckDB SQL stating what the role-scoped reports return.
+def _visible_branch(role: str) -> str:
+    if role in ("ACCOUNTADMIN", "DATA_ENGINEER"):
+        return f"SELECT '{role}' AS role_name, pickup_zone_id FROM fact"
+    return (
+        f"SELECT '{role}' AS role_name, f.pickup_zone_id FROM fact f WHERE EXISTS (SELECT 1 FROM role_map m "
+        f"JOIN zones z ON z.borough = m.borough WHERE m.role_name = '{role}' AND z.zone_id = f.pickup_zone_id)"
+    )
+
+
 _ROLE_MAP_CTE = """,
 role_map AS (SELECT 'ANALYST' AS role_name, 'Manhattan' AS borough UNION ALL SELECT role_name, borough FROM role_boroughs),
-roles AS (SELECT * FROM (VALUES ('ACCOUNTADMIN'), ('ANALYST'), ('ANALYST_OUTER'), ('PLANNER'), ('FINANCE')) t(role_name)),
 visible AS (
-  SELECT r.role_name, f.pickup_zone_id FROM roles r JOIN fact f
-    ON r.role_name IN ('ACCOUNTADMIN', 'DATA_ENGINEER')
-    OR EXISTS (SELECT 1 FROM role_map m JOIN zones z ON z.borough = m.borough
-               WHERE m.role_name = r.role_name AND z.zone_id = f.pickup_zone_id)
+""" + "\nUNION ALL\n".join(_visible_branch(r) for r in ["ACCOUNTADMIN", "ANALYST", "ANALYST_OUTER", "PLANNER", "FINANCE"]) + """
 )"""
 
 VISIBLE_BOROUGHS_SQL = "WITH " + CLEAN_TRIPS_SQL + "," + ZONE_LINES_SQL + _ROLE_MAP_CTE + """
