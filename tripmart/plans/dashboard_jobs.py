@@ -75,7 +75,7 @@ def borough_trip_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # DuckDB SQL stating what the dashboard datasets return.
-_TOTALS = """SELECT COALESCE(SUM(trips), 0) AS trips, SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0 AS revenue,
+_TOTALS = """SELECT CAST(COALESCE(SUM(trips), 0) AS BIGINT) AS trips, SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0 AS revenue,
        SUM(CAST(round(tips * 100) AS BIGINT)) / 100.0 AS tips, SUM(CAST(round(fares * 100) AS BIGINT)) / 100.0 AS fares,
        CASE WHEN SUM(trips) > 0 THEN ((2 * SUM(CAST(round(fares * 100) AS BIGINT)) + SUM(trips))
             // (2 * SUM(trips))) / 100.0 END AS avg_fare,
@@ -91,11 +91,11 @@ SLICED_DASHBOARD_SQL = "WITH " + TRIP_SUMMARY_CTE + "\n" + _TOTALS + """
 WHERE borough IN ('Manhattan', 'Queens') AND month IN (6, 7, 8) AND payment_type IN ('Credit card', 'Cash')"""
 
 MONTHLY_TREND_SQL = "WITH " + TRIP_SUMMARY_CTE + """
-SELECT year, month, SUM(trips) AS trips, SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0 AS revenue
+SELECT year, month, CAST(SUM(trips) AS BIGINT) AS trips, SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0 AS revenue
 FROM summary GROUP BY year, month ORDER BY year, month"""
 
 TIP_RATE_BY_PAYMENT_SQL = "WITH " + TRIP_SUMMARY_CTE + """
-SELECT payment_type, SUM(trips) AS trips, SUM(CAST(round(tips * 100) AS BIGINT)) / 100.0 AS tips,
+SELECT payment_type, CAST(SUM(trips) AS BIGINT) AS trips, SUM(CAST(round(tips * 100) AS BIGINT)) / 100.0 AS tips,
        SUM(CAST(round(fares * 100) AS BIGINT)) / 100.0 AS fares,
        CASE WHEN SUM(CAST(round(fares * 100) AS BIGINT)) > 0 THEN
             sign(SUM(CAST(round(tips * 100) AS BIGINT))) *
@@ -104,16 +104,16 @@ SELECT payment_type, SUM(trips) AS trips, SUM(CAST(round(tips * 100) AS BIGINT))
 FROM summary GROUP BY payment_type"""
 
 TRIPS_BY_HOUR_SQL = "WITH " + TRIP_SUMMARY_CTE + """
-SELECT pickup_hour, SUM(trips) AS trips FROM summary GROUP BY pickup_hour ORDER BY pickup_hour"""
+SELECT pickup_hour, CAST(SUM(trips) AS BIGINT) AS trips FROM summary GROUP BY pickup_hour ORDER BY pickup_hour"""
 
 REVENUE_DRILLDOWN_SQL = "WITH " + CLEAN_TRIPS_SQL + "," + ZONE_LINES_SQL + """,
 zr AS (
   SELECT z.borough, z.zone_name, COUNT(*) AS trips, SUM(f.total_c) AS rev_c
   FROM fact f JOIN zones z ON f.pickup_zone_id = z.zone_id GROUP BY z.borough, z.zone_name
 )
-SELECT 'total' AS level, NULL AS borough, NULL AS zone_name, SUM(trips) AS trips, SUM(rev_c) / 100.0 AS revenue FROM zr
+SELECT 'total' AS level, CAST(NULL AS VARCHAR) AS borough, CAST(NULL AS VARCHAR) AS zone_name, CAST(SUM(trips) AS BIGINT) AS trips, SUM(rev_c) / 100.0 AS revenue FROM zr
 UNION ALL
-SELECT 'borough', borough, NULL, SUM(trips), SUM(rev_c) / 100.0 FROM zr GROUP BY borough
+SELECT 'borough', borough, NULL, CAST(SUM(trips) AS BIGINT), SUM(rev_c) / 100.0 FROM zr GROUP BY borough
 UNION ALL
 SELECT 'zone', borough, zone_name, trips, rev_c / 100.0 FROM zr"""
 

@@ -116,12 +116,12 @@ def table_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # DuckDB SQL stating what the history and branch jobs return.
-PAYMENT_HISTORY_SQL = """SELECT payment_type_id, payment_type_desc, TIMESTAMP '2024-06-01 12:00:00' AS _valid_from,
+PAYMENT_HISTORY_SQL = """SELECT CAST(payment_type_id AS BIGINT) AS payment_type_id, payment_type_desc, TIMESTAMP '2024-06-01 12:00:00' AS _valid_from,
        CASE WHEN payment_type_id > 3 THEN TIMESTAMP '2024-06-01 12:05:00' END AS _valid_to
 FROM (VALUES (1, 'Credit card'), (2, 'Cash'), (3, 'No charge'), (4, 'Dispute'), (5, 'Unknown'),
              (6, 'Voided trip')) t(payment_type_id, payment_type_desc)"""
 
-PAYMENT_HISTORY_AS_OF_SQL = """SELECT * FROM (VALUES (TIMESTAMP '2024-06-01 12:04:30', 6), (TIMESTAMP '2024-06-01 12:05:00', 3),
+PAYMENT_HISTORY_AS_OF_SQL = """SELECT as_of, CAST(row_count AS BIGINT) AS row_count FROM (VALUES (TIMESTAMP '2024-06-01 12:04:30', 6), (TIMESTAMP '2024-06-01 12:05:00', 3),
   (TIMESTAMP '2024-06-01 13:05:00', 3)) t(as_of, row_count)"""
 
 BRANCH_COUNTS_SQL = "WITH " + CLEAN_TRIPS_SQL + """

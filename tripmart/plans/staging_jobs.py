@@ -228,13 +228,13 @@ GROUP BY f.pickup_zone_id"""
 ROLE_MAP_SQL = """SELECT 'ANALYST' AS role_name, 'Manhattan' AS borough
 UNION ALL SELECT role_name, borough FROM role_boroughs"""
 
-RATE_CODES_SQL = """SELECT * FROM (VALUES (1, 'Standard rate'), (2, 'JFK'), (3, 'Newark'), (4, 'Nassau or Westchester'),
+RATE_CODES_SQL = """SELECT CAST(rate_code_id AS BIGINT) AS rate_code_id, rate_code_desc FROM (VALUES (1, 'Standard rate'), (2, 'JFK'), (3, 'Newark'), (4, 'Nassau or Westchester'),
   (5, 'Negotiated fare'), (6, 'Group ride'), (99, 'Unknown')) t(rate_code_id, rate_code_desc)"""
 
-PAYMENT_TYPES_SQL = """SELECT * FROM (VALUES (1, 'Credit card'), (2, 'Cash'), (3, 'No charge'), (4, 'Dispute'),
+PAYMENT_TYPES_SQL = """SELECT CAST(payment_type_id AS BIGINT) AS payment_type_id, payment_type_desc FROM (VALUES (1, 'Credit card'), (2, 'Cash'), (3, 'No charge'), (4, 'Dispute'),
   (5, 'Unknown'), (6, 'Voided trip')) t(payment_type_id, payment_type_desc)"""
 
-VENDORS_SQL = """SELECT * FROM (VALUES (1, 'Creative Mobile Technologies'), (2, 'VeriFone')) t(vendor_id, vendor_name)"""
+VENDORS_SQL = """SELECT CAST(vendor_id AS BIGINT) AS vendor_id, vendor_name FROM (VALUES (1, 'Creative Mobile Technologies'), (2, 'VeriFone')) t(vendor_id, vendor_name)"""
 
 CALENDAR_SQL = """SELECT CAST(d AS DATE) AS full_date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
   strftime(d, '%b') AS month_name, CAST(day(d) AS INTEGER) AS day_of_month, strftime(d, '%a') AS day_name,
