@@ -100,3 +100,19 @@ def test_topup_takes_each_file_once(spark, tmp):
     monthly_file(f"{land}/2024-01.parquet", 9, start=100)  # rewritten under a loaded name: never read again
     assert topup_raw_trips(spark, land, raw, state) == 1
     assert read_raw_table(spark, raw).count() == 8
+
+
+def test_many_files_group_by_footer_in_tasks(spark, tmp, monkeypatch):
+    import tripmart.sources.landing as landing
+
+    monkeypatch.setattr(landing, "DRIVER_FOOTER_LIMIT", 2)
+    for i in range(4):
+        monthly_file(f"{tmp}/m{i}.parquet", 3, start=10 * i)
+    for i in range(3):
+        late_file(f"{tmp}/l{i}.parquet", 2)
+    paths = landing.file_paths(spark, tmp)
+    in_tasks = landing._footer_groups_in_tasks(spark, paths)
+    assert in_tasks is not None and sorted(len(f) for f in in_tasks.values()) == [3, 4]
+    layouts = landing._layouts(spark, paths)
+    assert sorted(len(files) for _, files in layouts.values()) == [3, 4]
+    assert load_raw_trips(spark, tmp).count() == 18

@@ -87,21 +87,67 @@ def _group_by_layout(spark: SparkSession, paths: list[str]) -> dict[tuple, list[
     return {key: files for key, (_, files) in _layouts(spark, paths).items()}
 
 
+# Up to this many files, footers are read on the driver; beyond it, inside Spark tasks.
+DRIVER_FOOTER_LIMIT = 32
+
+
 def _layouts(spark: SparkSession, paths: list[str]) -> dict[tuple, tuple[T.StructType, list[str]]]:
-    """Footer schema of every file, grouped: layout key -> (schema, files). Footers are read in parallel."""
+    """Files grouped by footer schema: layout key -> (Spark schema, files).
+
+    A few files have their footers read on the driver. Many files are spread over Spark
+    tasks that read only each file's footer with Arrow; the driver then infers one Spark
+    schema per distinct layout, so the work on the driver follows the number of layouts,
+    not the number of files.
+    """
+    if len(paths) > DRIVER_FOOTER_LIMIT:
+        by_footer = _footer_groups_in_tasks(spark, paths)
+        if by_footer is not None:
+            groups: dict[tuple, tuple[T.StructType, list[str]]] = {}
+            for files in by_footer.values():
+                schema = spark.read.parquet(files[0]).schema
+                key = tuple((f.name, f.dataType.simpleString()) for f in schema.fields)
+                groups.setdefault(key, (schema, []))[1].extend(files)
+            return groups
 
     def schema_of(path: str) -> T.StructType:
         return spark.read.parquet(path).schema
 
     with ThreadPoolExecutor(max_workers=16) as pool:
         schemas = list(pool.map(schema_of, paths))
-    groups: dict[tuple, tuple[T.StructType, list[str]]] = {}
+    groups = {}
     for path, schema in zip(paths, schemas):
         key = tuple((f.name, f.dataType.simpleString()) for f in schema.fields)
         groups.setdefault(key, (schema, []))[1].append(path)
     return groups
 
 
+def _read_footer_layouts(batches):
+    """Arrow footer schema of each file path in the batch (runs inside Spark tasks)."""
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    for pdf in batches:
+        layouts = []
+        for path in pdf["path"]:
+            fs, inner = pafs.FileSystem.from_uri(path if "://" in path else path.replace("file:", "file://", 1))
+            schema = pq.read_schema(inner, filesystem=fs)
+            layouts.append("|".join(f"{f.name}:{f.type}" for f in schema))
+        yield pdf.assign(layout=layouts)
+
+
+def _footer_groups_in_tasks(spark: SparkSession, paths: list[str]) -> dict[str, list[str]] | None:
+    """Footer layout -> files, with footers read inside Spark tasks; None where Arrow cannot open the paths."""
+    files = spark.createDataFrame([(p,) for p in paths], "path string")
+    try:
+        rows = files.mapInPandas(_read_footer_layouts, "path string, layout string").collect()
+    except Exception:
+        return None
+    groups: dict[str, list[str]] = {}
+    for r in sorted(rows, key=lambda r: r.path):
+        groups.setdefault(r.layout, []).append(r.path)
+    return groups
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
