@@ -113,6 +113,22 @@ def cast_value(c, type_name: str) -> Column:
     return _col(c).try_cast(type_name)
 
 
+# Three-letter English day names, in the order of dayofweek() (1 = Sunday).
+DAY_NAMES = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
+# Three-letter English month names, January first.
+MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
+def day_name(d) -> Column:
+    """Three-letter English day name of a date or timestamp (Mon), by array lookup, not formatting."""
+    return F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), F.dayofweek(_col(d)))
+
+
+def month_name(d) -> Column:
+    """Three-letter English month name of a date or timestamp (Jan)."""
+    return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(_col(d)))
+
+
 def date_and_hour(ts) -> tuple[Column, Column]:
     """The calendar date and the hour of day (0-23) of a timestamp."""
     return F.to_date(_col(ts)), F.hour(_col(ts))
@@ -120,8 +136,8 @@ def date_and_hour(ts) -> tuple[Column, Column]:
 
 def calendar_names(d) -> tuple[Column, Column, Column]:
     """Three-letter English day and month names (Mon, Jan) and the weekend flag (Sat or Sun)."""
-    day = F.date_format(_col(d), "EEE")
-    return day, F.date_format(_col(d), "MMM"), day.isin("Sat", "Sun")
+    day = day_name(d)
+    return day, month_name(d), day.isin("Sat", "Sun")
 
 
 def calendar_parts(d) -> tuple[Column, Column, Column, Column, Column]:

@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.joins import known_small
 
 _SALT = "_order_salt"
 # Cap on rows per written file; a task holding more writes several contiguous files.
 MAX_ROWS_PER_FILE = 5_000_000
+# Offsets of up to this many files are broadcast; more fall back to a shuffle join.
+MAX_OFFSET_FILES = 2_000_000
 
 
 def write_ordered(df: DataFrame, order_col: str, path: str, seed: int = 17, partitions: int | None = None) -> None:
@@ -36,7 +38,8 @@ def write_ordered(df: DataFrame, order_col: str, path: str, seed: int = 17, part
 
 def number_ordered_files(spark: SparkSession, path: str, order_col: str, id_col: str) -> DataFrame:
     """Read a table written by :func:`write_ordered` with ids 1..N following ``order_col``."""
-    rows = spark.read.parquet(path).select(
+    table = spark.read.parquet(path)
+    rows = table.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
@@ -50,8 +53,10 @@ def number_ordered_files(spark: SparkSession, path: str, order_col: str, id_col:
         F.col("_lo").asc_nulls_last(), F.col("_hi").asc_nulls_last(), "_file"
     ).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = rows.join(broadcast_if_small(offsets, max_rows=2_000_000), "_file")
-    data_cols = [c for c in spark.read.parquet(path).columns]
+    # One offset row per stored file: the file listing bounds the table without a count.
+    small = known_small(offsets) if len(table.inputFiles()) <= MAX_OFFSET_FILES else offsets
+    numbered = rows.join(small, "_file")
+    data_cols = table.columns
     return numbered.select((F.col("_offset") + F.col("_row") + 1).alias(id_col), *data_cols)
 
 

@@ -102,7 +102,7 @@ def fact_columns(clean: DataFrame) -> DataFrame:
 def write_staging(clean: DataFrame, path: str) -> DataFrame:
     """Write the staging table in pickup order (disjoint sorted ranges per file) and read it back."""
     write_ordered(clean, "pickup_at", path)
-    return clean.sparkSession.read.parquet(path)
+    return clean.sparkSession.read.schema(clean.schema).parquet(path)
 
 
 def fct_trips_from_staging(spark: SparkSession, staging_path: str) -> DataFrame:

@@ -92,9 +92,15 @@ def landing_month_mismatch(landed: DataFrame, file_col: str = "source_file") ->
     month was filed late (or early). Rows without a pickup, and files whose name has no
     month, count as neither matching nor mismatched.
     """
-    file_month = F.regexp_extract(F.col(file_col), r"(\d{4}-\d{2})", 1)
-    pickup_month = F.date_format(F.col("tpep_pickup_datetime"), "yyyy-MM")
-    known = (file_month != "") & pickup_month.isNotNull()
+    year_month = F.regexp_extract(F.col(file_col), r"(\d{4})-(\d{2})", 0)
+    file_month = F.when(
+        year_month != "",
+        F.regexp_extract(F.col(file_col), r"(\d{4})-(\d{2})", 1).cast("int") * 100
+        + F.regexp_extract(F.col(file_col), r"(\d{4})-(\d{2})", 2).cast("int"),
+    )
+    pickup = F.col("tpep_pickup_datetime")
+    pickup_month = F.year(pickup) * 100 + F.month(pickup)
+    known = file_month.isNotNull() & pickup_month.isNotNull()
     return landed.groupBy(file_col).agg(
         F.count(F.lit(1)).alias("total_rows"),
         _count_if(known & (pickup_month == file_month)).alias("same_month_rows"),

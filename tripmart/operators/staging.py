@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import date_and_hour, duration_minutes, ntz, tip_percent, zero_to_null
+from tripmart.functions.columns import date_and_hour, day_name, duration_minutes, ntz, tip_percent, zero_to_null
 
 YEAR_START = "2024-01-01 00:00:00"
 YEAR_END = "2025-01-01 00:00:00"
@@ -49,7 +49,7 @@ def clean_trips(raw: DataFrame, start: str = YEAR_START, end: str = YEAR_END) ->
         dropoff.alias("dropoff_at"),
         pickup_date.alias("pickup_date"),
         pickup_hour.alias("pickup_hour"),
-        F.date_format(pickup, "EEE").alias("pickup_dow"),
+        day_name(pickup).alias("pickup_dow"),
         zero_to_null("passenger_count").alias("passenger_count"),
         "trip_distance",
         duration_minutes(pickup, dropoff).alias("trip_duration_min"),

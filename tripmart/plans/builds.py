@@ -38,6 +38,8 @@ class Warehouse:
 
     def write(self, df: DataFrame, layer: str, table: str, mode: str = "overwrite") -> DataFrame:
         df.write.mode(mode).parquet(self.path(layer, table))
+        if mode == "overwrite":
+            return df.sparkSession.read.schema(df.schema).parquet(self.path(layer, table))
         return df.sparkSession.read.parquet(self.path(layer, table))
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
