@@ -1,4 +1,4 @@
-"""Dashboard marts and the reference reports over the fact.
+"""Dashboard marts and the standing trip reports over the fact.
 
 Money is summed in whole cents (exact) and divided back at the end; means are the
 exact quotient rounded half up. Dimensions are joined by broadcast, so the fact is
