@@ -116,3 +116,23 @@ def test_many_files_group_by_footer_in_tasks(spark, tmp, monkeypatch):
     layouts = landing._layouts(spark, paths)
     assert sorted(len(files) for _, files in layouts.values()) == [3, 4]
     assert load_raw_trips(spark, tmp).count() == 18
+
+
+def test_topup_resumes_after_a_failed_batch(spark, tmp):
+    import time
+
+    import pytest
+
+    land, raw, state = f"{tmp}/landing", f"{tmp}/raw", f"{tmp}/state"
+    os.makedirs(land)
+    monthly_file(f"{land}/2024-01.parquet", 3)
+    time.sleep(1.1)
+    # A deliberately broken landing file, made up for the test: the run stops on it.
+    with open(f"{land}/2024-02.parquet", "wb") as fh:
+        fh.write(b"not a parquet file")
+    with pytest.raises(Exception):
+        topup_raw_trips(spark, land, raw, state, max_files_per_batch=1)
+    monthly_file(f"{land}/2024-02.parquet", 4, start=50)
+    topup_raw_trips(spark, land, raw, state, max_files_per_batch=1)
+    assert read_raw_table(spark, raw).count() == 7
+    assert topup_raw_trips(spark, land, raw, state, max_files_per_batch=1) == 0
