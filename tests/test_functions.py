@@ -59,3 +59,16 @@ def test_cents_month_start_prefix_and_synthetic(spark):
     assert one(spark, text_prefix(F.lit("  héllo wörld"), 5)) == "  hél"
     vals = spark.range(2000).select(synthetic_number("id", 7, 1_000_000, 9_999_999).alias("v")).collect()
     assert all(1_000_000 <= r.v <= 9_999_999 for r in vals)
+
+
+def test_wall_clock_functions_ignore_the_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        gap = dt.datetime(2024, 3, 10, 2, 30)  # does not exist on New York clocks
+        assert one(spark, epoch_micros_to_timestamp(F.lit(1710037800000000))) == gap
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 1, 57, 10), dt.datetime(2024, 3, 10, 2, 14, 24))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        row = df.select(duration_minutes("a", "b").alias("d"), month_start("b").alias("m"), F.hour("b").alias("h")).first()
+        assert (row.d, row.m, row.h) == (1034 / 60, dt.datetime(2024, 3, 1), 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -42,11 +42,20 @@ def zero_to_null(c) -> Column:
     return F.when(c != 0, c)
 
 
+def wall_clock_seconds(c) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a wall-clock timestamp (fraction dropped).
+
+    Built from the date and the hour, minute and second fields, so no session time zone
+    or daylight shift enters (timestamp arithmetic would resolve through the session zone).
+    """
+    c = _col(c)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * F.lit(86400) + F.hour(c) * F.lit(3600) + F.minute(c) * F.lit(60) + F.second(c)
+
+
 def duration_minutes(start, end) -> Column:
     """Minutes between two timestamps, counting second boundaries crossed (both truncated to seconds)."""
-    s = F.date_trunc("second", _col(start)).cast("timestamp_ntz")
-    e = F.date_trunc("second", _col(end)).cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", s, e).cast("double") / F.lit(60.0)
+    return (wall_clock_seconds(end) - wall_clock_seconds(start)).cast("double") / F.lit(60.0)
 
 
 def tip_percent(tip, fare) -> Column:
@@ -86,8 +95,8 @@ def mean_cents_half_up(sum_cents, n, places: int = 2) -> Column:
 
 
 def month_start(c) -> Column:
-    """First instant of the timestamp's month, as TIMESTAMP_NTZ."""
-    return F.date_trunc("month", _col(c)).cast("timestamp_ntz")
+    """First instant of the timestamp's month, as TIMESTAMP_NTZ (calendar arithmetic, no zone)."""
+    return F.trunc(F.to_date(_col(c)), "month").cast("timestamp_ntz")
 
 
 def add_days(c, n: int) -> Column:
