@@ -19,6 +19,7 @@ from tripmart.llm.sampling import id_remainder
 from tripmart.llm.similarity_join import similar_documents
 from tripmart.llm.token_counts import count_tokens
 from tripmart.llm.tokenizer import read_tokenizer
+from tripmart.llm.toxicity import score_toxicity, train_toxicity_model
 
 #: A score from here on predicts class 1.
 THRESHOLD = 0.3
@@ -51,6 +52,14 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mark_copies(table(spark, tables_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from three quarters of the labelled ids; the rest is held out."""
+    documents, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = id_remainder(F.col("doc_id"), 4) == 2
+    scored = score_toxicity(documents.select("doc_id", "text"), train_toxicity_model(documents, labels, ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents cut and packed into sequences of 1,024 tokens."""
     return pack_documents(table(spark, tables_dir, "documents"), byte_tokenizer())

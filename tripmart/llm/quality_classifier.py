@@ -23,7 +23,7 @@ BUCKET_BITS = 16
 GRAM_SIZES = (3, 5)
 
 #: Labelled documents drawn for training; their bags are all that the fit gathers on the driver.
-MAX_TRAINING_ROWS = 5000
+MAX_TRAINING_ROWS = 2500
 
 
 class SubwordModel(NamedTuple):
@@ -57,13 +57,13 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = np.concatenate([found[slice(*spans[:, i])] for found, spans in kinds]).astype(np.uint16)
             used, counts = np.unique(own, return_counts=True)
             buckets.append(used.tobytes())
-            shares.append((counts / max(1, len(own))).astype(np.float32).tobytes())
+            shares.append((counts / max(1, len(own))).astype(np.float16).tobytes())
         columns = [batch.column("doc_id").cast(pa.int64()), batch.column("label"), pa.array(buckets, pa.binary()), pa.array(shares, pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "label", "buckets", "shares"])
 
 
 def fit_embeddings(
-    bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, dimensions: int = 8, epochs: int = 3, rate: float = 2.0, seed: int = 7
+    bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, dimensions: int = 8, epochs: int = 5, rate: float = 2.0, seed: int = 7
 ) -> SubwordModel:
     """Train bucket vectors and a two-class softmax on bags of (buckets, shares), one document a step."""
     rng = np.random.default_rng(seed)
@@ -98,7 +98,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, learn=None, lab
     sample = labelled_sample(documents, labels, label, F.lit(True) if learn is None else learn, max_rows)
     rows = sample.select("doc_id", "label", "text").mapInArrow(_bags, "doc_id long, label int, buckets binary, shares binary").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("buckets", "ascending")])
-    bags = [(np.frombuffer(b.as_py(), np.uint16), np.frombuffer(s.as_py(), np.float32)) for b, s in zip(rows["buckets"], rows["shares"])]
+    bags = [(np.frombuffer(b.as_py(), np.uint16), np.frombuffer(s.as_py(), np.float16).astype(np.float32)) for b, s in zip(rows["buckets"], rows["shares"])]
     return fit_embeddings(bags, rows["label"].to_numpy())
 
 

@@ -164,7 +164,7 @@ def link_sets(documents: DataFrame, sizes: DataFrame, size: int = SHINGLE_WORDS)
     ranked = ranked.withColumn("needed", F.ceil(F.col("n") * 3 / 4).cast("int")).where("size(ranked) >= needed")
     ranked = ranked.withColumn("depth", _depth(F.col("ranked"), F.col("needed"), F.col("n")))
     prefix = F.slice("ranked", 1, F.size("ranked") - F.col("needed") + F.col("depth"))
-    prefixes = stored(spark, ranked.select("set_id", "n", "depth", F.size("ranked").alias("m"), F.explode(prefix.getField("token")).alias("token")), "prefixes")
+    prefixes = stored(spark, ranked.select("set_id", "n", "depth", F.size("ranked").alias("m"), F.posexplode(prefix.getField("token")).alias("place", "token")), "prefixes")
 
     pivots = prefixes.groupBy("token").agg(F.min(F.struct((F.col("n") - F.col("m")).alias("own"), "set_id")).alias("pivot"))
     first = prefixes.join(pivots, "token").select(F.col("pivot.set_id").alias("a"), F.col("set_id").alias("b")).where("a <> b").distinct()
@@ -174,10 +174,11 @@ def link_sets(documents: DataFrame, sizes: DataFrame, size: int = SHINGLE_WORDS)
     labelled = prefixes.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     mixed = labelled.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("token")
     labelled = stored(spark, labelled.join(mixed, "token", "left_semi"), "labelled")
-    a, b = (labelled.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "m", "depth", "label"))) for s in "ab")
+    a, b = (labelled.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "m", "depth", "label", "place"))) for s in "ab")
+    # Of a linked pair's shared shingles, the first ones up to the depth leave room for enough others after them.
     rest = (
         a.join(b, "token")
-        .where("label_a < label_b and 7 * least(m_a, m_b) >= 3 * (n_a + n_b)")
+        .where("label_a < label_b and 7 * (least(depth_a, depth_b) + least(m_a - place_a, m_b - place_b) - 1) >= 3 * (n_a + n_b)")
         .groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
         .agg(F.count("*").alias("matches"), F.first(F.least("depth_a", "depth_b")).alias("depth"))
         .where("matches >= depth")
