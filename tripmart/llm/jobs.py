@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.decontamination import find_hits
 from tripmart.llm.exact_dedup import mark_copies
+from tripmart.llm.language_model import score_language, train_language_model
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.quality_classifier import score_quality, train_quality_model
 from tripmart.llm.sampling import id_remainder
@@ -52,6 +53,16 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mark_copies(table(spark, tables_dir, "documents"))
 
 
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a bigram model of nine tenths of them; the rest is held out."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = id_remainder(F.col("doc_id"), 10) == 0
+    model, words = train_language_model(documents.where(~held_out))
+    scored = score_language(documents, model, words)
+    train_tokens = F.lit(model.n_tokens).cast("long")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens.alias("train_tokens"), "base_score", "score")
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from three quarters of the labelled ids; the rest is held out."""
     documents, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
