@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tripmart.llm.decontamination import find_hits
 from tripmart.llm.exact_dedup import mark_copies
 from tripmart.llm.language_model import score_language, train_language_model
+from tripmart.llm.license_scan import find_licenses
 from tripmart.llm.packing import pack_documents
+from tripmart.llm.pseudonyms import pseudonymise
 from tripmart.llm.quality_classifier import score_quality, train_quality_model
 from tripmart.llm.sampling import id_remainder
 from tripmart.llm.similarity_join import similar_documents
@@ -76,6 +78,18 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_documents(table(spark, tables_dir, "documents"), byte_tokenizer())
 
 
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices found in the documents, one row per line that holds one."""
+    return find_licenses(table(spark, tables_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data replaced; ``PSEUDONYM_KEY`` names the secret key of a real release."""
+    key = os.environ.get("PSEUDONYM_KEY", "not secret").encode()
+    replaced = pseudonymise(table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+    return replaced.select("doc_id", "text", F.size("kinds").alias("n_replaced"), F.array_sort(F.array_distinct("kinds")).alias("kinds"))
+
+
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
