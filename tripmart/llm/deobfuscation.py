@@ -1,7 +1,8 @@
 """Restoring of disguised words: a noisy channel over characters, decoded by Viterbi's algorithm.
 
 Each character of a suspicious stretch may stand for itself, for a letter it resembles, for a repeat
-of the letter before it, or for a mere separator. A letter trigram model of the corpus picks the
+of the letter before it, or for a separator, which may part words or
+nothing. A letter trigram model of the corpus picks the
 most likely reading. Words made of plain letters have one reading only and are never touched.
 """
 
@@ -83,6 +84,7 @@ class Restorer:
             for (a, b), (cost, text) in paths.items():
                 if character in SEPARATORS:
                     offer((a, b), cost + SEPARATOR_COST, text)
+                    offer((b, 0), cost + self.costs[a, b, 0], text + " ")
                     continue
                 readings = [(character, 0.0)] if character not in LOOKALIKES else [(c, SWAP_COST) for c in LOOKALIKES[character]]
                 for letter, swap in readings:

@@ -34,6 +34,9 @@ BACKOFF = 5.0
 #: Items that one task adds up at a time.
 _GROUP_ITEMS = 4_000_000
 
+#: Items that a task adds up before it passes them on.
+_DEALT_ITEMS = 1_500_000
+
 #: The end of a text counts as a word.
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -124,16 +127,24 @@ def _bigrams(before: np.ndarray, places: np.ndarray) -> np.ndarray:
 def count_items(documents: DataFrame, items_of: Callable[[pa.Array], np.ndarray], groups: int) -> DataFrame:
     """``item, n``: how often each 64-bit item of the texts occurs. Tasks add up their own items before the shuffle."""
 
+    def dealt(found: list[np.ndarray]) -> pa.RecordBatch:
+        items, counts = np.unique(np.concatenate(found), return_counts=True)
+        group = (ta.mix(items) % np.uint64(groups)).astype(np.int32)
+        order = np.argsort(group, kind="stable")
+        group, items, counts = group[order], items[order], counts[order].astype(np.uint32)
+        cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+        packed = [pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()) for x in (items, counts)]
+        return pa.RecordBatch.from_arrays([pa.array(group[cuts[:-1]], pa.int32()), *packed], names=["group", "items", "counts"])
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.text_slices(batches, "text", 1 << 23):
-            items, counts = np.unique(items_of(batch.column("text")), return_counts=True)
-            group = (ta.mix(items) % np.uint64(groups)).astype(np.int32)
-            order = np.argsort(group, kind="stable")
-            group, items, counts = group[order], items[order], counts[order].astype(np.uint32)
-            cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
-            spans = list(zip(cuts[:-1], cuts[1:]))
-            packed = {"items": [items[a:b].tobytes() for a, b in spans], "counts": [counts[a:b].tobytes() for a, b in spans]}
-            yield pa.RecordBatch.from_pydict({"group": pa.array(group[cuts[:-1]], pa.int32())} | {k: pa.array(v, pa.binary()) for k, v in packed.items()})
+        found: list[np.ndarray] = []
+        for batch in ta.text_slices(batches, "text"):
+            found.append(items_of(batch.column("text")))
+            if sum(map(len, found)) >= _DEALT_ITEMS:
+                yield dealt(found)
+                found = []
+        if found:
+            yield dealt(found)
 
     def add(table: pa.Table) -> pa.Table:
         items = np.frombuffer(b"".join(table["items"].to_pylist()), np.int64)

@@ -78,7 +78,7 @@ def _dealt_shingles(documents: DataFrame, size: int, groups: int) -> DataFrame:
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, batch in enumerate(ta.text_slices(batches, "text", 1 << 23)):
+        for turn, batch in enumerate(ta.text_slices(batches, "text")):
             sets = {_set_id(s): s for s in _shingles(batch.column("text"), size) if len(s)}
             if not sets:
                 continue
