@@ -79,7 +79,9 @@ def ratio_half_up(num, den, places: int) -> Column:
     n = _col(num).cast("decimal(38,0)") * F.lit(scale).cast("decimal(38,0)")
     d = _col(den).cast("decimal(38,0)")
     q = (F.lit(2).cast("decimal(38,0)") * F.abs(n) + F.abs(d)).cast("decimal(38,0)")
-    mag = F.floor(q / (F.lit(2).cast("decimal(38,0)") * F.abs(d)))
+    twice = (F.lit(2).cast("decimal(38,0)") * F.abs(d)).cast("decimal(38,0)")
+    # Decimal division rounds its quotient, so only an exact multiple is divided.
+    mag = F.floor((q - q % twice).cast("decimal(38,0)") / twice)
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
     return F.when(d != 0, (sign * mag).cast("double") / F.lit(float(scale)))
 
@@ -101,7 +103,7 @@ def month_start(c) -> Column:
 
 def add_days(c, n: int) -> Column:
     """Shift a date by n days, or a timestamp by n days keeping its time of day."""
-    return F.timestamp_add("DAY", F.lit(n), _col(c))
+    return _col(c) + F.expr(f"INTERVAL '{int(n)}' DAY")
 
 
 def synthetic_number(key, seed: int, lo: int, hi: int, salt: str = "") -> Column:
@@ -118,7 +120,7 @@ def text_prefix(c, n: int) -> Column:
 def cast_value(c, type_name: str) -> Column:
     """Cast for loads: whole numbers round half away from zero; anything that does not fit is NULL."""
     if type_name in ("bigint", "long", "number"):
-        return F.round(_col(c).try_cast("double"), 0).try_cast("bigint")
+        return F.round(_col(c).try_cast("decimal(38,9)"), 0).try_cast("bigint")
     return _col(c).try_cast(type_name)
 
 

@@ -62,13 +62,16 @@ def tip_rate_by_payment(summary: DataFrame) -> DataFrame:
 
 
 def revenue_drilldown(zone_revenue: DataFrame) -> DataFrame:
-    """Trips and revenue at total, borough and zone level (rollup), told apart by ``level``."""
-    level = (
-        F.when(F.grouping_id() == 3, F.lit("total")).when(F.grouping_id() == 1, F.lit("borough")).otherwise(F.lit("zone"))
-    )
+    """Trips and revenue at total, borough and zone level, told apart by ``level``.
+
+    An empty input still has its total row, with zero trips and revenue.
+    """
+    sums = [F.coalesce(F.sum("trips"), F.lit(0)).cast("bigint").alias("trips"), F.coalesce(F.sum(cents("revenue")), F.lit(0)).alias("_rev")]
+    level = F.when(F.grouping_id() == 1, F.lit("borough")).otherwise(F.lit("zone"))
+    parts = zone_revenue.rollup("borough", "zone_name").agg(*sums, level.alias("level"), F.grouping_id().alias("_id")).where("_id < 3")
+    total = zone_revenue.agg(*sums).withColumn("level", F.lit("total"))
     return (
-        zone_revenue.rollup("borough", "zone_name")
-        .agg(F.sum("trips").cast("bigint").alias("trips"), F.sum(cents("revenue")).alias("_rev"), level.alias("level"))
+        total.unionByName(parts.drop("_id"), allowMissingColumns=True)
         .select("level", "borough", "zone_name", "trips", _dollars("_rev").alias("revenue"))
     )
 

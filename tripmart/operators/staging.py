@@ -11,11 +11,10 @@ YEAR_START = "2024-01-01 00:00:00"
 YEAR_END = "2025-01-01 00:00:00"
 
 
-def validity_condition(start: str = YEAR_START, end: str = YEAR_END) -> Column:
-    """A trip is valid when distance > 0, fare >= 0, total >= 0, dropoff after pickup and
-    pickup in [start, end). A NULL in any compared column makes the trip invalid."""
+def _rules(start: str, end: str) -> Column:
+    """Distance > 0, fare >= 0, total >= 0, dropoff after pickup and pickup in [start, end); may be NULL."""
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
-    cond = (
+    return (
         (F.col("trip_distance") > 0)
         & (F.col("fare_amount") >= 0)
         & (F.col("total_amount") >= 0)
@@ -23,12 +22,19 @@ def validity_condition(start: str = YEAR_START, end: str = YEAR_END) -> Column:
         & (pickup >= ntz(start))
         & (pickup < ntz(end))
     )
-    return F.coalesce(cond, F.lit(False))
+
+
+def validity_condition(start: str = YEAR_START, end: str = YEAR_END) -> Column:
+    """Whether a trip passes every validity rule. A NULL in any compared column makes it invalid."""
+    return F.coalesce(_rules(start, end), F.lit(False))
 
 
 def filter_valid_trips(raw: DataFrame, start: str = YEAR_START, end: str = YEAR_END) -> DataFrame:
-    """Raw trips that pass every validity rule; copies stay."""
-    return raw.filter(validity_condition(start, end))
+    """Raw trips that pass every validity rule; copies stay.
+
+    A filter drops NULL by itself, and the bare rules can be pushed into the Parquet scan.
+    """
+    return raw.filter(_rules(start, end))
 
 
 def clean_trips(raw: DataFrame, start: str = YEAR_START, end: str = YEAR_END) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tripmart.operators import reporting as R
 from tripmart.operators.checks import MART_TESTS, run_checks
@@ -164,22 +165,27 @@ def role_boroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, wh: Warehouse, landing: str, zone_rows: DataFrame) -> int:
-    """Top up the raw table from the landing folder; when new files were loaded, rebuild the marts.
+    """Top up the raw table from the landing folder; rebuild the marts unless they hold its last batch.
 
     Staging, fact and the three reporting tables are rebuilt from the whole raw table,
     so they always equal a full rebuild (trip ids may change). Returns how many new
-    files were loaded; 0 leaves the marts as they are.
+    files were loaded. A run that stopped between the top-up and the end of the rebuild is made
+    up for by the next one.
     """
     from tripmart.sources.landing import read_raw_table, topup_raw_trips
 
     new_files = topup_raw_trips(spark, landing, wh.path("raw", "yellow_trips"), wh.path("_state", "raw_topup"))
-    if new_files == 0 and _exists(spark, wh.path("marts", "bi_daily_trips")):
-        return 0
+    loaded = spark.read.parquet(wh.path("raw", "yellow_trips")).agg(F.max("load_batch").cast("long").alias("batch"))
+    built = wh.path("_state", "marts_built")
+    last = loaded.first().batch
+    if _exists(spark, built) and spark.read.parquet(built).where(F.col("batch") == last).count():
+        return new_files
     raw = read_raw_table(spark, wh.path("raw", "yellow_trips"))
     build_staging(spark, wh, raw)
     fact = build_fact(spark, wh)
     dims = build_dimensions(spark, wh, zone_rows)
     build_reporting(spark, wh, fact, dims)
+    spark.range(1).select(F.lit(last).alias("batch")).write.mode("append").parquet(built)
     return new_files
 
 

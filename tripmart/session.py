@@ -42,7 +42,6 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="tripmart-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 

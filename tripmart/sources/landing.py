@@ -284,7 +284,7 @@ def topup_raw_trips(
     """Append to the raw table only the landed files not loaded before; returns the new files' count.
 
     A file stream over the landing folder records in ``checkpoint`` which files were
-    taken, by path, so a rerun without new files is a no-op and a rewritten file is not
+    taken, by name, so a rerun without new files is a no-op and a rewritten file is not
     taken again. Each micro-batch loads its files (any layout) and writes them to its own
     ``load_batch=<id>`` folder with overwrite, so a batch replayed after a stop replaces
     its own partial output instead of adding rows twice.
@@ -295,6 +295,7 @@ def topup_raw_trips(
         .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files_per_batch)
         .option("maxFileAge", "36500d")
+        .option("fileNameOnly", "true")
         .load(landing)
         .select("path")
     )

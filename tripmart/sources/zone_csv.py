@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 _FIELDS = "f1 STRING, f2 STRING, f3 STRING, f4 STRING, _malformed STRING"
 _CSV_OPTIONS = {
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "true",
     "ignoreTrailingWhiteSpace": "true",
     "mode": "PERMISSIVE",
@@ -92,6 +93,7 @@ def load_seed(spark: SparkSession, path: str) -> DataFrame:
     df = (
         spark.read.option("header", "true")
         .option("inferSchema", "true")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "true")
         .option("ignoreTrailingWhiteSpace", "true")
         .csv(path)

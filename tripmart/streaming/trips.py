@@ -25,6 +25,8 @@ def landed_trip_stream(spark: SparkSession, landing: str, files_per_batch: int =
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", "*.parquet")
+        # By default files a week older than the newest are passed over, and late files often are.
+        .option("maxFileAge", "36500d")
         .parquet(landing)
     )
     return convert_trip_frame(stream)
