@@ -82,3 +82,16 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark, odd_documents):
     assert Pseudonymiser(b"key").replace(f"again {number}")[0] == f"again {shape[1]}" != Pseudonymiser(b"other").replace(f"again {number}")[0]
     rows = pseudonymise(odd_documents, b"key")
     assert rows.count() == 9 and rows.where("text is null").count() == 1
+
+
+def test_values_beside_other_numbers_are_replaced():
+    """The card number and the dates are made up for the test."""
+    replace = Pseudonymiser(b"key").replace
+    card = replace("4111 1111 1111 1111")[0]
+    assert card != "4111 1111 1111 1111"
+    for before, after in (("", " 12/27"), ("7 ", ""), ("12345 ", " 123"), ("", " 2027")):
+        assert replace(f"{before}4111 1111 1111 1111{after}") == (f"{before}{card}{after}", ["card"])
+    days = [replace(day)[0] for day in ("1990-02-28", "2024-01-15")]
+    assert replace("1990-02-28 2024-01-15") == (" ".join(days), ["date", "date"])
+    table = "1 2 3 4 5 6 7 8 9 1 2 3 4 5 6 7 8 9 1 2 3 4"
+    assert replace(table) == (table, [])

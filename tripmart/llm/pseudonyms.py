@@ -25,18 +25,22 @@ ROUNDS = 8
 #: Dates from 1900 to 2099 are permuted among themselves.
 _FIRST_DAY, _LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 
-_PATTERNS = {
-    "email": r"(?<![\w.+-])(?P<email>[\w.+-]+)(?=@[\w-]+(?:\.[\w-]+)+)",
-    "secret": r"(?<!\w)(?P<secret>[0-9a-f]{32,}|[0-9A-F]{32,}|(?<=password=)\w{8,}|(?<=token=)\w{8,}|(?<=secret=)\w{8,})(?!\w)",
-    "card": r"(?<![\w.])(?P<card>\d(?:[ -]?\d){12,18})(?!\w)",
-    "phone": r"(?<!\w)\+\d{1,3}(?P<phone>[ -]?\(?\d{2,4}\)?[ -]?\d{3}[ -]?\d{4})(?!\w)",
-    "address": r"(?<![\w.])(?P<address>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\w)",
-    "date": r"(?<![\w./-])(?P<date>\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?![\w/-])",
-}
-_NUMBERS = re.compile("|".join(p for kind, p in _PATTERNS.items() if kind != "email"))
-_EMAIL = re.compile(_PATTERNS["email"])
+#: Patterns by kind, in the order in which they are tried where a value may begin; ``value`` is replaced.
+_NUMBER_PATTERNS = [
+    ("secret", r"(?<!\w)(?P<value>[0-9a-f]{32,}|[0-9A-F]{32,}|(?<=password=)\w{8,}|(?<=token=)\w{8,}|(?<=secret=)\w{8,})(?!\w)"),
+    ("date", r"(?<![\w./-])(?P<value>\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?![\w/-])"),
+    ("address", r"(?<![\w.])(?P<value>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\w)"),
+    ("phone", r"(?<!\w)\+\d{1,3}(?P<value>[ -]?\(?\d{2,4}\)?[ -]?\d{3}[ -]?\d{4})(?!\w)"),
+    ("card", r"(?<![\w.])(?P<value>\d(?:[ -]?\d){12,18})(?!\w)"),
+]
+_NUMBERS = [(kind, re.compile(p)) for kind, p in _NUMBER_PATTERNS]
+_ANY_NUMBER = re.compile("|".join(p.replace("?P<value>", "?:") for _, p in _NUMBER_PATTERNS))
+_EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)(?=@[\w-]+(?:\.[\w-]+)+)")
 _DIGIT = re.compile(r"\d")
 
+#: How a card number is grouped when other numbers stand beside it.
+_CARD_GROUPS = re.compile(r"\d{3,}(?:[ -]\d{3,})*")
+
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
     """A keyed permutation of the integers below ``size``; each kind of value has its own."""
@@ -116,23 +120,52 @@ class Pseudonymiser:
         is_hex = kind == "secret" and bool(re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value))
         return permute_characters(value, self.key, kind, is_hex)
 
+    def _value_at(self, text: str, start: int, alone: bool) -> tuple[str, re.Match, str] | None:
+        """Kind, match and pseudonym of the first valid value that begins at ``start``.
+
+        A run of digits may hold a card number and the numbers after it, so shorter parts are tried
+        too. Those, and all parts of a run that is not ``alone``, must be grouped like a card number.
+        """
+        for kind, pattern in _NUMBERS:
+            match = pattern.match(text, start)
+            while match:
+                value = match["value"]
+                if kind != "card" or alone or _CARD_GROUPS.fullmatch(value):
+                    pseudonym = self.pseudonym(kind, value)
+                    if pseudonym is not None:
+                        return kind, match, pseudonym
+                if kind != "card":
+                    break
+                alone = False
+                end = max(text.rfind(" ", start, match.end()), text.rfind("-", start, match.end()))
+                match = pattern.match(text, start, end) if end > start else None
+        return None
+
     def replace(self, text: str) -> tuple[str, list[str]]:
         """The text with pseudonyms, and the kinds of the values replaced."""
         kinds: list[str] = []
 
-        def fresh(match: re.Match) -> str:
-            kind, start = match.lastgroup, match.start()
-            pseudonym = self.pseudonym(kind, match[kind])
-            if pseudonym is None:
-                return match[0]
-            kinds.append(kind)
-            return match[0][: match.start(kind) - start] + pseudonym + match[0][match.end(kind) - start :]
+        def fresh_name(match: re.Match) -> str:
+            kinds.append("email")
+            return self.pseudonym("email", match[1])
 
         if "@" in text:
-            text = _EMAIL.sub(fresh, text)
-        if _DIGIT.search(text):
-            text = _NUMBERS.sub(fresh, text)
-        return text, kinds
+            text = _EMAIL.sub(fresh_name, text)
+        if not _DIGIT.search(text):
+            return text, kinds
+        parts, done, at, run_end = [], 0, 0, 0
+        while candidate := _ANY_NUMBER.search(text, at):
+            start = candidate.start()
+            found = self._value_at(text, start, start >= run_end)
+            if found is None:
+                # Another value may begin inside what failed its check.
+                at, run_end = start + 1, max(run_end, candidate.end())
+                continue
+            kind, match, pseudonym = found
+            kinds.append(kind)
+            parts += [text[done : match.start("value")], pseudonym]
+            done = at = match.end("value")
+        return "".join([*parts, text[done:]]), kinds
 
 
 def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
