@@ -95,3 +95,17 @@ def test_values_beside_other_numbers_are_replaced():
     assert replace("1990-02-28 2024-01-15") == (" ".join(days), ["date", "date"])
     table = "1 2 3 4 5 6 7 8 9 1 2 3 4 5 6 7 8 9 1 2 3 4"
     assert replace(table) == (table, [])
+
+
+def test_phone_numbers_of_all_usual_forms_are_replaced():
+    """The phone numbers are made up for the test."""
+    replace = Pseudonymiser(b"key").replace
+    numbers = ["+44 20 7946 0958", "+33 1 23 45 67 89", "+49 30 12345678", "+1 743 555 3824", "+55 11 91234 5678", "+41 44 668 18 00", "+442079460958"]
+    numbers += ["(743) 555-3824", "743-555-3824", "020 7946 0958", "(020) 7946 0958", "01 23 45 67 89", "030/12345678"]
+    for number in numbers:
+        new, kinds = replace(f"Call {number}, please. 12 people did.")
+        assert kinds == ["phone"] and number not in new and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Call {number}, please. 12 people did.")
+    for abroad, home in (("+44 20 7946 0958", "020 7946 0958"), ("+33 1 23 45 67 89", "01 23 45 67 89"), ("+1 743 555 3824", "743 555 3824")):
+        assert replace(abroad)[0].split()[-2:] == replace(home)[0].split()[-2:]
+    for other in ("+3 or 12 345 678", "pages (2019) 1234-1250", "1990-02-31", "10,000,000 of 0.12345678"):
+        assert replace(other) == (other, [])

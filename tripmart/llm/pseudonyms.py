@@ -25,12 +25,21 @@ ROUNDS = 8
 #: Dates from 1900 to 2099 are permuted among themselves.
 _FIRST_DAY, _LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 
+#: Country codes, none of which begins another one. They stay, as does the zero before an area code.
+_COUNTRY = r"(?>1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+#: Usual groupings come first, so that a number that follows a phone number is not taken as its end.
+_AMERICAN = r"\(?\d{2,4}\)?[ -]?\d{3}[ -]?\d{4}(?!\w)"
+_WITH_AREA = r"[1-9](?:(?:[ .-]\d\d){4}(?!\w)|\d{1,3}\)?[ -]\d{3,4}[ -]\d{3,4}(?!\w)|\d{1,4}\)?[ /-]\d{5,8}(?![ -]?\w))"
+_ANY_GROUPS = r"(?:(?:[ ./-](?!\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}))?\(?\d\)?){5,13}(?!\w)"
+
 #: Patterns by kind, in the order in which they are tried where a value may begin; ``value`` is replaced.
 _NUMBER_PATTERNS = [
     ("secret", r"(?<!\w)(?P<value>[0-9a-f]{32,}|[0-9A-F]{32,}|(?<=password=)\w{8,}|(?<=token=)\w{8,}|(?<=secret=)\w{8,})(?!\w)"),
     ("date", r"(?<![\w./-])(?P<value>\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?![\w/-])"),
     ("address", r"(?<![\w.])(?P<value>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\w)"),
-    ("phone", r"(?<!\w)\+\d{1,3}(?P<value>[ -]?\(?\d{2,4}\)?[ -]?\d{3}[ -]?\d{4})(?!\w)"),
+    ("phone", rf"(?<!\w)\+(?=(?:\D{{0,3}}\d){{8}}){_COUNTRY}(?:[ ]?\(0\))?(?P<value>[ -]?(?:{_AMERICAN}|{_WITH_AREA}|{_ANY_GROUPS}))"),
+    ("phone", rf"(?<![\w.+/-])\(?0(?P<value>{_WITH_AREA})"),
+    ("phone", r"(?<![\w.+/-])(?:1[ .-])?(?P<value>(?:\(\d{3}\)[ -]?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4})(?!\w)"),
     ("card", r"(?<![\w.])(?P<value>\d(?:[ -]?\d){12,18})(?!\w)"),
 ]
 _NUMBERS = [(kind, re.compile(p)) for kind, p in _NUMBER_PATTERNS]
@@ -171,8 +180,8 @@ class Pseudonymiser:
 def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
     """Replace personal data in the whole ``text`` and add ``kinds``, what was replaced in order of kind of search.
 
-    Covered are e-mail names, card numbers with a right check digit, international phone numbers,
-    IPv4 addresses, dates and secrets such as hexadecimal tokens. What fails its check stays. Null
+    Covered are e-mail names, card numbers with a right check digit, phone numbers with a
+    country code or in a usual national form, IPv4 addresses, dates and secrets such as hexadecimal tokens. What fails its check stays. Null
     texts stay null; every row and other column is kept, an input column ``kinds`` is replaced.
     """
     documents = documents.drop("kinds")
