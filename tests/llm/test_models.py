@@ -5,15 +5,18 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import SCHEMA
 from tripmart.llm import jobs
+from tripmart.llm.deobfuscation import SUSPICIOUS, suspicious_rows
 from tripmart.llm.language_model import score_language, train_language_model
 from tripmart.llm.license_scan import find_licenses
 from tripmart.llm.pseudonyms import Pseudonymiser, check_digit, permute, pseudonymise
 from tripmart.llm.quality_classifier import score_quality, train_quality_model
+from tripmart.llm.textarrays import text_bytes
 from tripmart.llm.toxicity import score_toxicity, train_toxicity_model
 
 
@@ -40,8 +43,17 @@ def test_disguised_insults_score_like_plain_ones(spark):
     labels = documents.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
     model = train_toxicity_model(documents, labels)
     probes = ["such an 1d10t here", "what a m o r o n he is", "an idiooooot again", "people walk home from market"]
+    probes[:0] = ["such an idi07 here", "an idi07, again", "what a m  o  r  o  n he is"]
     scores = [r.score for r in score_toxicity(spark.createDataFrame(list(enumerate(probes)), "doc_id long, text string"), model).orderBy("doc_id").collect()]
-    assert min(scores[:3]) > 0.5 > 0.3 > scores[3]
+    assert min(scores[:6]) > 0.5 > 0.3 > scores[6]
+
+
+def test_short_spaced_words_are_suspicious_and_numbers_are_not():
+    """The disguised words are made up for the test."""
+    texts = ["you a s s", "dum8", "a$$", "slu7!", "i   d - i o t", "4 5 5 points", "1 234 items at 15:30", "plain words!"]
+    found = [bool(SUSPICIOUS.search(t)) for t in texts]
+    assert found == [True] * 5 + [False] * 3
+    assert {i for i, f in enumerate(found) if f} <= set(suspicious_rows(*text_bytes(pa.array(texts))))
 
 
 def test_word_probabilities_are_exact_and_neighbours_help(spark):

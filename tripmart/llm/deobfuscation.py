@@ -22,11 +22,15 @@ SWAP_COST, REPEAT_COST, SEPARATOR_COST = 1.0, 0.5, 0.3
 
 _SIGNS = regex.escape("".join(LOOKALIKES))
 _UNIT, _NO_WORD_BEFORE, _NO_WORD_AFTER = rf"[A-Za-z{_SIGNS}]", r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-#: Single characters set apart, letters with look-alikes among them, or a letter written three times and more.
+_ENDINGS, _GAPS = "$" + "".join(filter(str.isdigit, LOOKALIKES)), r"[ .\-_*~]++"
+#: Single characters set apart (three of them with a letter, or more), letters with look-alikes among them or
+#: at their end (where most signs, and rows of dollar signs, are punctuation), or a letter written three times and more.
 SUSPICIOUS = regex.compile(
-    rf"{_NO_WORD_BEFORE}(?:{_UNIT}[ .\-_*~]){{3,}}{_UNIT}{_NO_WORD_AFTER}"
-    rf"|{_NO_WORD_BEFORE}(?=\S{{3,24}}(?:\s|$))[A-Za-z{_SIGNS}]*[{_SIGNS}][A-Za-z][A-Za-z{_SIGNS}]*"
-    r"|[A-Za-z]*?([A-Za-z])\1\1[A-Za-z]*"
+    rf"(?<![A-Za-z])(?:{_NO_WORD_BEFORE}(?:"
+    rf"(?=(?:(?:[{_SIGNS}]{_GAPS})*+[A-Za-z]|(?:{_UNIT}{_GAPS}){{3}}{_UNIT}){_NO_WORD_AFTER})(?:{_UNIT}{_GAPS}){{2,}}{_UNIT}{_NO_WORD_AFTER}"
+    rf"|(?=[A-Za-z]*+[{_SIGNS}])(?=\S{{3,24}}(?:\s|$))(?:[A-Za-z{_SIGNS}]*[{_SIGNS}][A-Za-z][A-Za-z{_SIGNS}]*"
+    rf"|[A-Za-z]++(?!\$\$\$)[{_ENDINGS}](?:[{_SIGNS}]*[{_ENDINGS}])?{_NO_WORD_AFTER}))"
+    r"|[A-Za-z]*?([A-Za-z])\1\1[A-Za-z]*)"
 )
 
 _LETTERS = 27
@@ -48,7 +52,7 @@ def _table(characters: str) -> np.ndarray:
     return np.isin(np.arange(256), list(characters.encode()))
 
 
-_IS_SIGN, _IS_GAP = _table("".join(LOOKALIKES)), _table(" .-_*~")
+_IS_SIGN, _IS_ENDING, _IS_GAP = _table("".join(LOOKALIKES)), _table(_ENDINGS), _table(" .-_*~")
 
 
 def suspicious_rows(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -57,10 +61,11 @@ def suspicious_rows(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return np.zeros(0, np.int64)
     codes = letter_codes(data)
     letter, sign = codes > 0, _IS_SIGN[data]
-    found = [np.flatnonzero(sign[:-1] & letter[1:]), np.flatnonzero(letter[2:] & (codes[2:] == codes[1:-1]) & (codes[1:-1] == codes[:-2]))]
-    if len(data) > 6:
-        pair = (letter | sign)[:-1] & _IS_GAP[data[1:]]
-        found.append(np.flatnonzero(pair[:-5] & pair[2:-3] & pair[4:-1]))
+    found = [np.flatnonzero(sign[:-1] & letter[1:]), np.flatnonzero(letter[:-1] & _IS_ENDING[data[1:]])]
+    found.append(np.flatnonzero(letter[2:] & (codes[2:] == codes[1:-1]) & (codes[1:-1] == codes[:-2])))
+    written = np.flatnonzero(~_IS_GAP[data])
+    unit, apart = (letter | sign)[written], np.diff(written) > 1
+    found.append(written[:-2][unit[:-2] & apart[:-1] & unit[1:-1] & apart[1:] & unit[2:]] if len(written) > 2 else written[:0])
     return np.unique(np.searchsorted(offsets, np.concatenate(found), side="right") - 1)
 
 
