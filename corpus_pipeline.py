@@ -29,9 +29,11 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar documents."""
-    dropped = similar_documents(docs).where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(stored(spark, dropped, "dropped"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of similar documents; ids may be shared or null, as each row has its own key."""
+    keyed = stored(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+    groups = similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    dropped = groups.where("doc_id > component_id").select(F.col("doc_id").alias("_row"))
+    return keyed.join(stored(spark, dropped, "dropped"), "_row", "left_anti").select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_near_duplicate
 from tests.llm.conftest import SCHEMA
 from tripmart.llm.exact_dedup import drop_copies, mark_copies
 from tripmart.llm.similarity_join import similar_documents
@@ -66,3 +67,11 @@ def test_similar_documents_accept_odd_and_empty_tables(spark, odd_documents):
     assert (2, 3, 1) in rows and (3, 0, 3) in rows and (5, 1, 5) in rows
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     assert mark_copies(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_near_duplicate_stays_whatever_the_ids(spark):
+    near = " ".join(f"word{i}" for i in range(200))
+    other = " ".join(f"other{i}" for i in range(200))
+    rows = [(1, near), (2, near + " end"), (2, other), (None, near + " stop"), (None, near + " last")]
+    kept = keep_one_near_duplicate(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert len(kept) == 2 and sum(r.text == other for r in kept) == 1
