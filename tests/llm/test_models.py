@@ -48,6 +48,12 @@ def test_disguised_insults_score_like_plain_ones(spark):
     assert min(scores[:6]) > 0.5 > 0.3 > scores[6]
 
 
+def test_letters_are_counted_over_unlabelled_documents_too(spark):
+    documents = spark.createDataFrame([(1, "abc"), (2, "xyz"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    assert train_toxicity_model(documents, labels).trigrams[(24 * 27 + 25) * 27 + 26] == 1
+
+
 def test_short_spaced_words_are_suspicious_and_numbers_are_not():
     """The disguised words are made up for the test."""
     texts = ["you a s s", "dum8", "a$$", "slu7!", "i   d - i o t", "4 5 5 points", "1 234 items at 15:30", "plain words!"]

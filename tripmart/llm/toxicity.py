@@ -80,8 +80,9 @@ def _cover(forms: np.ndarray, texts: np.ndarray, clean: np.ndarray, n_toxic: int
 
 
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, learn: Column | None = None, label: str = "toxic") -> ToxicityModel:
-    """Fit letter model and lexicon on bounded samples of both classes among rows that satisfy ``learn``.
+    """Count the letter model over all documents and learn the lexicon from bounded samples of both classes.
 
+    The samples come from the labelled rows that satisfy ``learn``: at most 3,000 toxic and 9,000 clean texts.
     Without toxic examples the lexicon is empty and every text gets the same low score.
     """
     spark, learn = documents.sparkSession, F.lit(True) if learn is None else learn
@@ -94,7 +95,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, learn: Column
             counts = count_trigrams(ta.text_bytes(batch.column("text"))[0])
             yield pa.RecordBatch.from_pydict({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    cells = sample.select("text").mapInArrow(trigrams, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = documents.select("text").mapInArrow(trigrams, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     letters = np.zeros(27**3)
     letters[cells["cell"].to_numpy()] = cells["n"].to_numpy()
 
