@@ -15,6 +15,7 @@ from tripmart.llm.decontamination import find_hits
 from tripmart.llm.exact_dedup import mark_copies
 from tripmart.llm.language_model import score_language, train_language_model
 from tripmart.llm.license_scan import find_licenses
+from tripmart.llm.outlier_rules import apply_quality_rules
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.pseudonyms import pseudonymise
 from tripmart.llm.quality_classifier import score_quality, train_quality_model
@@ -108,3 +109,9 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether the fixed limits and its language and source let it stay."""
+    judged = apply_quality_rules(table(spark, tables_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
