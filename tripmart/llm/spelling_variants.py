@@ -6,8 +6,8 @@ Words are compared through an index of variable-length grams:
    start a gram that very many words hold. Two-letter grams inside the one before them are left out.
 2. One inserted, deleted or replaced letter leaves all grams but a few as they are, moved by at most
    one place. Each word has its own bound for those few.
-3. So near words share at least one of their rarest ``bound + 1`` grams, at the same or the next
-   place. Only these lists are merged, and the edit distance decides.
+3. So near words share at least one of their rarest ``bound + 1`` grams, and all letters from there to one
+   of their ends. Only these lists are merged, and the edit distance decides.
 """
 
 from __future__ import annotations
@@ -124,11 +124,17 @@ def near_words(words: DataFrame) -> DataFrame:
     rarest = F.slice(F.sort_array(F.collect_list(F.struct("df", "gram", "place"))), 1, F.col("affected") + 1)
     lists = stored(words.sparkSession, ranked.agg(rarest.alias("rarest")).select("word", "n", "length", F.inline("rarest")), "lists")
 
-    # The longer word of a pair has the gram at the same place or, behind the edit, one further on.
-    probes = F.array(*(F.struct((F.col("place") + p).alias("place"), (F.col("length") + more).alias("length")) for p, more in ((0, 0), (0, 1), (1, 1))))
-    left = lists.select(F.col("word").alias("a"), F.col("n").alias("a_n"), "gram", F.inline(probes))
-    right = lists.select(F.col("word").alias("b"), F.col("n").alias("b_n"), "gram", "place", "length")
-    near = left.join(right, ["gram", "place", "length"]).where((F.levenshtein("a", "b", 1) == 1) & ((F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))))
+    # The edit lies on one side of the shared gram, so the words are alike from the gram to their other end.
+    marked = F.concat(F.lit(_START), "word", F.lit(_END))
+    parts = F.array(F.left(marked, F.col("place") + F.length("gram")), F.substring(marked, F.col("place") + 1, F.length(marked)))
+    parts = lists.select("word", "n", "length", F.explode(parts).alias("part"))
+    left = parts.select(F.col("word").alias("a"), F.col("n").alias("a_n"), "part", F.col("length").alias("a_length"), F.explode(F.array("length", F.col("length") + 1)).alias("length"))
+    right = parts.select(F.col("word").alias("b"), F.col("n").alias("b_n"), "part", "length")
+    once = (F.col("a_length") < F.col("length")) | (F.col("a") < F.col("b"))
+    # One half of the word is untouched by the edit: a cheap test before the edit distance.
+    half = F.floor(F.col("a_length") / 2).cast("int")
+    halves = (F.left("a", half) == F.left("b", half)) | (F.right("a", F.col("a_length") - half) == F.right("b", F.col("a_length") - half))
+    near = left.join(right, ["part", "length"]).where(once & halves & (F.levenshtein("a", "b", 1) == 1))
     near = near.select("a", "a_n", "b", "b_n").distinct()
     both = F.array(*(F.struct(F.col(x).alias("word"), F.col(f"{x}_n").alias("n"), F.col(y).alias("other"), F.col(f"{y}_n").alias("other_n")) for x, y in ("ab", "ba")))
     return near.select(F.inline(both))
