@@ -12,7 +12,6 @@ from tripmart.functions.columns import add_days, cast_value, ratio_half_up
 from tripmart.operators.dashboard import revenue_drilldown
 from tripmart.operators.staging import filter_valid_trips
 from tripmart.plans.builds import Warehouse, refresh_marts
-from tripmart.schemas import MONTHLY_FILE_SCHEMA
 from tripmart.sources.landing import topup_raw_trips
 from tripmart.sources.zone_csv import zone_rejects, zones_from_lines
 from tripmart.streaming.trips import clean_stream_to_staging
@@ -62,10 +61,8 @@ def test_stream_takes_late_files_with_old_times(spark, tmp):
 
     def land(name: str, age_days: int) -> None:
         trip = raw_frame(spark, [base_trip()])
-        stored = [
-            (F.unix_micros(F.col(f.name).cast("timestamp")) if f.name.endswith("datetime") else F.col(f.name)).cast(f.dataType).alias(f.name)
-            for f in MONTHLY_FILE_SCHEMA.fields
-        ]
+        times = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+        stored = [F.unix_micros(F.col(c).cast("timestamp")).alias(c) if c in times else F.col(c) for c in trip.columns]
         trip.select(stored).coalesce(1).write.parquet(f"{tmp}/{name}")
         part = next(f for f in os.listdir(f"{tmp}/{name}") if f.endswith(".parquet"))
         os.rename(f"{tmp}/{name}/{part}", f"{landing}/{name}.parquet")

@@ -46,7 +46,7 @@ def test_streams_survive_a_stop_and_restart(spark, tmp, sf01):
     q.stop()
     start_cleaning(spark, folder, f"{tmp}/stg", f"{tmp}/ck1", files_per_batch=1).awaitTermination()
     expected = clean_trips(load_raw_trips(spark, folder))
-    got = spark.read.parquet(f"{tmp}/stg")
+    got = spark.read.parquet(f"{tmp}/stg").drop("load_batch")
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
     start_daily_report(spark, folder, f"{tmp}/daily", f"{tmp}/ck2", files_per_batch=1, compact_every=3).awaitTermination()
     start_daily_report(spark, folder, f"{tmp}/daily", f"{tmp}/ck2", files_per_batch=1, compact_every=3).awaitTermination()

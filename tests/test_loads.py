@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,6 +12,9 @@ from tripmart.sources.landing import (
     read_raw_table,
     reload_raw_trips,
     scan_field,
+    quarantine_of,
+    read_quarantine,
+    start_raw_load,
     topup_raw_trips,
 )
 
@@ -74,7 +78,7 @@ def test_drifting_layouts_load_into_one_schema(spark, tmp):
 
 def test_uncastable_rows_are_skipped_and_reported(spark, tmp):
     # A deliberately broken file, made up for the test: one timestamp cannot be read.
-    t = pa.table({"tpep_pickup_datetime": pa.array(["2024-01-01 10:00:00", "not a time"]), "payment_type": pa.array(["1", "2"])})
+    t = pa.table({"tpep_pickup_datetime": pa.array([str(EPOCH_2024), "2024-01-01 10:00:00"]), "payment_type": pa.array(["1", "2"])})
     pq.write_table(t, f"{tmp}/bad.parquet")
     assert load_raw_trips(spark, tmp).count() == 1
     rej = load_rejects(spark, tmp).collect()
@@ -119,8 +123,6 @@ def test_many_files_group_by_footer_in_tasks(spark, tmp, monkeypatch):
 
 
 def test_topup_resumes_after_a_failed_batch(spark, tmp):
-    import time
-
     import pytest
 
     land, raw, state = f"{tmp}/landing", f"{tmp}/raw", f"{tmp}/state"
@@ -136,3 +138,48 @@ def test_topup_resumes_after_a_failed_batch(spark, tmp):
     topup_raw_trips(spark, land, raw, state, max_files_per_batch=1)
     assert read_raw_table(spark, raw).count() == 7
     assert topup_raw_trips(spark, land, raw, state, max_files_per_batch=1) == 0
+
+
+def text_file(path, **columns):
+    """A made-up file in which every value is text."""
+    pq.write_table(pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()}), path)
+
+
+def test_text_values_convert_only_if_plain_numbers(spark, tmp):
+    good = {"VendorID": " 2 ", "tpep_pickup_datetime": str(EPOCH_2024 + 123456), "fare_amount": "-.50", "payment_type": "+1.5", "store_and_fwd_flag": " n/a "}
+    bad = [
+        {"tpep_pickup_datetime": "2024-01-01 00:00:00"},
+        {"fare_amount": "$5.00"},
+        {"fare_amount": "1e3"},
+        {"fare_amount": ""},
+        {"VendorID": "n/a"},
+        {"VendorID": "9" * 19},
+        {"tpep_pickup_datetime": "9" * 18},
+        {"fare_amount": "9" * 400},
+        {"payment_type": "٣"},
+    ]
+    rows = [good, {"VendorID": "0.4999999999999"}, *bad]
+    text_file(f"{tmp}/t.parquet", **{name: [r.get(name) for r in rows] for name in good})
+    raw = reload_raw_trips(spark, f"{tmp}/t.parquet", f"{tmp}/raw").select("vendorid", "tpep_pickup_datetime", "fare_amount", "payment_type", "store_and_fwd_flag")
+    first = (2, dt.datetime(2024, 1, 1, 0, 0, 0, 123456), -0.5, 2, " n/a ")
+    assert sorted(map(tuple, raw.collect())) == [(0, None, None, None, None), first]
+    aside = read_quarantine(spark, f"{tmp}/raw").collect()
+    assert sorted(r.failed_columns[0] for r in aside) == sorted(next(iter(r)).lower() for r in bad)
+    assert all(r.file_name == "t.parquet" and {k: v for k, v in r.original.items() if v is not None} in bad for r in aside)
+
+
+def test_stream_of_all_layouts_keeps_every_row_after_a_restart(spark, tmp):
+    land, raw, state = f"{tmp}/landing", f"{tmp}/raw", f"{tmp}/state"
+    os.makedirs(land)
+    monthly_file(f"{land}/monthly.parquet", 4)
+    late_file(f"{land}/late.parquet", 3)
+    text_file(f"{land}/text.parquet", VendorID=["1", "one", None])
+    os.utime(f"{land}/text.parquet", (0, 0))
+    query = start_raw_load(spark, land, raw, state, max_files_per_batch=1, trigger={"processingTime": "0 seconds"})
+    while query.isActive and not query.recentProgress:
+        time.sleep(0.05)
+    query.stop()
+    start_raw_load(spark, land, raw, state, max_files_per_batch=1).awaitTermination()
+    start_raw_load(spark, land, raw, state, max_files_per_batch=1).awaitTermination()
+    assert (read_raw_table(spark, raw).count(), read_quarantine(spark, raw).count()) == (9, 1)
+    assert spark.read.parquet(quarantine_of(raw)).where("file_name = 'text.parquet'").first().original == {"VendorID": "one"}

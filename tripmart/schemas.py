@@ -33,32 +33,6 @@ RAW_TRIP_COLUMNS: list[tuple[str, T.DataType]] = [
 
 RAW_TRIP_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in RAW_TRIP_COLUMNS])
 
-# Physical layout of the monthly trip files as they are published: mixed-case names,
-# 32-bit zone ids and epoch-microsecond timestamps. Used to read them as a stream.
-MONTHLY_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("VendorID", T.IntegerType()),
-        T.StructField("tpep_pickup_datetime", T.LongType()),
-        T.StructField("tpep_dropoff_datetime", T.LongType()),
-        T.StructField("passenger_count", T.LongType()),
-        T.StructField("trip_distance", T.DoubleType()),
-        T.StructField("RatecodeID", T.LongType()),
-        T.StructField("store_and_fwd_flag", T.StringType()),
-        T.StructField("PULocationID", T.IntegerType()),
-        T.StructField("DOLocationID", T.IntegerType()),
-        T.StructField("payment_type", T.LongType()),
-        T.StructField("fare_amount", T.DoubleType()),
-        T.StructField("extra", T.DoubleType()),
-        T.StructField("mta_tax", T.DoubleType()),
-        T.StructField("tip_amount", T.DoubleType()),
-        T.StructField("tolls_amount", T.DoubleType()),
-        T.StructField("improvement_surcharge", T.DoubleType()),
-        T.StructField("total_amount", T.DoubleType()),
-        T.StructField("congestion_surcharge", T.DoubleType()),
-        T.StructField("Airport_fee", T.DoubleType()),
-    ]
-)
-
 CLEAN_TRIP_COLUMNS = [
     "vendorid", "ratecodeid", "payment_type", "pulocationid", "dolocationid", "store_and_fwd_flag",
     "pickup_at", "dropoff_at", "pickup_date", "pickup_hour", "pickup_dow", "passenger_count",

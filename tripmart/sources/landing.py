@@ -8,11 +8,13 @@ no shuffle, one pass over the data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.columns import epoch_micros_to_timestamp
 from tripmart.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
@@ -21,6 +23,7 @@ TIMESTAMP_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 # Epoch microseconds that map to years 0001-9999; anything else cannot be a timestamp.
 _MIN_MICROS = -62135596800000000
 _MAX_MICROS = 253402300799999999
+QUARANTINE_SCHEMA = "file_name string, failed_columns array<string>, original map<string, string>"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -155,6 +158,22 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _whole_number(src: Column, src_type: T.DataType) -> Column:
+    """A fractional or text value as bigint, rounded half away from zero; NULL if it is no number or out of range.
+
+    Nine decimals of a text are enough: the first one decides the rounding.
+    """
+    if isinstance(src_type, T.StringType):
+        src = F.regexp_extract(_plain_number(src), r"^[+-]?[0-9]*\.?[0-9]{0,9}", 0).try_cast("decimal(38,9)")
+    return F.round(src, 0).try_cast("bigint")
+
+
+def _plain_number(text: Column) -> Column:
+    """The text without surrounding spaces if it is a plain decimal number, else NULL."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), trimmed)
+
+
 def _convert(src: Column, src_type: T.DataType, name: str, target: T.DataType) -> tuple[Column, bool]:
     """Convert one stored column to its declared type.
 
@@ -163,25 +182,19 @@ def _convert(src: Column, src_type: T.DataType, name: str, target: T.DataType) -
     the reject check and column pruning still reaches the scan.
     """
     if name in TIMESTAMP_COLUMNS:
-        if isinstance(src_type, T.IntegralType):
-            micros = src.cast("bigint")
-            return F.when((micros >= _MIN_MICROS) & (micros <= _MAX_MICROS), epoch_micros_to_timestamp(micros)), True
         if isinstance(src_type, (T.TimestampNTZType, T.TimestampType, T.DateType)):
             return src.cast("timestamp_ntz"), False
-        if isinstance(src_type, (T.DoubleType, T.FloatType, T.DecimalType)):
-            micros = F.round(src, 0).try_cast("bigint")
-            return F.when((micros >= _MIN_MICROS) & (micros <= _MAX_MICROS), epoch_micros_to_timestamp(micros)), True
-        return src.try_cast("timestamp_ntz"), True
+        micros = src.cast("bigint") if isinstance(src_type, T.IntegralType) else _whole_number(src, src_type)
+        return F.when((micros >= _MIN_MICROS) & (micros <= _MAX_MICROS), epoch_micros_to_timestamp(micros)), True
     if isinstance(target, T.LongType):
         if isinstance(src_type, T.IntegralType):
             return src.cast("bigint"), False
-        if isinstance(src_type, (T.DoubleType, T.FloatType, T.DecimalType)):
-            return F.round(src, 0).try_cast("bigint"), True
-        return F.round(src.try_cast("decimal(38,9)"), 0).try_cast("bigint"), True
+        return _whole_number(src, src_type), True
     if isinstance(target, T.DoubleType):
         if isinstance(src_type, T.NumericType):
             return src.cast("double"), False
-        return src.try_cast("double"), True
+        number = _plain_number(src).try_cast("double")
+        return F.when(F.abs(number) < float("inf"), number), True
     if isinstance(target, T.StringType):
         return src.cast("string"), False
     return src.try_cast(target), True
@@ -256,15 +269,45 @@ def load_check(raw: DataFrame) -> DataFrame:
     )
 
 
+def _set_aside(df: DataFrame) -> DataFrame:
+    """The rows of one layout that a raw load skips, as they are stored: file, failed columns and all values as text."""
+    _, failures = trip_conversions(df)
+    errors = F.filter(F.array(*failures), lambda x: x.isNotNull()) if failures else F.array().cast("array<string>")
+    values = F.create_map(*(c for name in df.columns for c in (F.lit(name), F.col(f"`{name}`").cast("string"))))
+    return df.select(F.col("_metadata.file_name").alias("file_name"), errors.alias("failed_columns"), values.alias("original")).where(F.size("failed_columns") > 0)
+
+
+def load_with_quarantine(spark: SparkSession, source: str | list[str], raw_path: str, quarantine_path: str) -> None:
+    """Replace the table at ``raw_path`` with the rows that convert, and that at ``quarantine_path`` with the others.
+
+    The number of skipped rows is observed while loading, so only layouts that have any are read again.
+    """
+    scans, loads, skipped = _layout_scans(spark, source), [], []
+    for scan in scans:
+        cols, failures = trip_conversions(scan)
+        failed = F.coalesce(*failures).isNotNull() if failures else F.lit(False)
+        skipped.append(Observation())
+        loads.append(scan.select(*cols, failed.alias("_failed")).observe(skipped[-1], F.count_if("_failed").alias("rows")).where("not _failed").drop("_failed"))
+    (_union(loads) if loads else spark.createDataFrame([], RAW_TRIP_SCHEMA)).write.mode("overwrite").parquet(raw_path)
+    aside = [_set_aside(scan) for scan, seen in zip(scans, skipped) if seen.get["rows"]]
+    (_union(aside) if aside else spark.createDataFrame([], QUARANTINE_SCHEMA)).write.mode("overwrite").parquet(quarantine_path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write a DataFrame as a Parquet table (replace or append) and return it read back."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def quarantine_of(raw_path: str) -> str:
+    """Where loads into the raw table at ``raw_path`` put the rows they can't convert."""
+    return f"{raw_path.rstrip('/')}_quarantine"
+
+
 def reload_raw_trips(spark: SparkSession, source: str | list[str], raw_path: str) -> DataFrame:
-    """Empty the raw table and load every landed file again, loaded before or not."""
-    return write_table(load_raw_trips(spark, source), raw_path, mode="overwrite")
+    """Empty the raw table and its quarantine and load every landed file again, loaded before or not."""
+    load_with_quarantine(spark, source, raw_path, quarantine_of(raw_path))
+    return read_raw_table(spark, raw_path)
 
 
 def read_raw_table(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -273,46 +316,69 @@ def read_raw_table(spark: SparkSession, raw_path: str) -> DataFrame:
     return df.select([n for n, _ in RAW_TRIP_COLUMNS])
 
 
-def topup_raw_trips(
+def read_quarantine(spark: SparkSession, raw_path: str) -> DataFrame:
+    """``file_name, failed_columns, original`` of the rows set aside by loads into the raw table at ``raw_path``."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_of(raw_path)).select("file_name", "failed_columns", "original")
+
+
+def start_landing_stream(
     spark: SparkSession,
     landing: str,
-    raw_path: str,
     checkpoint: str,
+    take: Callable[[list[str], int], None],
     pattern: str = "*.parquet",
     max_files_per_batch: int = 64,
-) -> int:
-    """Append to the raw table only the landed files not loaded before; returns the new files' count.
-
-    A file stream over the landing folder records in ``checkpoint`` which files were
-    taken, by name, so a rerun without new files is a no-op and a rewritten file is not
-    taken again. Each micro-batch loads its files (any layout) and writes them to its own
-    ``load_batch=<id>`` folder with overwrite, so a batch replayed after a stop replaces
-    its own partial output instead of adding rows twice.
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Call ``take(paths, batch_id)`` for the files that land, each once, whatever their layout and modification time.
+
+    ``checkpoint`` records by name which files were taken. A batch stopped midway is taken again with the
+    same id and files, so ``take`` must replace what it wrote for that id. Without a trigger the stream ends when
+    all landed files are taken.
     """
     new_files = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files_per_batch)
+        # By default files a week older than the newest are passed over, and late files often are.
         .option("maxFileAge", "36500d")
         .option("fileNameOnly", "true")
         .load(landing)
         .select("path")
     )
-    taken = []
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        paths = [r.path for r in batch.select("path").collect()]
-        if not paths:
-            return
-        load_raw_trips(spark, paths).write.mode("overwrite").parquet(f"{raw_path}/load_batch={batch_id}")
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        if paths := [r.path for r in batch.select("path").collect()]:
+            take(paths, batch_id)
+
+    writer = new_files.writeStream.foreachBatch(take_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _raw_batch_loader(spark: SparkSession, raw_path: str) -> Callable[[list[str], int], None]:
+    def load(paths: list[str], batch_id: int) -> None:
+        load_with_quarantine(spark, paths, f"{raw_path}/load_batch={batch_id}", f"{quarantine_of(raw_path)}/load_batch={batch_id}")
+
+    return load
+
+
+def start_raw_load(spark: SparkSession, landing: str, raw_path: str, checkpoint: str, max_files_per_batch: int = 64, trigger: dict | None = None) -> StreamingQuery:
+    """Load files of any layout into the raw table as they land; rows that can't be converted go to its quarantine.
+
+    Every landed row ends in one of the two, also after a stop and restart: each micro-batch has its own
+    folder ``load_batch=<id>`` in both tables, which a repeated batch replaces.
+    """
+    return start_landing_stream(spark, landing, checkpoint, _raw_batch_loader(spark, raw_path), max_files_per_batch=max_files_per_batch, trigger=trigger)
+
+
+def topup_raw_trips(spark: SparkSession, landing: str, raw_path: str, checkpoint: str, pattern: str = "*.parquet", max_files_per_batch: int = 64) -> int:
+    """Append to the raw table only the landed files not loaded before; returns the new files' count."""
+    load, taken = _raw_batch_loader(spark, raw_path), []
+
+    def take(paths: list[str], batch_id: int) -> None:
+        load(paths, batch_id)
         taken.extend(paths)
 
-    query = (
-        new_files.writeStream.foreachBatch(load_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    start_landing_stream(spark, landing, checkpoint, take, pattern, max_files_per_batch).awaitTermination()
     return len(taken)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def materialize(df: DataFrame, root: str, layer: str, name: str, kind: str = "table") -> DataFrame:
@@ -24,3 +24,9 @@ def append_rows(df: DataFrame, path: str) -> DataFrame:
     """Append rows to the Parquet table at ``path``; earlier rows are never rewritten."""
     df.write.mode("append").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder)

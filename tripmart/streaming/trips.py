@@ -1,56 +1,40 @@
 """Streaming versions of the staging table and the daily trips report.
 
-Both read landed monthly trip files as a file stream and keep their progress in a
+Both take landed trip files of any layout as they arrive and keep their progress in a
 checkpoint, so a stop at any point followed by a restart neither loses nor repeats
-rows. ``availableNow`` drains whatever has landed and stops; the same queries run
-continuously with a processing-time trigger.
+rows: each micro-batch has its own folder, which a repeated batch replaces. Without a
+trigger they take whatever has landed and stop; with a processing-time trigger they run on.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.columns import cents
 from tripmart.operators.staging import clean_trips
-from tripmart.schemas import MONTHLY_FILE_SCHEMA
-from tripmart.sources.landing import convert_trip_frame
+from tripmart.sources.landing import load_raw_trips, start_landing_stream
+from tripmart.sources.tables import table_exists
 
-
-def landed_trip_stream(spark: SparkSession, landing: str, files_per_batch: int = 1, schema=MONTHLY_FILE_SCHEMA) -> DataFrame:
-    """Raw trips from a landing folder as a stream, converted to the raw schema."""
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", "*.parquet")
-        # By default files a week older than the newest are passed over, and late files often are.
-        .option("maxFileAge", "36500d")
-        .parquet(landing)
-    )
-    return convert_trip_frame(stream)
+_DAYS = "trip_date date, trips bigint, revenue_cents bigint, batch bigint"
 
 
 def start_cleaning(
-    spark: SparkSession, landing: str, staging_path: str, checkpoint: str, files_per_batch: int = 1, trigger=None
+    spark: SparkSession, landing: str, staging_path: str, checkpoint: str, files_per_batch: int = 1, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append the valid trips of newly landed files to the staging table (a file sink with its own commit log)."""
-    writer = (
-        clean_trips(landed_trip_stream(spark, landing, files_per_batch))
-        .writeStream.format("parquet")
-        .option("path", staging_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(**trigger) if trigger else writer.trigger(availableNow=True)
-    return writer.start()
+    """Append the valid trips of newly landed files to the staging table, in folders ``load_batch=<id>``."""
+
+    def clean(paths: list[str], batch_id: int) -> None:
+        clean_trips(load_raw_trips(spark, paths)).write.mode("overwrite").parquet(f"{staging_path}/load_batch={batch_id}")
+
+    return start_landing_stream(spark, landing, checkpoint, clean, max_files_per_batch=files_per_batch, trigger=trigger)
 
 
 def clean_stream_to_staging(spark: SparkSession, landing: str, staging_path: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Drain the landing folder into the staging table and return the table."""
     start_cleaning(spark, landing, staging_path, checkpoint, files_per_batch).awaitTermination()
-    return spark.read.parquet(staging_path)
+    return spark.read.parquet(staging_path).drop("load_batch")
 
 
 def start_daily_report(
@@ -59,70 +43,46 @@ def start_daily_report(
     report_path: str,
     checkpoint: str,
     files_per_batch: int = 1,
-    trigger=None,
+    trigger: dict | None = None,
     compact_every: int = 50,
 ) -> StreamingQuery:
     """Keep per-day trips and revenue (in cents) up to date as trips arrive, however late.
 
-    The aggregation state holds one row per pickup date, so it is bounded by the
-    calendar. Each micro-batch emits only the days it changed (update mode) and writes
-    them to ``changes/batch=<id>``, replacing that folder if the batch is replayed after
-    a stop. Every ``compact_every`` batches it also writes the whole report as
-    ``snapshots/batch=<id>``, so a reader needs the newest snapshot and the few change
-    folders after it, however long the stream has run.
+    Each micro-batch writes what it adds to its days to ``changes/batch=<id>``. Every
+    ``compact_every`` batches the sums so far are written as ``snapshots/batch=<id>``, so a
+    reader needs the newest snapshot and the few change folders after it, however long the
+    stream has run.
     """
-    daily = (
-        clean_trips(landed_trip_stream(spark, landing, files_per_batch))
-        .groupBy(F.col("pickup_date").alias("trip_date"))
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum(cents("total_amount")).alias("revenue_cents"))
-    )
-
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{report_path}/changes/batch={batch_id}")
+
+    def add_days(paths: list[str], batch_id: int) -> None:
+        days = clean_trips(load_raw_trips(spark, paths)).groupBy(F.col("pickup_date").alias("trip_date"))
+        added = days.agg(F.count(F.lit(1)).alias("trips"), F.sum(cents("total_amount")).alias("revenue_cents"))
+        added.write.mode("overwrite").parquet(f"{report_path}/changes/batch={batch_id}")
         if compact_every and batch_id % compact_every == compact_every - 1:
-            _latest_days(spark, report_path, upto=batch_id).write.mode("overwrite").parquet(
-                f"{report_path}/snapshots/batch={batch_id}"
-            )
+            _summed_days(spark, report_path, batch_id).write.mode("overwrite").parquet(f"{report_path}/snapshots/batch={batch_id}")
 
-    writer = daily.writeStream.outputMode("update").foreachBatch(write_changes).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**trigger) if trigger else writer.trigger(availableNow=True)
-    return writer.start()
+    return start_landing_stream(spark, landing, checkpoint, add_days, max_files_per_batch=files_per_batch, trigger=trigger)
 
 
-def _batches(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _summed_days(spark: SparkSession, report_path: str, upto: int | None = None) -> DataFrame:
+    """Each day's sums up to a batch: the newest earlier snapshot and the changes after it."""
 
+    def batches(name: str) -> DataFrame:
+        path = f"{report_path}/{name}"
+        return spark.read.schema(_DAYS).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], _DAYS)
 
-def _latest_days(spark: SparkSession, report_path: str, upto: int | None = None) -> DataFrame:
-    """Each day's latest values: the newest snapshot (at or before ``upto``) overlaid by later changes."""
-    snapshots = _batches(spark, f"{report_path}/snapshots")
-    changes = _batches(spark, f"{report_path}/changes")
+    snapshots, changes = batches("snapshots"), batches("changes")
     if upto is not None:
-        snapshots = snapshots.filter(F.col("batch") <= upto) if snapshots is not None else None
-        changes = changes.filter(F.col("batch") <= upto) if changes is not None else None
-    parts = []
-    if snapshots is not None:
-        newest = snapshots.agg(F.max("batch")).first()[0]
-        if newest is not None:
-            parts.append(snapshots.filter(F.col("batch") == newest))
-            changes = changes.filter(F.col("batch") > newest) if changes is not None else None
-    if changes is not None:
-        parts.append(changes)
-    if not parts:
-        return spark.createDataFrame([], "trip_date date, trips bigint, revenue_cents bigint")
-    rows = parts[0].select("trip_date", "trips", "revenue_cents", "batch")
-    for p in parts[1:]:
-        rows = rows.unionByName(p.select("trip_date", "trips", "revenue_cents", "batch"))
-    latest = rows.groupBy("trip_date").agg(F.max_by(F.struct("trips", "revenue_cents"), F.col("batch")).alias("v"))
-    return latest.select("trip_date", F.col("v.trips").alias("trips"), F.col("v.revenue_cents").alias("revenue_cents"))
+        snapshots, changes = snapshots.where(F.col("batch") < upto), changes.where(F.col("batch") <= upto)
+    newest = snapshots.agg(F.max("batch")).first()[0]
+    if newest is not None:
+        changes = changes.where(F.col("batch") > newest).unionByName(snapshots.where(F.col("batch") == newest))
+    return changes.groupBy("trip_date").agg(F.sum("trips").alias("trips"), F.sum("revenue_cents").alias("revenue_cents"))
 
 
 def read_daily_report(spark: SparkSession, report_path: str) -> DataFrame:
-    """The daily report: each day's values from the latest batch that changed it."""
-    return _latest_days(spark, report_path).select(
+    """The daily report: each day's sums over all batches."""
+    return _summed_days(spark, report_path).select(
         "trip_date",
         "trips",
         (F.col("revenue_cents") / F.lit(100.0)).cast("double").alias("revenue"),
