@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import calendar_names, calendar_parts
 from tripmart.operators.ids import number_ordered_files, write_ordered
 from tripmart.operators.joins import known_small
+from tripmart.sources.zone_csv import SEED_NAMES
 
 # Rate codes of the trip records (RatecodeID) and their descriptions.
 RATE_CODES = [
@@ -52,8 +53,9 @@ def dim_vendor(spark: SparkSession) -> DataFrame:
 
 
 def dim_zone(zones: DataFrame) -> DataFrame:
-    """The zone dimension from parsed lookup rows (already named zone_id, borough, zone_name, service_zone)."""
-    return zones.select("zone_id", "borough", "zone_name", "service_zone")
+    """The zone dimension from parsed lookup rows, under its own column names or those of the lookup file."""
+    named = zones.toDF(*(SEED_NAMES.get(c.lower(), c) for c in zones.columns))
+    return named.select(F.col("zone_id").cast("bigint").alias("zone_id"), "borough", "zone_name", "service_zone")
 
 
 def dim_date(spark: SparkSession, start: str = "2024-01-01", end: str = "2025-01-01") -> DataFrame:
@@ -122,10 +124,3 @@ def _fact_from_numbered(numbered: DataFrame) -> DataFrame:
         "vendor_id": "vendorid",
     }
     return numbered.select("trip_id", *[F.col(renamed.get(c, c)).alias(c) for c in cols])
-
-
-def build_fact(spark: SparkSession, clean: DataFrame, staging_path: str, fact_path: str) -> DataFrame:
-    """Write staging (pickup-ordered) and the fact with dense trip ids; return the fact read back."""
-    write_staging(clean, staging_path)
-    fct_trips_from_staging(spark, staging_path).write.mode("overwrite").parquet(fact_path)
-    return spark.read.parquet(fact_path)

@@ -7,7 +7,7 @@ never shuffled; only partial aggregates are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import cents, mean_cents_half_up, month_start
@@ -97,6 +97,24 @@ def bi_zone_revenue(fact: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def zone_pair_times(fact: DataFrame) -> DataFrame:
+    """Trips, revenue, median and 90th percentile of the duration from each zone to each other.
+
+    Both percentiles are durations that occur. Trips are first counted per distinct duration, so a busy pair of zones is
+    summed in many tasks and only its distinct durations are put in order.
+    """
+    pair = ["pickup_zone_id", "dropoff_zone_id"]
+    counts = fact.groupBy(*pair, "trip_duration_min").agg(F.count("*").alias("n"), F.sum(cents("total_amount")).alias("_rev"))
+    ordered = Window.partitionBy(*pair).orderBy("trip_duration_min").rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.select("*", F.sum("n").over(ordered).alias("upto"), F.sum("n").over(Window.partitionBy(*pair)).alias("total"))
+
+    def reached(tenths: int) -> Column:
+        return F.min(F.when(10 * F.col("upto") >= tenths * F.col("total"), F.col("trip_duration_min")))
+
+    sums = counts.groupBy(*pair).agg(F.sum("n").alias("trips"), F.sum("_rev").alias("_rev"), reached(5).alias("median_duration_min"), reached(9).alias("p90_duration_min"))
+    return sums.select(*pair, "trips", dollars(F.col("_rev")).alias("revenue"), "median_duration_min", "p90_duration_min")
+
+
 def top_zones(fact: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
     """The k busiest pickup (borough, zone name) groups with their revenue, most trips first."""
     return bi_zone_revenue(fact, zones).orderBy(

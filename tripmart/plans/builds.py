@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tripmart.operators import reporting as R
@@ -24,10 +23,13 @@ from tripmart.operators.model import (
     fct_trips_from_staging,
     write_staging,
 )
+from tripmart.operators.policies import bind_policy, read_role_map, write_role_map
 from tripmart.operators.quality import profile_report, retention_summary, row_counts
 from tripmart.operators.staging import clean_trips
 from tripmart.plans.inputs import CLEAN_TRIPS_SQL, ZONE_LINES_SQL, raw_trips, read_table, zones
 from tripmart.session import new_workspace
+from tripmart.sources.landing import read_raw_table, topup_raw_trips
+from tripmart.sources.tables import table_exists
 
 
 @dataclass(frozen=True)
@@ -93,11 +95,15 @@ def build_reporting(spark: SparkSession, wh: Warehouse, fact: DataFrame, dims: d
 
 
 def build_secure(spark: SparkSession, wh: Warehouse, fact: DataFrame, entitlements: DataFrame) -> dict[str, DataFrame]:
-    """Publish the sampled extract and the role map its row policy reads."""
-    return {
-        "trips_secure": wh.write(secure_extract(fact), "marts", "trips_secure"),
-        "role_borough_map": wh.write(role_map(spark, entitlements), "marts", "role_borough_map"),
-    }
+    """Publish the sampled extract with its license mask and borough policy, and the role map that the policy reads.
+
+    ``marts/dim_zone`` must be stored already.
+    """
+    extract = wh.write(secure_extract(fact), "marts", "trips_secure")
+    roles = wh.path("marts", "role_borough_map")
+    write_role_map(spark, roles, role_map(spark, entitlements))
+    bind_policy(spark, wh.path("marts", "trips_secure"), wh.path("marts", "dim_zone"), roles, masked=("driver_license",))
+    return {"trips_secure": extract, "role_borough_map": read_role_map(spark, roles)}
 
 
 def build_all(spark: SparkSession, wh: Warehouse, raw: DataFrame, zone_rows: DataFrame, entitlements: DataFrame) -> dict[str, DataFrame]:
@@ -172,13 +178,13 @@ def refresh_marts(spark: SparkSession, wh: Warehouse, landing: str, zone_rows: D
     files were loaded. A run that stopped between the top-up and the end of the rebuild is made
     up for by the next one.
     """
-    from tripmart.sources.landing import read_raw_table, topup_raw_trips
-
     new_files = topup_raw_trips(spark, landing, wh.path("raw", "yellow_trips"), wh.path("_state", "raw_topup"))
+    if not table_exists(spark, wh.path("raw", "yellow_trips")):
+        return 0
     loaded = spark.read.parquet(wh.path("raw", "yellow_trips")).agg(F.max("load_batch").cast("long").alias("batch"))
     built = wh.path("_state", "marts_built")
     last = loaded.first().batch
-    if _exists(spark, built) and spark.read.parquet(built).where(F.col("batch") == last).count():
+    if table_exists(spark, built) and spark.read.parquet(built).where(F.col("batch") == last).count():
         return new_files
     raw = read_raw_table(spark, wh.path("raw", "yellow_trips"))
     build_staging(spark, wh, raw)
@@ -189,15 +195,6 @@ def refresh_marts(spark: SparkSession, wh: Warehouse, landing: str, zone_rows: D
     return new_files
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 # DuckDB SQL stating what the build reports return.
 STAR_SCHEMA_COUNTS_SQL = "WITH " + CLEAN_TRIPS_SQL + "," + ZONE_LINES_SQL + """
 SELECT 'stg_yellow_trips' AS model, COUNT(*) AS row_count FROM clean

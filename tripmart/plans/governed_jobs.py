@@ -15,10 +15,10 @@ from tripmart.operators.governance import (
     mask_column,
     normalize_role,
     role_map,
-    secure_extract,
 )
 from tripmart.operators.joins import broadcast_if_small, known_small
-from tripmart.plans.builds import Warehouse, build_fact, build_staging, built_fact, role_boroughs
+from tripmart.operators.policies import bind_policy, change_entitlements, read_governed, read_role_map
+from tripmart.plans.builds import Warehouse, build_fact, build_secure, build_staging, built_fact, role_boroughs
 from tripmart.plans.inputs import CLEAN_TRIPS_SQL, ZONE_LINES_SQL, fact_rows, raw_trips, zones
 from tripmart.session import new_workspace, shared_root
 
@@ -36,19 +36,42 @@ def _published_extract(spark: SparkSession, tables_dir: str) -> tuple[Warehouse,
     wh = Warehouse(new_workspace(spark, "secure"))
     build_staging(spark, wh, raw_trips(spark, tables_dir))
     fact = build_fact(spark, wh)
-    extract = wh.write(secure_extract(fact), "marts", "trips_secure")
-    wh.write(checked_role_map(spark, tables_dir), "marts", "role_borough_map")
-    return wh, extract
+    wh.write(zones(spark, tables_dir), "marts", "dim_zone")
+    return wh, build_secure(spark, wh, fact, role_boroughs(spark, tables_dir))["trips_secure"]
 
 
 def _roles(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return broadcast_if_small(wh.read(spark, "marts", "role_borough_map"))
+    return broadcast_if_small(read_role_map(spark, wh.path("marts", "role_borough_map")))
 
 
 def secure_trip_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sampled extract with its fabricated license column, as a privileged role reads it."""
-    wh, extract = _published_extract(spark, tables_dir)
-    return governed_view(extract, "ACCOUNTADMIN", _roles(spark, wh), zones(spark, tables_dir))
+    wh, _ = _published_extract(spark, tables_dir)
+    return read_governed(spark, wh.path("marts", "trips_secure"), "ACCOUNTADMIN")
+
+
+def visible_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per pickup borough, each once even if its zone row is repeated; trips of unknown zones are left out."""
+    named = zones.where("borough is not null").select(F.col("zone_id").alias("pickup_zone_id"), "borough").distinct()
+    return trips.join(named, "pickup_zone_id").groupBy("borough").agg(F.count("*").alias("trips"))
+
+
+def stored_policy_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visible trips per role and borough before and after a change of entitlements, read from the same stored fact."""
+    wh, _ = _published_extract(spark, tables_dir)
+    fact, roles, zone_path = wh.path("marts", "fct_trips"), wh.path("marts", "role_borough_map"), wh.path("marts", "dim_zone")
+    bind_policy(spark, fact, zone_path, roles)
+
+    def phase(name: str) -> DataFrame:
+        counts = [
+            visible_by_borough(read_governed(spark, fact, role), spark.read.parquet(zone_path)).select(F.lit(name).alias("phase"), F.lit(role).alias("role_name"), "borough", "trips")
+            for role in ("ACCOUNTADMIN", "ANALYST", "ANALYST_OUTER", "PLANNER")
+        ]
+        return _union(counts)
+
+    before = phase("before")
+    change_entitlements(spark, roles, grant=[("ANALYST", "Queens")], revoke=[("ANALYST_OUTER", "Bronx")])
+    return before.unionByName(phase("after"))
 
 
 def license_masking(spark: SparkSession, tables_dir: str, role: str = "ANALYST") -> DataFrame:

@@ -20,6 +20,11 @@ def _write_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def zone_pair_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many trips go from each zone to each other, what they earn and how long they usually take."""
+    return R.zone_pair_times(fact_rows(spark, tables_dir))
+
+
 def top_pickup_zones(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten zones with the most pickups, and what they earn."""
     return R.top_zones(fact_rows(spark, tables_dir), zones(spark, tables_dir), k)

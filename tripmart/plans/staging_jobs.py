@@ -21,7 +21,7 @@ from tripmart.plans.inputs import (
 )
 from tripmart.session import new_workspace
 from tripmart.sources.landing import trip_conversions
-from tripmart.sources.zone_csv import zone_rejects, zones_from_lines
+from tripmart.sources.zone_csv import zone_rejects, zones_from_lines, zones_from_seed_lines
 
 
 def trip_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,6 +121,11 @@ def zone_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_dim(spark, zones_from_lines(zone_lines(spark, tables_dir)), "dim_zone")
 
 
+def zone_dim_from_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone dimension with its columns found by the lookup CSV's header names; written as ``dim_zone``."""
+    return _write_dim(spark, zones_from_seed_lines(zone_lines(spark, tables_dir)), "dim_zone")
+
+
 def zone_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the lookup CSV that the zone load skipped, with the reason class."""
     return zone_rejects(zone_lines(spark, tables_dir))

@@ -35,6 +35,16 @@ def budget_threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.budget_alerts(read_table(spark, tables_dir, "warehouse_metering"), quota=100)
 
 
+def warehouse_credit_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each warehouse's metered credits by the users whose queries ran, and what was spent idle."""
+    return U.attribute_credits(read_table(spark, tables_dir, "warehouse_metering"), read_table(spark, tables_dir, "query_log"))
+
+
+def warehouse_running_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each warehouse ran, if it is suspended after a minute without queries, and how long it was idle."""
+    return U.running_periods(read_table(spark, tables_dir, "query_log"))
+
+
 # DuckDB SQL stating what the usage reports return.
 WAREHOUSE_CREDITS_7D_SQL = """SELECT warehouse_name, CAST(round(SUM(credits_used), 2) AS DECIMAL(38, 2)) AS credits_used
 FROM warehouse_metering WHERE start_time >= TIMESTAMP '2024-12-25 00:00:00'

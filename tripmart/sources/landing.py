@@ -304,6 +304,11 @@ def quarantine_of(raw_path: str) -> str:
     return f"{raw_path.rstrip('/')}_quarantine"
 
 
+def files_of(raw_path: str) -> str:
+    """Where top-ups of the raw table at ``raw_path`` note which files each batch held."""
+    return f"{raw_path.rstrip('/')}_files"
+
+
 def reload_raw_trips(spark: SparkSession, source: str | list[str], raw_path: str) -> DataFrame:
     """Empty the raw table and its quarantine and load every landed file again, loaded before or not."""
     load_with_quarantine(spark, source, raw_path, quarantine_of(raw_path))
@@ -316,6 +321,11 @@ def read_raw_table(spark: SparkSession, raw_path: str) -> DataFrame:
     return df.select([n for n, _ in RAW_TRIP_COLUMNS])
 
 
+def read_raw_batches(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The raw table written by top-ups, with ``load_batch``, the batch that loaded each row."""
+    return spark.read.schema(T.StructType([*RAW_TRIP_SCHEMA.fields, T.StructField("load_batch", T.LongType())])).parquet(raw_path)
+
+
 def read_quarantine(spark: SparkSession, raw_path: str) -> DataFrame:
     """``file_name, failed_columns, original`` of the rows set aside by loads into the raw table at ``raw_path``."""
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_of(raw_path)).select("file_name", "failed_columns", "original")
@@ -359,6 +369,9 @@ def start_landing_stream(
 def _raw_batch_loader(spark: SparkSession, raw_path: str) -> Callable[[list[str], int], None]:
     def load(paths: list[str], batch_id: int) -> None:
         load_with_quarantine(spark, paths, f"{raw_path}/load_batch={batch_id}", f"{quarantine_of(raw_path)}/load_batch={batch_id}")
+        # Noted last, so that every noted batch is complete.
+        names = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in paths], "file_name string")
+        names.write.mode("overwrite").parquet(f"{files_of(raw_path)}/load_batch={batch_id}")
 
     return load
 

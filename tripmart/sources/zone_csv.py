@@ -78,6 +78,25 @@ def zones_from_lines(lines: DataFrame, header_lines: int = 1) -> DataFrame:
     )
 
 
+#: The lookup file's header names, in lower case, and the zone dimension's columns.
+SEED_NAMES = {"locationid": "zone_id", "borough": "borough", "zone": "zone_name", "service_zone": "service_zone"}
+
+
+def zones_from_seed_lines(lines: DataFrame) -> DataFrame:
+    """The zone dimension from the lookup CSV's numbered lines, its columns found by the names in line 1.
+
+    Lines without four fields or without a whole number as id are left out, and don't change a column's type.
+    """
+    header = lines.where("line_no = 1").select(F.from_csv("line", _FIELDS, _CSV_OPTIONS).alias("r")).select("r.*").first()
+    places = {SEED_NAMES.get((name or "").lower()): f"r.f{i}" for i, name in enumerate(header[:4] if header else [], 1)}
+    if missing := [c for c in SEED_NAMES.values() if c not in places]:
+        raise ValueError(f"the header lacks {', '.join(missing)}")
+    fields = lines.where("line_no > 1").select(F.from_csv("line", _FIELDS, _CSV_OPTIONS).alias("r")).where("r._malformed is null")
+    zone_id = F.trim(places["zone_id"])
+    whole = F.when(zone_id.rlike(r"^[+-]?[0-9]+$"), zone_id).try_cast("bigint")
+    return fields.select(whole.alias("zone_id"), *(F.col(places[c]).alias(c) for c in ("borough", "zone_name", "service_zone"))).where("zone_id is not null")
+
+
 def zone_rejects(lines: DataFrame, header_lines: int = 1) -> DataFrame:
     """Lines the zone load skips: 'field_count' (not four fields) or 'bad_value' (id not whole)."""
     return _parsed_lines(lines, header_lines).filter(F.col("reason").isNotNull()).select("line_no", "line", "reason")
