@@ -6,13 +6,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import base_trip, raw_frame
+from tests.conftest import base_trip, duck, raw_frame
 from tripmart.operators import policies as P
 from tripmart.operators.model import dim_date, dim_payment_type, dim_zone, fact_columns
 from tripmart.operators.reporting import bi_daily_trips, bi_trip_summary, zone_pair_times
 from tripmart.operators.staging import clean_trips
 from tripmart.operators.usage import attribute_credits, running_periods
 from tripmart.plans.refresh import read_stored_days, refresh_daily_report, restated_groups
+from tripmart.plans.usage_jobs import CREDIT_ATTRIBUTION_SQL, warehouse_credit_attribution
 from tripmart.sources.landing import read_raw_table, topup_raw_trips
 from tripmart.sources.zone_csv import load_seed, zones_from_lines, zones_from_seed_lines
 
@@ -114,6 +115,12 @@ def test_credits_are_shared_by_running_time(spark):
     assert shares == {("A", "ann"): 3.0, ("A", "bob"): 6.0, ("A", None): 1.0, ("a", None): 2.0, ("B", "dan"): round(10 / 3, 9), ("B", "eve"): round(2 / 3, 9)}
 
 
+def test_attribution_of_stored_tables_equals_its_sql(spark, data_dir):
+    for tables in (f"{data_dir}/sf0.01", f"{data_dir}/odd"):
+        found = {(r.warehouse_name, r.user_name): r.credits for r in warehouse_credit_attribution(spark, tables).collect()}
+        assert found == pytest.approx({row[:2]: row[2] for row in duck(tables, CREDIT_ATTRIBUTION_SQL)})
+
+
 def periods_by_hand(runs: list[tuple[dt.datetime, dt.datetime]]) -> list[tuple]:
     out, minute = [], dt.timedelta(seconds=60)
     for start, end in sorted((s, max(s, e)) for s, e in runs):

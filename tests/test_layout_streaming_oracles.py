@@ -56,6 +56,8 @@ def test_streams_survive_a_stop_and_restart(spark, tmp, sf01):
 
 
 ORACLES = [
+    (usage_jobs.warehouse_running_periods, usage_jobs.RUNNING_PERIODS_SQL),
+    (reports.zone_pair_travel_times, reports.ZONE_PAIR_TIMES_SQL),
     (staging_jobs.trip_quality_report, staging_jobs.QUALITY_REPORT_SQL),
     (staging_jobs.trip_staging_build, staging_jobs.STAGING_SQL),
     (staging_jobs.quality_by_landing_file, staging_jobs.QUALITY_BY_FILE_SQL),

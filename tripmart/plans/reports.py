@@ -95,3 +95,8 @@ summary AS (
 )"""
 
 TRIP_SUMMARY_SQL = "WITH " + TRIP_SUMMARY_CTE + "\nSELECT * FROM summary"
+
+ZONE_PAIR_TIMES_SQL = "WITH " + CLEAN_TRIPS_SQL + """
+SELECT pickup_zone_id, dropoff_zone_id, COUNT(*) AS trips, SUM(total_c) / 100.0 AS revenue,
+       quantile_disc(trip_duration_min, 0.5) AS median_duration_min, quantile_disc(trip_duration_min, 0.9) AS p90_duration_min
+FROM fact GROUP BY 1, 2"""

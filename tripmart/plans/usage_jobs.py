@@ -78,3 +78,29 @@ SELECT r.month, CAST(t.pct AS INTEGER) AS threshold_pct, t.action, MIN(r.start_t
        CAST(arg_min(r.to_date, r.start_time) AS DECIMAL(38, 9)) AS credits_to_date
 FROM running r JOIN triggers t ON r.to_date >= t.pct
 GROUP BY r.month, t.pct, t.action"""
+
+_RUNS_SQL = """runs AS (
+  SELECT warehouse_name, any_value(user_name) AS user_name, any_value(start_time) AS s,
+         greatest(any_value(start_time), any_value(end_time)) AS e
+  FROM query_log WHERE warehouse_name IS NOT NULL GROUP BY query_id, warehouse_name
+)"""
+
+CREDIT_ATTRIBUTION_SQL = "WITH " + _RUNS_SQL + """, metered AS (
+  SELECT row_number() OVER () AS id, warehouse_name, start_time, end_time, credits_used FROM warehouse_metering
+), shares AS (
+  SELECT m.id, r.user_name, epoch_us(least(r.e, m.end_time)) - epoch_us(greatest(r.s, m.start_time)) AS t
+  FROM metered m JOIN runs r ON r.warehouse_name = m.warehouse_name AND r.s < m.end_time AND r.e > m.start_time
+  WHERE least(r.e, m.end_time) > greatest(r.s, m.start_time)
+), totals AS (SELECT id, SUM(t) AS total FROM shares GROUP BY id)
+SELECT m.warehouse_name, s.user_name, SUM(CAST(m.credits_used AS DOUBLE) * coalesce(s.t / t.total, 1)) AS credits
+FROM metered m LEFT JOIN shares s ON s.id = m.id LEFT JOIN totals t ON t.id = m.id GROUP BY 1, 2"""
+
+RUNNING_PERIODS_SQL = "WITH " + _RUNS_SQL + """, reached AS (
+  SELECT *, max(e) OVER (PARTITION BY warehouse_name ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM runs
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE before IS NULL OR s > before + INTERVAL 60 SECOND)
+    OVER (PARTITION BY warehouse_name ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS period FROM reached
+)
+SELECT warehouse_name, min(s) AS resumed_at, max(e) + INTERVAL 60 SECOND AS suspended_at, COUNT(*) AS queries,
+       60 + SUM(CASE WHEN s > before AND s <= before + INTERVAL 60 SECOND THEN epoch_us(s) - epoch_us(before) ELSE 0 END) / 1e6 AS idle_seconds
+FROM numbered GROUP BY warehouse_name, period"""
