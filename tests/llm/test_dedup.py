@@ -62,6 +62,22 @@ def test_similar_documents_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(documents).collect()} == _components(texts)
 
 
+def test_near_misses_of_a_large_group_equal_brute_force(spark):
+    """Made-up variants of one text, most of them just too different from each other, some linked."""
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    texts: dict[int, str | None] = {}
+    for i in range(260):
+        words = list(base)
+        for _ in range(draw.choice([1, 3, 4, 5, 6])):
+            words[draw.randrange(len(words))] = f"edit{draw.randrange(200)}"
+        texts[i] = " ".join(words)
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(7)
+    expected = _components(texts)
+    assert len({label for _, label in expected.values()}) > 20
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(documents).collect()} == expected
+
+
 def test_similar_documents_accept_odd_and_empty_tables(spark, odd_documents):
     rows = {(r.doc_id, r.n_shingles, r.component_id) for r in similar_documents(odd_documents).collect()}
     assert (2, 3, 1) in rows and (3, 0, 3) in rows and (5, 1, 5) in rows

@@ -10,12 +10,15 @@ sets is at least three quarters of the union. The join is exact:
    least ``d`` of the first ``spare + d`` shingles. Each set picks its depth ``d`` by the estimated
    cost: a longer prefix meets more sets but needs more matches before a pair is verified.
 4. Sets are first verified against one pivot per prefix shingle, which joins most members of a
-   group of near copies. After that only pairs from different components are left to look at.
+   group of near copies. After that only pairs from different components are left to look at, and
+   of those a small summary of each set rules out most near misses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,11 @@ _GROUP_SHINGLES = 4_000_000
 #: Shingle hashes travel as six bytes.
 _TOKEN_BYTES = 6
 
+#: Slots in which a set's shingles are counted odd or even, to tell near misses apart without reading the sets.
+_SLOTS = 512
+
+_BUCKETS = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in ("owners", "lengths", "tokens"))])
+
 
 def _shingles(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Each row's sorted distinct shingle hashes; fewer words than ``size`` make one shingle."""
@@ -95,36 +103,67 @@ def _dealt_shingles(documents: DataFrame, size: int, groups: int) -> DataFrame:
             order = np.argsort(group, kind="stable")
             group, tokens, owners = group[order], tokens[order], owners[order]
             cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
-            packed = tokens.view(np.uint8).reshape(-1, 8)[:, :_TOKEN_BYTES]
             rows = {"group": group[cuts[:-1]], "owners": [], "lengths": [], "tokens": []}
             for a, b in zip(cuts[:-1], cuts[1:]):
-                runs = np.flatnonzero(np.diff(owners[a:b], prepend=~owners[a]))
-                rows["owners"].append(owners[a:b][runs].tobytes())
-                rows["lengths"].append(np.diff(runs, append=b - a).astype(np.uint32).tobytes())
-                rows["tokens"].append(packed[a:b].tobytes())
+                _packed(rows, owners[a:b], tokens[a:b])
             yield pa.RecordBatch.from_pydict(rows)
 
     return documents.select("text").mapInArrow(deal, "group int, owners binary, lengths binary, tokens binary")
 
 
-def _shared_shingles(table: pa.Table) -> pa.Table:
-    """Of one group: each set's shingles that another set holds too."""
+def _packed(batch: dict[str, list], owners: np.ndarray, tokens: np.ndarray) -> None:
+    """Add one row: the tokens, six bytes each, and their owners as runs."""
+    runs = np.flatnonzero(np.diff(owners, prepend=~owners[:1]))
+    batch["owners"].append(owners[runs].tobytes())
+    batch["lengths"].append(np.diff(runs, append=len(owners)).astype(np.uint32).tobytes())
+    batch["tokens"].append(tokens.view(np.uint8).reshape(-1, 8)[:, :_TOKEN_BYTES].tobytes())
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Owners and tokens of all rows."""
     joined = {c: b"".join(table[c].to_pylist()) for c in ("owners", "lengths", "tokens")}
     owners = np.repeat(np.frombuffer(joined["owners"], np.int64), np.frombuffer(joined["lengths"], np.uint32))
     tokens = np.zeros((len(owners), 8), np.uint8)
     tokens[:, :_TOKEN_BYTES] = np.frombuffer(joined["tokens"], np.uint8).reshape(-1, _TOKEN_BYTES)
-    tokens = tokens.reshape(-1).view(np.int64)
-    order = np.argsort(tokens)
-    owners, tokens = owners[order], tokens[order]
-    runs = np.flatnonzero(np.diff(tokens, prepend=-1))
-    several = np.minimum.reduceat(owners, runs) != np.maximum.reduceat(owners, runs)
-    kept = np.repeat(several, np.diff(runs, append=len(tokens))) & (owners != 0)
-    owners, tokens = owners[kept], tokens[kept]
-    order = np.argsort(owners, kind="stable")
+    return owners, tokens.reshape(-1).view(np.int64)
+
+
+def _shared_shingles(groups: int) -> Callable[[pa.Table], pa.Table]:
+    """Of one group of shingles: those that several sets hold, dealt into as many buckets of sets."""
+
+    def find(table: pa.Table) -> pa.Table:
+        owners, tokens = _unpacked(table)
+        order = np.argsort(tokens)
+        owners, tokens = owners[order], tokens[order]
+        runs = np.flatnonzero(np.diff(tokens, prepend=-1))
+        several = np.minimum.reduceat(owners, runs) != np.maximum.reduceat(owners, runs)
+        kept = np.repeat(several, np.diff(runs, append=len(tokens))) & (owners != 0)
+        owners, tokens = owners[kept], tokens[kept]
+        bucket = (owners.view(np.uint64) % np.uint64(groups)).astype(np.int32)
+        order = np.lexsort((owners, bucket))
+        owners, tokens, bucket = owners[order], tokens[order], bucket[order]
+        cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else np.zeros(1, np.int64)
+        rows: dict = {"bucket": bucket[cuts[:-1]], "owners": [], "lengths": [], "tokens": []}
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            _packed(rows, owners[a:b], tokens[a:b])
+        return pa.table(rows, _BUCKETS)
+
+    return find
+
+
+def _gathered_sets(table: pa.Table) -> pa.Table:
+    """Of one bucket: each set's shared shingles, and for each of 512 slots whether it holds an odd number of them."""
+    owners, tokens = _unpacked(table)
+    order = np.lexsort((tokens, owners))
     owners, tokens = owners[order], tokens[order]
-    runs = np.flatnonzero(np.diff(owners, prepend=~owners[:1])) if len(owners) else np.zeros(0, np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(runs, len(tokens)), pa.int32()), pa.array(tokens))
-    return pa.table({"set_id": owners[runs], "tokens": lists})
+    fresh = np.ones(len(owners), bool)
+    fresh[1:] = (owners[1:] != owners[:-1]) | (tokens[1:] != tokens[:-1])
+    owners, tokens = owners[fresh], tokens[fresh]
+    first = np.flatnonzero(np.diff(owners, prepend=~owners[:1]))
+    ends = np.append(first, len(tokens))
+    odd = [np.packbits(np.bincount(tokens[a:b] % _SLOTS, minlength=_SLOTS) & 1).view(np.int64) for a, b in zip(ends[:-1], ends[1:])]
+    slots = pa.ListArray.from_arrays(pa.array(np.arange(0, len(first) * _SLOTS // 64 + 1, _SLOTS // 64), pa.int32()), pa.array(np.concatenate(odd)))
+    return pa.table({"set_id": owners[first], "tokens": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens)), "odd": slots})
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -153,9 +192,9 @@ def link_sets(documents: DataFrame, sizes: DataFrame, size: int = SHINGLE_WORDS)
     spark = documents.sparkSession
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // _GROUP_SHINGLES)
-    parts = _dealt_shingles(documents, size, groups).groupBy("group").applyInArrow(_shared_shingles, "set_id long, tokens array<long>")
+    parts = _dealt_shingles(documents, size, groups).groupBy("group").applyInArrow(_shared_shingles(groups), "bucket int, owners binary, lengths binary, tokens binary")
     whole = sizes.where("set_id is not null").groupBy("set_id").agg(F.first("n_shingles").alias("n"))
-    gathered = parts.groupBy("set_id").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+    gathered = parts.groupBy("bucket").applyInArrow(_gathered_sets, "set_id long, tokens array<long>, odd array<long>")
     sets = stored(spark, gathered.join(whole, "set_id").where("4 * size(tokens) >= 3 * n"), "sets")
 
     postings = sets.select("set_id", "n", F.explode("tokens").alias("token"))
@@ -173,12 +212,17 @@ def link_sets(documents: DataFrame, sizes: DataFrame, size: int = SHINGLE_WORDS)
 
     labelled = prefixes.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     mixed = labelled.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("token")
-    labelled = stored(spark, labelled.join(mixed, "token", "left_semi"), "labelled")
-    a, b = (labelled.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "m", "depth", "label", "place"))) for s in "ab")
+    slots = sets.select("set_id", F.size("tokens").alias("shared"), "odd")
+    labelled = stored(spark, labelled.join(mixed, "token", "left_semi").join(slots, "set_id"), "labelled")
+    a, b = (labelled.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "m", "depth", "label", "place", "shared", "odd"))) for s in "ab")
+    # Every slot that is odd in one set only holds a shingle that the other lacks; a linked pair has few of those.
+    apart = reduce(add, (F.bit_count(F.col("odd_a")[i].bitwiseXOR(F.col("odd_b")[i])) for i in range(_SLOTS // 64)))
+    alike = 7 * apart <= 7 * (F.col("shared_a") + F.col("shared_b")) - 6 * (F.col("n_a") + F.col("n_b"))
     # Of a linked pair's shared shingles, the first ones up to the depth leave room for enough others after them.
     rest = (
         a.join(b, "token")
         .where("label_a < label_b and 7 * (least(depth_a, depth_b) + least(m_a - place_a, m_b - place_b) - 1) >= 3 * (n_a + n_b)")
+        .where(alike)
         .groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
         .agg(F.count("*").alias("matches"), F.first(F.least("depth_a", "depth_b")).alias("depth"))
         .where("matches >= depth")

@@ -46,13 +46,16 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+_KEPT_POWERS = (1 << 20) + (1 << 16)
 _POWERS = {_MULTIPLIER: _powers(_MULTIPLIER, 1), _INVERSE: _powers(_INVERSE, 1)}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """The first ``n`` powers of an odd base modulo 2**64, kept between calls."""
+    """The first ``n`` powers of an odd base modulo 2**64; a usual batch's are kept between calls, longer ones aren't."""
+    if n > _KEPT_POWERS:
+        return _powers(base, n)
     if len(_POWERS[base]) < n:
-        _POWERS[base] = _powers(base, max(n, 1 << 21))
+        _POWERS[base] = _powers(base, _KEPT_POWERS)
     return _POWERS[base][:n]
 
 
@@ -78,7 +81,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data, offsets - offsets[0]
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``max_bytes`` of text, so that working arrays stay small."""
     for batch in batches:
         if not batch.num_rows:
