@@ -62,19 +62,44 @@ def test_short_spaced_words_are_suspicious_and_numbers_are_not():
     assert {i for i, f in enumerate(found) if f} <= set(suspicious_rows(*text_bytes(pa.array(texts))))
 
 
-def test_word_probabilities_are_exact_and_neighbours_help(spark):
+def _tokens(text):
+    return [*re.findall(r"\S+", (text or "").lower()), None]
+
+
+@pytest.mark.parametrize("capacity", [1 << 22, 64, 3])
+def test_scores_equal_brute_force_whatever_the_broadcast_holds(spark, capacity):
     draw = random.Random(4)
     texts = [" ".join(w for _ in range(20) for w in draw.choice([("new", "york"), ("big", "apple"), ("Old", f"town{draw.randrange(50)}")])) for _ in range(200)]
-    documents = spark.createDataFrame([*enumerate(texts), (900, None), (901, "unseen words")], "doc_id long, text string")
-    model, words = train_language_model(documents.where("doc_id < 900"))
-    tokens = {i: [*re.findall(r"\S+", (t or "").lower()), None] for i, t in [*enumerate(texts), (900, None), (901, "unseen words")]}
+    rows = [*enumerate(texts), (900, None), (901, "unseen words"), (902, "new york old town1 new apple")]
+    documents = spark.createDataFrame([(i, t, i, str(i)) for i, t in rows], "doc_id long, text string, row long, items string")
+    tokens = {i: _tokens(t) for i, t in rows}
     counts = Counter(w for i in range(200) for w in tokens[i])
+    pairs = Counter(p for i in range(200) for p in zip([None, *tokens[i]], tokens[i]))
     norm = sum(counts.values()) + 0.1 * (len(counts) + 1)
-    for r in score_language(documents, model, words).collect():
+    joint = {p: 2 * 1.5 ** math.floor(math.log(n / 2, 1.5) + 1e-9) for p, n in pairs.items() if n >= 2}
+    followed = Counter()
+    for (before, _), n in joint.items():
+        followed[before] += n
+
+    def chance(before, word):
+        total = counts[before] + 5
+        return (joint.get((before, word), 0) + (total - followed[before]) * (counts[word] + 0.1) / norm) / total
+
+    model, rare = train_language_model(documents.where("doc_id < 900"), capacity)
+    assert len(model.words) <= capacity
+    scored = score_language(documents, model, rare).collect()
+    assert len(scored) == len(rows)
+    for r in scored:
         own = tokens[r.doc_id]
+        assert (r.row, r["items"], r.n_tokens, r.n_known) == (r.doc_id, str(r.doc_id), len(own), sum(counts[w] > 0 for w in own))
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / norm) for w in own))
-        assert (r.n_tokens, r.n_known) == (len(own), sum(counts[w] > 0 for w in own))
-        assert r.doc_id >= 900 or r.score > r.base_score
+        assert r.score == pytest.approx(sum(math.log10(chance(*p)) for p in zip([None, *own], own)))
+
+
+def test_language_model_of_an_empty_table(spark, odd_documents):
+    model, rare = train_language_model(odd_documents.limit(0))
+    assert all(math.isfinite(r.score) for r in score_language(odd_documents, model, rare).collect())
+    assert score_language(odd_documents.limit(0), model, rare).count() == 0
 
 
 def test_licenses_are_named_and_changes_listed(spark, odd_documents):

@@ -60,8 +60,8 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under a bigram model of nine tenths of them; the rest is held out."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = id_remainder(F.col("doc_id"), 10) == 0
-    model, words = train_language_model(documents.where(~held_out))
-    scored = score_language(documents, model, words)
+    model, rare = train_language_model(documents.where(~held_out))
+    scored = score_language(documents, model, rare)
     train_tokens = F.lit(model.n_tokens).cast("long")
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens.alias("train_tokens"), "base_score", "score")
 

@@ -1,21 +1,27 @@
 """Language-model scores from a log-frequency Bloom filter of quantised bigram counts.
 
-Word counts are exact. Words with at least a 2**22nd of all tokens, of which there can't be more than
-2**22, and the bigrams of such words that are as frequent, make up what the workers receive. The
-filter stores a count as levels: a bigram of level 3 is inserted as (bigram, 1), (bigram, 2) and
-(bigram, 3), so repeated membership probes read the count back. The words below the bound take part
-through a join. So every count covers the whole corpus, while the broadcast stays below a fixed
-size (about 50 MB for words and 40 MB for the filter).
+Words and bigrams with at least a 2**22nd of all tokens, of which there can't be more than 2**22 each,
+make up what the workers receive. The filter stores a count as levels: a bigram of level 3 is
+inserted as (bigram, 1), (bigram, 2) and (bigram, 3), so repeated membership probes read the count
+back. All other words and repeated bigrams stay in a written table and take part through a join. So a score
+doesn't depend on the bound, every count covers the whole corpus, and the broadcast stays below a
+fixed size (about 100 MB for words and 20 MB for the filter).
+
+The probability of a word after another is ``(joint + rest * single) / total``: ``joint`` is the count of the
+two together, rounded down to its level; ``total`` the left word's count plus ``BACKOFF``; ``rest`` what
+all joint counts leave of it; ``single`` the smoothed probability of the word alone. Its logarithm is a sum of
+``log(single)``, ``log(rest / total)`` of the left word and ``log(1 + joint / (rest * single))`` of the two. Each of
+them belongs to one word or one bigram, so a join can supply what a worker doesn't know.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm import textarrays as ta
@@ -24,21 +30,25 @@ from tripmart.llm.workspace import stored
 #: Entries that a worker's word table and bigram filter can hold at most.
 CAPACITY = 1 << 22
 
+#: Bigrams seen less often say nothing about a word's neighbours.
+LEAST_JOINT = 2
+
 #: Each level stands for counts half as large again as the one below.
 LEVEL_RATIO = 1.5
-_BITS_PER_ENTRY, _PROBES = 12, 5
+_BITS_PER_ENTRY, _PROBES = 16, 6
 
 #: Weight of the word model beside a context's own counts.
 BACKOFF = 5.0
 
-#: Items that one task adds up at a time.
-_GROUP_ITEMS = 4_000_000
+#: Bigrams that one task adds up at a time.
+_GROUP_ITEMS = 3_000_000
 
-#: Items that a task adds up before it passes them on.
-_DEALT_ITEMS = 1_500_000
+#: Tokens that a task adds up before it passes them on.
+_DEALT_ITEMS = 1_000_000
 
 #: The end of a text counts as a word.
 END = np.uint64(0x5851F42D4C957F2D)
+_LEFT = np.uint64(0xD6E8FEB86659FD93)
 
 
 def text_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,21 +58,36 @@ def text_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), first
 
 
-def _levels(counts: np.ndarray, least: int) -> np.ndarray:
-    return 1 + np.floor(np.log(counts / least) / np.log(LEVEL_RATIO) + 1e-9).astype(np.int64)
+def _left(tokens: np.ndarray, end: int | np.uint64) -> np.ndarray:
+    """Each token's left neighbour. Texts end in an end token, so each begins after one."""
+    return np.concatenate([np.array([end], tokens.dtype), tokens[:-1]])
+
+
+def bigram_keys(left: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return ta.mix(left * _LEFT + words)
+
+
+def _levels(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.floor(np.log(counts / LEAST_JOINT) / np.log(LEVEL_RATIO) + 1e-9).astype(np.int64)
+
+
+def _rounded(n: Column) -> Column:
+    """A bigram's count rounded down to its level."""
+    return LEAST_JOINT * F.pow(F.lit(LEVEL_RATIO), F.floor(F.log(n / LEAST_JOINT) / float(np.log(LEVEL_RATIO)) + 1e-9))
 
 
 class BigramFilter(NamedTuple):
-    """Bit table of (bigram, level) entries; ``least`` is the count of level 1."""
+    """Bit table of (bigram, level) entries, from level ``lowest`` on."""
 
     bits: np.ndarray
-    least: int
+    lowest: int
 
     @staticmethod
     def build(bigrams: np.ndarray, counts: np.ndarray, least: int) -> BigramFilter:
-        levels = _levels(counts, least)
-        table = BigramFilter(np.zeros(int(levels.sum()) * _BITS_PER_ENTRY // 8 + 8, np.uint8), least)
-        for level in range(1, int(levels.max(initial=0)) + 1):
+        """Filter of bigrams that all have a count of ``least`` or more."""
+        levels, lowest = _levels(counts), int(_levels(np.array([least]))[0])
+        table = BigramFilter(np.zeros(int((levels - lowest + 1).sum()) * _BITS_PER_ENTRY // 8 + 8, np.uint8), lowest)
+        for level in range(lowest, int(levels.max(initial=0)) + 1):
             for place in table._places(bigrams[levels >= level], level):
                 np.bitwise_or.at(table.bits, place >> np.uint64(3), np.left_shift(1, place & np.uint64(7), dtype=np.uint64).astype(np.uint8))
         return table
@@ -81,16 +106,16 @@ class BigramFilter(NamedTuple):
 
     def counts(self, bigrams: np.ndarray) -> np.ndarray:
         """The stored count of each bigram, rounded down to its level; 0 for those not stored."""
-        counts, left, level = np.zeros(len(bigrams)), np.arange(len(bigrams)), 1
+        counts, left, level = np.zeros(len(bigrams)), np.arange(len(bigrams)), self.lowest
         while len(left):
             left = left[self._hold(bigrams[left], level)]
-            counts[left] = self.least * LEVEL_RATIO ** (level - 1)
+            counts[left] = LEAST_JOINT * LEVEL_RATIO ** (level - 1)
             level += 1
         return counts
 
 
 class LanguageModel(NamedTuple):
-    """Frequent words (sorted hashes) with their counts and kept bigram mass, the filter and the corpus totals."""
+    """Frequent words (sorted hashes) with their counts and joint counts, the filter and the corpus totals."""
 
     words: np.ndarray
     counts: np.ndarray
@@ -112,135 +137,171 @@ class LanguageModel(NamedTuple):
         return float(np.log10(self.n_tokens + 0.1 * (self.n_distinct + 1)))
 
 
-def _previous(places: np.ndarray, first: np.ndarray, end: int) -> np.ndarray:
-    """Each token's left neighbour; a text begins after an end."""
-    before = np.empty_like(places)
-    before[1:] = places[:-1]
-    before[first[:-1]] = end
-    return before
+def _dealt_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The tokens of the texts in stretches of about ``_DEALT_ITEMS``; each stretch ends with a text."""
+    found, size = [], 0
+    for batch in ta.text_slices(batches, "text"):
+        found.append(text_tokens(batch.column("text"))[0])
+        size += len(found[-1])
+        if size >= _DEALT_ITEMS:
+            yield np.concatenate(found)
+            found, size = [], 0
+    if found:
+        yield np.concatenate(found)
+
 
+def count_words(documents: DataFrame) -> DataFrame:
+    """``word, n``: how often each word hash occurs. Tasks add up their own words before the shuffle."""
 
-def _bigrams(before: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return before.astype(np.uint64) << np.uint64(32) | places.astype(np.uint64)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _dealt_tokens(batches):
+            words, counts = np.unique(tokens, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts, pa.int64())], names=["word", "n"])
 
+    return documents.select("text").mapInArrow(add, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-def count_items(documents: DataFrame, items_of: Callable[[pa.Array], np.ndarray], groups: int) -> DataFrame:
-    """``item, n``: how often each 64-bit item of the texts occurs. Tasks add up their own items before the shuffle."""
 
-    def dealt(found: list[np.ndarray]) -> pa.RecordBatch:
-        items, counts = np.unique(np.concatenate(found), return_counts=True)
-        group = (ta.mix(items) % np.uint64(groups)).astype(np.int32)
-        order = np.argsort(group, kind="stable")
-        group, items, counts = group[order], items[order], counts[order].astype(np.uint32)
-        cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
-        packed = [pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()) for x in (items, counts)]
-        return pa.RecordBatch.from_arrays([pa.array(group[cuts[:-1]], pa.int32()), *packed], names=["group", "items", "counts"])
+def count_bigrams(documents: DataFrame, groups: int) -> DataFrame:
+    """``item, before, word, n`` of every bigram seen at least ``LEAST_JOINT`` times; ``item`` is its key.
+
+    Most bigrams are rare, so tasks pass them on packed, by ``groups`` ranges of their keys.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[np.ndarray] = []
-        for batch in ta.text_slices(batches, "text"):
-            found.append(items_of(batch.column("text")))
-            if sum(map(len, found)) >= _DEALT_ITEMS:
-                yield dealt(found)
-                found = []
-        if found:
-            yield dealt(found)
+        for words in _dealt_tokens(batches):
+            before = _left(words, END)
+            items, at, counts = np.unique(bigram_keys(before, words), return_index=True, return_counts=True)
+            group = ((items >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int32)
+            cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+            packed = [[x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] for x in (before[at], words[at], counts.astype(np.uint32))]
+            columns = [pa.array(group[cuts[:-1]], pa.int32()), *(pa.array(x, pa.binary()) for x in packed)]
+            yield pa.RecordBatch.from_arrays(columns, names=["group", "before", "word", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        items = np.frombuffer(b"".join(table["items"].to_pylist()), np.int64)
+        before, word = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint64) for c in ("before", "word"))
         counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).astype(np.int64)
+        items = bigram_keys(before, word)
         order = np.argsort(items)
-        items, counts = items[order], counts[order]
+        items = items[order]
         runs = np.flatnonzero(np.concatenate([[True], items[1:] != items[:-1]]))
-        return pa.table({"item": items[runs], "n": np.add.reduceat(counts, runs)})
+        n = np.add.reduceat(counts[order], runs)
+        runs, n = runs[n >= LEAST_JOINT], n[n >= LEAST_JOINT]
+        kept = order[runs]
+        return pa.table({"item": items[runs].view(np.int64), "before": before[kept].view(np.int64), "word": word[kept].view(np.int64), "n": n})
+
+    packed = documents.select("text").mapInArrow(deal, "group int, before binary, word binary, counts binary")
+    return packed.groupBy("group").applyInArrow(add, "item long, before long, word long, n long")
 
-    return documents.select("text").mapInArrow(deal, "group int, items binary, counts binary").groupBy("group").applyInArrow(add, "item long, n long")
 
+def train_language_model(documents: DataFrame, capacity: int = CAPACITY) -> tuple[LanguageModel, DataFrame]:
+    """The model to broadcast, of at most ``capacity`` words and bigrams, and the table of all others.
 
-def train_language_model(documents: DataFrame) -> tuple[LanguageModel, DataFrame]:
-    """The model to broadcast, and the written table ``item, n`` of all word counts."""
+    That table has ``item`` (hash of a word or bigram), ``known`` (1 for a word) and what it adds to ``base_score`` and ``score``.
+    """
     spark = documents.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    words = stored(spark, count_items(documents, lambda c: text_tokens(c)[0], partitions), "words")
-    n_tokens, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = -(-n_tokens // CAPACITY)
+    counted = stored(spark, count_words(documents), "words")
+    n_tokens, n_distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    least = max(LEAST_JOINT, -(-n_tokens // capacity))
+    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_tokens // _GROUP_ITEMS)
+    bigrams = stored(spark, count_bigrams(documents, groups), "bigrams")
+    followed = bigrams.groupBy(F.col("before").alias("word")).agg(F.sum(_rounded(F.col("n"))).alias("followed"))
+    words = stored(spark, counted.join(followed, "word", "left").select("word", "n", F.coalesce("followed", F.lit(0.0)).alias("followed")), "contexts")
+
     frequent = words.where(F.col("n") >= least).toArrow()
-    hashes, counts = frequent["item"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
+    hashes = frequent["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    model = LanguageModel(hashes[order], counts[order], np.zeros(len(order)), BigramFilter.build(np.zeros(0, np.uint64), np.zeros(0), 1), n_tokens, n_distinct)
-    shared = spark.sparkContext.broadcast(model)
+    joint = bigrams.where(F.col("n") >= least).select("item", "n").toArrow()
+    table = BigramFilter.build(joint["item"].to_numpy().view(np.uint64), joint["n"].to_numpy(), least)
+    model = LanguageModel(hashes[order], frequent["n"].to_numpy()[order], frequent["followed"].to_numpy()[order], table, n_tokens, n_distinct)
+    return model, _rare_items(model, words.where(F.col("n") < least), bigrams.where(F.col("n") < least))
 
-    def frequent_bigrams(column: pa.Array) -> np.ndarray:
-        hashes, first = text_tokens(column)
-        places = shared.value.places(hashes)
-        before = _previous(places, first, int(shared.value.places(np.array([END]))[0]))
-        known = (places >= 0) & (before >= 0)
-        return _bigrams(before[known], places[known])
 
-    least = max(2, least)
-    groups = max(partitions, n_tokens // _GROUP_ITEMS)
-    kept = count_items(documents, frequent_bigrams, groups).where(F.col("n") >= least).toArrow()
-    pairs, counts = kept["item"].to_numpy().view(np.uint64), kept["n"].to_numpy()
-    followed = np.zeros(len(model.words))
-    np.add.at(followed, (pairs >> np.uint64(32)).astype(np.int64), least * LEVEL_RATIO ** (_levels(counts, least) - 1))
-    return model._replace(followed=followed, bigrams=BigramFilter.build(pairs, counts, least)), words
+def _rare_items(model: LanguageModel, words: DataFrame, bigrams: DataFrame) -> DataFrame:
+    """What each word and bigram outside the model adds to a text's scores."""
+    shared = words.sparkSession.sparkContext.broadcast(model)
+    total = F.col("n") + BACKOFF
+    rest = total - F.col("followed")
+    smoothed = F.col("n") + 0.1
+
+    def frequent_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        rests, smoothed = np.append(model.counts + BACKOFF - model.followed, 0), np.append(model.counts + 0.1, 0)
+        for batch in batches:
+            before, word = (model.places(batch.column(c).to_numpy().view(np.uint64)) for c in ("before", "word"))
+            parts = [pa.array(rests[before], mask=before < 0), pa.array(smoothed[word], mask=word < 0)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *parts], names=[*batch.schema.names, "rest", "smoothed"])
+
+    parts = bigrams.mapInArrow(frequent_parts, "item long, before long, word long, n long, rest double, smoothed double")
+    # Only rare words need the joins. Rows that don't are spread by their own key, which no word has.
+    parts = (
+        parts.withColumn("before", F.when(F.col("rest").isNull(), F.col("before")).otherwise(F.col("item")))
+        .withColumn("word", F.when(F.col("smoothed").isNull(), F.col("word")).otherwise(F.col("item")))
+        .join(words.select(F.col("word").alias("before"), rest.alias("rare_rest")), "before", "left")
+        .join(words.select("word", smoothed.alias("rare_smoothed")), "word", "left")
+    )
+    single = F.coalesce("smoothed", "rare_smoothed") / float(10**model.log_norm)
+    gain = F.log10(1 + _rounded(F.col("n")) / (F.coalesce("rest", "rare_rest") * single))
+    # A word that is in no table counts as 0.1, whose logarithm is -1.
+    alone = F.log10(smoothed) + 1
+    return words.select(F.col("word").alias("item"), F.lit(1).alias("known"), alone.alias("base"), (alone + F.log10(rest / total)).alias("gain")).unionAll(
+        parts.select("item", F.lit(0), F.lit(0.0), gain)
+    )
 
 
-def score_language(documents: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
+def score_language(documents: DataFrame, model: LanguageModel, rare: DataFrame) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` (log10 probabilities of the whole ``text``).
 
-    ``base_score`` takes words one by one; ``score`` also uses each word's left neighbour: what a
-    context's kept bigrams leave of its count goes to the word model. Null and empty texts are
-    one end token. ``text`` itself is left out; other columns with the new names are replaced.
+    ``base_score`` takes words one by one; ``score`` also uses each word's left neighbour. ``rare`` is the table
+    that comes with the model. Null and empty texts are one end token. ``text`` itself is left out; other
+    columns with the new names are replaced, all others are kept.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
+    new = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+    kept = [c for c in documents.columns if c != "text" and c not in new]
+    # The caller's columns get plain names on the way, so that none can clash with those used here.
+    own = [f"own{i}" for i in range(len(kept))]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         end = int(model.places(np.array([END]))[0])
-        singles = np.log10(np.append(model.counts, 0) + 0.1)
+        smoothed = np.append(model.counts + 0.1, 0.1)
+        total = np.append(model.counts, 0) + BACKOFF
+        followed = np.append(model.followed, 0)
+        rest = total - followed
+        singles, contexts = np.log10(smoothed), np.log10(rest / total)
         for batch in ta.text_slices(batches, "text"):
-            hashes, first = text_tokens(batch.column("text"))
-            places = model.places(hashes)
-            before = _previous(places, first, end)
-            rare = places < 0
-            single = np.where(rare, 0.0, singles[places])
-            log_single = single - model.log_norm
-            joint = np.zeros(len(hashes))
-            known = ~rare & (before >= 0)
-            joint[known] = model.bigrams.counts(_bigrams(before[known], places[known]))
-            total = np.where(before >= 0, np.append(model.counts, 0)[before], 0) + BACKOFF
-            rest = np.where(before >= 0, np.maximum(total - np.append(model.followed, 0)[before], BACKOFF), BACKOFF)
-            # A rare word has no bigram, so its own probability is a factor that the join supplies later.
-            scores = np.where(joint > 0, np.log10((joint + rest * 10**log_single) / total), np.log10(rest / total) + log_single)
-            sums = [np.add.reduceat(x, first[:-1]) for x in (single, scores, (~rare).astype(np.int64))]
-            rare_first = np.concatenate([[0], np.cumsum(rare)])[first]
-            rare_words = pa.ListArray.from_arrays(pa.array(rare_first, pa.int32()), pa.array(hashes[rare].view(np.int64)))
-            kept = [batch.column(i) for i, n in enumerate(batch.schema.names) if n != "text"]
-            yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(np.diff(first), pa.int64()), pa.array(sums[2], pa.int64()), pa.array(sums[0]), pa.array(sums[1]), rare_words],
-                names=[*(n for n in batch.schema.names if n != "text"), "n_tokens", "n_known", "base_score", "score", "rare_words"],
-            )
-
-    documents = documents.drop("n_tokens", "n_known", "base_score", "score", "rare_words")
-    new = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double", "rare_words": "array<long>"}
-    schema = documents.drop("text").withColumns({c: F.lit(None).cast(t) for c, t in new.items()}).schema
+            words, first = text_tokens(batch.column("text"))
+            keys = bigram_keys(_left(words, END), words)
+            places = model.places(words)
+            before, rare = _left(places, end), places < 0
+            joint = np.zeros(len(words))
+            both = np.flatnonzero(~rare & (before >= 0))
+            # A false hit can't claim more than the left word's bigrams have together.
+            joint[both] = np.minimum(model.bigrams.counts(keys[both]), followed[before[both]])
+            # A text's tokens and their left neighbours are the same words, so each token can bring its own context's part.
+            gains = singles[places] + contexts[places] + np.log10(1 + joint / (rest[before] * smoothed[places] / 10**model.log_norm))
+            sums = [np.add.reduceat(x, first[:-1]) for x in ((~rare).astype(np.int64), singles[places], gains)]
+            asked = np.stack([rare, joint == 0], axis=1).ravel()
+            asked_first = np.concatenate([[0], np.cumsum(asked)])[2 * first]
+            items = pa.ListArray.from_arrays(pa.array(asked_first, pa.int32()), pa.array(np.stack([words, keys], axis=1).ravel()[asked].view(np.int64)))
+            columns = [pa.array(np.diff(first), pa.int64()), *map(pa.array, sums), items]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in own), *columns], names=[*own, *new, "items"])
+
+    documents = documents.select("text", *(F.col(f"`{c}`").alias(name) for c, name in zip(kept, own)))
+    schema = documents.drop("text").withColumns({c: F.lit(None).cast(t) for c, t in (new | {"items": "array<long>"}).items()}).schema
     rows = stored(spark, documents.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
-    count = F.coalesce("n", F.lit(0))
-    rare = (
-        rows.select("row", F.explode("rare_words").alias("item"))
-        .join(words, "item", "left")
+    found = (
+        rows.select("row", F.explode("items").alias("item"))
+        .join(rare, "item")
         .groupBy("row")
-        .agg(F.sum(F.log10(count + 0.1)).alias("rare_score"), F.sum((count > 0).cast("long")).alias("rare_known"))
+        .agg(F.sum("known").alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("gain").alias("rare_gain"))
     )
-    extra = F.coalesce("rare_score", F.lit(0.0))
-    return (
-        rows.join(rare, "row", "left")
-        .withColumns({
-            "n_known": F.col("n_known") + F.coalesce("rare_known", F.lit(0)),
-            "base_score": F.col("base_score") + extra - F.col("n_tokens") * model.log_norm,
-            "score": F.col("score") + extra,
-        })
-        .drop("row", "rare_words", "rare_score", "rare_known")
+    norm = F.col("n_tokens") * model.log_norm
+    return rows.drop("items").join(found, "row", "left").select(
+        *(F.col(name).alias(c) for c, name in zip(kept, own)),
+        "n_tokens",
+        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("base_score") + F.coalesce("rare_base", F.lit(0.0)) - norm).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_gain", F.lit(0.0)) - norm).alias("score"),
     )
