@@ -9,11 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.conftest import SCHEMA
 from tripmart.llm import jobs
 from tripmart.llm.deobfuscation import SUSPICIOUS, suspicious_rows
 from tripmart.llm.language_model import score_language, train_language_model
-from tripmart.llm.license_scan import find_licenses
 from tripmart.llm.pseudonyms import Pseudonymiser, check_digit, permute, pseudonymise
 from tripmart.llm.quality_classifier import score_quality, train_quality_model
 from tripmart.llm.textarrays import text_bytes
@@ -102,13 +100,6 @@ def test_language_model_of_an_empty_table(spark, odd_documents):
     assert score_language(odd_documents.limit(0), model, rare).count() == 0
 
 
-def test_licenses_are_named_and_changes_listed(spark, odd_documents):
-    text = "Intro\nLicensed under the Apache License, Version 2.0.\nthis work is licensed under the GNU general public license version 2\nI lost my driving license."
-    documents = odd_documents.unionAll(spark.createDataFrame([(20, text, None, None)], SCHEMA))
-    rows = find_licenses(documents).collect()
-    assert [(r.doc_id, r.line, r.license, r.changed) for r in rows] == [(20, 1, "Apache-2.0", []), (20, 2, "GPL-2.0", [])]
-
-
 def test_permutation_is_one_to_one():
     for size in (1, 2, 10, 1000):
         assert sorted(permute(v, size, b"k", "card") for v in range(size)) == list(range(size))

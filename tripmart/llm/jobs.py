@@ -80,7 +80,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """License notices found in the documents, one row per line that holds one."""
+    """License wordings found in the documents, with the line on which each begins."""
     return find_licenses(table(spark, tables_dir, "documents"))
 
 
