@@ -32,6 +32,19 @@ def test_classifiers_score_odd_rows_and_learn_from_nothing(spark, odd_documents)
         assert all(0 <= r.score <= 1 for r in scored.collect()) and scored.count() == 9
 
 
+def test_text_ids_train_like_numbers(spark):
+    """The texts and insults are made up for the test."""
+    texts = [f"people walk home {i} {'you moron' if i % 4 == 0 else 'from market'}" for i in range(80)]
+    documents = spark.createDataFrame([(f"id-{i}", t) for i, t in enumerate(texts)], "doc_id string, text string")
+    labels = documents.select("doc_id", F.col("text").contains("moron").cast("int").alias("toxic"))
+    for scored in (
+        score_toxicity(documents, train_toxicity_model(documents, labels)),
+        score_quality(documents, train_quality_model(documents, labels, label="toxic")),
+    ):
+        scores = {r.doc_id: r.score for r in scored.collect()}
+        assert min(scores[f"id-{i}"] for i in range(0, 80, 4)) > max(s for i, s in scores.items() if int(i[3:]) % 4)
+
+
 def test_disguised_insults_score_like_plain_ones(spark):
     """The texts and insults are made up for the test."""
     draw = random.Random(2)

@@ -7,6 +7,7 @@ variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,8 +86,8 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents with personal data replaced; ``PSEUDONYM_KEY`` names the secret key of a real release."""
-    key = os.environ.get("PSEUDONYM_KEY", "not secret").encode()
+    """All documents with personal data replaced; pseudonyms stay the same between runs only if ``PSEUDONYM_KEY`` holds their secret key."""
+    key = os.environ["PSEUDONYM_KEY"].encode() if os.environ.get("PSEUDONYM_KEY") else secrets.token_bytes(32)
     replaced = pseudonymise(table(spark, tables_dir, "documents").select("doc_id", "text"), key)
     return replaced.select("doc_id", "text", F.size("kinds").alias("n_replaced"), F.array_sort(F.array_distinct("kinds")).alias("kinds"))
 

@@ -58,7 +58,7 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             used, counts = np.unique(own, return_counts=True)
             buckets.append(used.tobytes())
             shares.append((counts / max(1, len(own))).astype(np.float16).tobytes())
-        columns = [batch.column("doc_id").cast(pa.int64()), batch.column("label"), pa.array(buckets, pa.binary()), pa.array(shares, pa.binary())]
+        columns = [batch.column("doc_id"), batch.column("label"), pa.array(buckets, pa.binary()), pa.array(shares, pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "label", "buckets", "shares"])
 
 
@@ -96,7 +96,8 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, learn=None, lab
     Without any labelled document the model scores every text 0.5.
     """
     sample = labelled_sample(documents, labels, label, F.lit(True) if learn is None else learn, max_rows)
-    rows = sample.select("doc_id", "label", "text").mapInArrow(_bags, "doc_id long, label int, buckets binary, shares binary").toArrow()
+    kind = sample.schema["doc_id"].dataType.simpleString()
+    rows = sample.select("doc_id", "label", "text").mapInArrow(_bags, f"doc_id {kind}, label int, buckets binary, shares binary").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("buckets", "ascending")])
     bags = [(np.frombuffer(b.as_py(), np.uint16), np.frombuffer(s.as_py(), np.float16).astype(np.float32)) for b, s in zip(rows["buckets"], rows["shares"])]
     return fit_embeddings(bags, rows["label"].to_numpy())

@@ -108,11 +108,12 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, learn: Column
             hashes, rows = hashes[order], rows[order]
             new = np.ones(len(hashes), bool)
             new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
-            ids = np.asarray(batch.column("doc_id").cast(pa.int64()))[rows[new]]
-            yield pa.RecordBatch.from_pydict({"form": hashes[new].view(np.int64), "doc_id": ids})
+            yield pa.RecordBatch.from_pydict({"form": hashes[new].view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(rows[new]))})
+
+    kind = sample.schema["doc_id"].dataType.simpleString()
 
     def forms_of(value: int) -> DataFrame:
-        return sample.where(F.col("label") == value).select("doc_id", "text").mapInArrow(text_forms, "form long, doc_id long")
+        return sample.where(F.col("label") == value).select("doc_id", "text").mapInArrow(text_forms, f"form long, doc_id {kind}")
 
     in_toxic = stored(spark, forms_of(1), "toxic_forms")
     often = in_toxic.groupBy("form").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS)
