@@ -2,7 +2,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tests.conftest import base_trip, raw_frame
+from tripmart.operators import ids, model
 from tripmart.operators.ids import assign_dense_id
+from tripmart.operators.staging import clean_trips
 
 
 def check_dense(rows, order="t"):
@@ -53,3 +56,19 @@ def test_ids_when_tasks_split_into_several_files(spark, tmp, monkeypatch):
     rows = ids.assign_dense_id(df, "t", "trip_id", f"{tmp}/split").collect()
     assert len([f for f in os.listdir(f"{tmp}/split") if f.endswith(".parquet")]) > 8
     check_dense(rows)
+
+
+def test_staging_derives_its_columns_after_the_shuffle(spark, tmp, monkeypatch):
+    shuffled, write_ordered = [], ids.write_ordered
+
+    def ordered(df, *args, **kwargs):
+        shuffled.extend(df.columns)
+        write_ordered(df, *args, **kwargs)
+
+    monkeypatch.setattr(model, "write_ordered", ordered)
+    raw = raw_frame(spark, [base_trip(), base_trip(tip_amount=None), base_trip(trip_distance=0.0)])
+    staged = model.write_staging(raw, f"{tmp}/staging")
+    expected = clean_trips(raw)
+    assert staged.dtypes == expected.dtypes
+    assert sorted(map(str, staged.collect())) == sorted(map(str, expected.collect()))
+    assert not {"pickup_date", "pickup_dow", "trip_duration_min", "tip_pct"} & set(shuffled)

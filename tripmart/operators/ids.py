@@ -10,30 +10,44 @@ file's offset plus its position in the file (``_metadata.row_index``) plus one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import known_small
 
 _SALT = "_order_salt"
+# Parts that one hot value can be split into. Few distinct salts compress well in the shuffle.
+_SALTS = 4096
 # Cap on rows per written file; a task holding more writes several contiguous files.
 MAX_ROWS_PER_FILE = 5_000_000
 # Offsets of up to this many files are broadcast; more fall back to a shuffle join.
 MAX_OFFSET_FILES = 2_000_000
 
 
-def write_ordered(df: DataFrame, order_col: str, path: str, seed: int = 17, partitions: int | None = None) -> None:
+def write_ordered(
+    df: DataFrame,
+    order_col: str,
+    path: str,
+    seed: int = 17,
+    partitions: int | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda ordered: ordered,
+) -> None:
     """Write ``df`` to ``path`` as files holding disjoint, sorted ranges of ``order_col``.
 
+    ``finish`` selects the columns to store from the ordered rows, one row for each. Columns that it derives or
+    leaves out aren't shuffled.
+
     Ties on the order column are split by a seeded random salt, so one hot value
     cannot pile up in a single task.
     """
-    salted = df.withColumn(_SALT, F.rand(seed))
+    salted = df.withColumn(_SALT, (F.rand(seed) * _SALTS).cast("int"))
     keys = [F.col(order_col).asc_nulls_last(), F.col(_SALT)]
     ranged = salted.repartitionByRange(partitions, *keys) if partitions else salted.repartitionByRange(*keys)
-    ranged.sortWithinPartitions(*keys).drop(_SALT).write.mode("overwrite").option(
+    finish(ranged.sortWithinPartitions(*keys).drop(_SALT)).write.mode("overwrite").option(
         "maxRecordsPerFile", MAX_ROWS_PER_FILE
-    ).parquet(path)
+    ).option("compression", "zstd").parquet(path)
 
 
 def number_ordered_files(spark: SparkSession, path: str, order_col: str, id_col: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import calendar_names, calendar_parts
 from tripmart.operators.ids import number_ordered_files, write_ordered
 from tripmart.operators.joins import known_small
+from tripmart.operators.staging import clean_trips, filter_valid_trips, staging_columns
 from tripmart.sources.zone_csv import SEED_NAMES
 
 # Rate codes of the trip records (RatecodeID) and their descriptions.
@@ -101,10 +102,10 @@ def fact_columns(clean: DataFrame) -> DataFrame:
     )
 
 
-def write_staging(clean: DataFrame, path: str) -> DataFrame:
-    """Write the staging table in pickup order (disjoint sorted ranges per file) and read it back."""
-    write_ordered(clean, "pickup_at", path)
-    return clean.sparkSession.read.schema(clean.schema).parquet(path)
+def write_staging(raw: DataFrame, path: str) -> DataFrame:
+    """Write the staging table of raw trips in pickup order (disjoint sorted ranges per file) and read it back."""
+    write_ordered(filter_valid_trips(raw), "tpep_pickup_datetime", path, finish=staging_columns)
+    return raw.sparkSession.read.schema(clean_trips(raw).schema).parquet(path)
 
 
 def fct_trips_from_staging(spark: SparkSession, staging_path: str) -> DataFrame:

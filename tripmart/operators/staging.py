@@ -42,9 +42,14 @@ def clean_trips(raw: DataFrame, start: str = YEAR_START, end: str = YEAR_END) ->
 
     Zero passengers become NULL (unknown); the five surcharge columns are dropped.
     """
+    return staging_columns(filter_valid_trips(raw, start, end))
+
+
+def staging_columns(valid: DataFrame) -> DataFrame:
+    """The staging columns of raw trips that are known to be valid."""
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     pickup_date, pickup_hour = date_and_hour(pickup)
-    return filter_valid_trips(raw, start, end).select(
+    return valid.select(
         "vendorid",
         "ratecodeid",
         "payment_type",

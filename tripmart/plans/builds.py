@@ -40,7 +40,7 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}"
 
     def write(self, df: DataFrame, layer: str, table: str, mode: str = "overwrite") -> DataFrame:
-        df.write.mode(mode).parquet(self.path(layer, table))
+        df.write.mode(mode).option("compression", "zstd").parquet(self.path(layer, table))
         if mode == "overwrite":
             return df.sparkSession.read.schema(df.schema).parquet(self.path(layer, table))
         return df.sparkSession.read.parquet(self.path(layer, table))
@@ -51,7 +51,7 @@ class Warehouse:
 
 def build_staging(spark: SparkSession, wh: Warehouse, raw: DataFrame) -> DataFrame:
     """Clean raw trips into ``staging/trips_clean``, stored in pickup order."""
-    return write_staging(clean_trips(raw), wh.path("staging", "trips_clean"))
+    return write_staging(raw, wh.path("staging", "trips_clean"))
 
 
 def build_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:

@@ -288,7 +288,7 @@ def load_with_quarantine(spark: SparkSession, source: str | list[str], raw_path:
         failed = F.coalesce(*failures).isNotNull() if failures else F.lit(False)
         skipped.append(Observation())
         loads.append(scan.select(*cols, failed.alias("_failed")).observe(skipped[-1], F.count_if("_failed").alias("rows")).where("not _failed").drop("_failed"))
-    (_union(loads) if loads else spark.createDataFrame([], RAW_TRIP_SCHEMA)).write.mode("overwrite").parquet(raw_path)
+    (_union(loads) if loads else spark.createDataFrame([], RAW_TRIP_SCHEMA)).write.mode("overwrite").option("compression", "zstd").parquet(raw_path)
     aside = [_set_aside(scan) for scan, seen in zip(scans, skipped) if seen.get["rows"]]
     (_union(aside) if aside else spark.createDataFrame([], QUARANTINE_SCHEMA)).write.mode("overwrite").parquet(quarantine_path)
 
