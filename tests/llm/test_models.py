@@ -5,13 +5,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tripmart.llm import jobs
 from tripmart.llm.deobfuscation import SUSPICIOUS, suspicious_rows
-from tripmart.llm.language_model import score_language, train_language_model
+from tripmart.llm.language_model import packed_keys, score_language, train_language_model, unpacked_keys
 from tripmart.llm.pseudonyms import Pseudonymiser, check_digit, permute, pseudonymise
 from tripmart.llm.quality_classifier import score_quality, train_quality_model
 from tripmart.llm.textarrays import text_bytes
@@ -113,6 +114,26 @@ def test_language_model_of_an_empty_table(spark, odd_documents):
     assert score_language(odd_documents.limit(0), model, rare).count() == 0
 
 
+@pytest.mark.parametrize("groups", [1, 7, 1000, 1 << 16])
+def test_keys_travel_in_less_than_five_bytes(groups):
+    keys = np.unique(np.random.default_rng(3).integers(0, 1 << 48, 500_000, dtype=np.uint64))
+    packets = list(packed_keys(keys, groups))
+    assert np.array_equal(np.concatenate([unpacked_keys(group, groups, *packed) for group, _, *packed in packets]), keys)
+    assert sum(len(sizes) + len(lower) for *_, sizes, lower in packets) < 5 * len(keys)
+
+
+def test_many_short_texts_of_one_task_keep_their_own_scores(spark):
+    """Made-up words; there are more rows than ask together."""
+    documents = spark.range(0, 140_000, 1, 1).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), F.col("id") % 7000, F.lit(" after")).alias("text"))
+    model, rare = train_language_model(documents.where("doc_id < 21000 or doc_id % 7000 < 10"), 3)
+    scored = score_language(documents, model, rare).groupBy((F.col("doc_id") % 7000 < 10).alias("often")).agg(
+        F.count("*").alias("n"), F.min("n_known"), F.max("n_known"), F.min("score").alias("least"), F.max("score").alias("most")
+    )
+    rows = {r.often: r for r in scored.collect()}
+    assert {often: tuple(r)[1:4] for often, r in rows.items()} == {True: (200, 3, 3), False: (139_800, 3, 3)}
+    assert all(r.least == pytest.approx(r.most) for r in rows.values()) and rows[True].least > rows[False].most
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 10, 1000):
         assert sorted(permute(v, size, b"k", "card") for v in range(size)) == list(range(size))

@@ -1,9 +1,10 @@
 """Language-model scores from a log-frequency Bloom filter of quantised bigram counts.
 
 Words and bigrams with at least a 2**22nd of all tokens, of which there can't be more than 2**22 each,
-make up what the workers receive. The filter stores a count as levels: a bigram of level 3 is
+make up what the workers receive. There, a word's code is its place among the frequent words; any other word's code is
+its hash. Pairs of frequent words thus fit into six bytes. The filter stores a count as levels: a bigram of level 3 is
 inserted as (bigram, 1), (bigram, 2) and (bigram, 3), so repeated membership probes read the count
-back. All other words and repeated bigrams stay in a written table and take part through a join. So a score
+back. All other words and repeated bigrams stay in a written table, and workers ask for them in packets by ranges of keys. So a score
 doesn't depend on the bound, every count covers the whole corpus, and the broadcast stays below a
 fixed size (about 100 MB for words and 20 MB for the filter).
 
@@ -11,7 +12,7 @@ The probability of a word after another is ``(joint + rest * single) / total``:
 two together, rounded down to its level; ``total`` the left word's count plus ``BACKOFF``; ``rest`` what
 all joint counts leave of it; ``single`` the smoothed probability of the word alone. Its logarithm is a sum of
 ``log(single)``, ``log(rest / total)`` of the left word and ``log(1 + joint / (rest * single))`` of the two. Each of
-them belongs to one word or one bigram, so a join can supply what a worker doesn't know.
+them belongs to one word or one bigram, so the table can supply what a worker doesn't know.
 """
 
 from __future__ import annotations
@@ -21,13 +22,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tripmart.llm import textarrays as ta
 from tripmart.llm.workspace import stored
 
-#: Entries that a worker's word table and bigram filter can hold at most.
+#: Entries that a worker's word table and bigram filter can hold at most. A word's code must fit into 24 bits.
 CAPACITY = 1 << 22
 
 #: Bigrams seen less often say nothing about a word's neighbours.
@@ -46,6 +50,18 @@ _GROUP_ITEMS = 3_000_000
 #: Tokens that a task adds up before it passes them on.
 _DEALT_ITEMS = 1_000_000
 
+#: Keys of 48 bits travel as the number of keys in each slot (their upper 16 bits) and the lower 32 bits of each.
+_SLOTS = 1 << 16
+_KEY = np.uint64((1 << 48) - 1)
+
+#: Multiplying by the one and then by the other gives the same 48 bits back.
+_SPREAD = 0x9E3779B97F4B
+_GATHER = pow(_SPREAD, -1, 1 << 48)
+
+#: Rows whose questions travel together; a row's place among them takes two bytes.
+_ASKING_ROWS = 1 << 16
+_SLICE_ROWS = 1 << 14
+
 #: The end of a text counts as a word.
 END = np.uint64(0x5851F42D4C957F2D)
 _LEFT = np.uint64(0xD6E8FEB86659FD93)
@@ -67,6 +83,41 @@ def bigram_keys(left: np.ndarray, words: np.ndarray) -> np.ndarray:
     return ta.mix(left * _LEFT + words)
 
 
+def places_of(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Place of each hash in the sorted array ``known``, or -1."""
+    if not len(known):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, at, -1)
+
+
+def word_codes(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Place of each word among the frequent ones, or its hash. A hash is as unlikely to equal a place as another hash."""
+    places = places_of(hashes, frequent)
+    return np.where(places < 0, hashes, places.astype(np.uint64))
+
+
+def _first_slots(groups: int) -> np.ndarray:
+    """The first slot of each group, and the end."""
+    return -(-np.arange(groups + 1) * _SLOTS // groups)
+
+
+def packed_keys(keys: np.ndarray, groups: int) -> Iterator[tuple[int, slice, bytes, bytes]]:
+    """Sorted keys of 48 bits, cut into groups by range: group, its part of the keys, keys in each slot, lower halves."""
+    slots = _first_slots(groups)
+    sizes = np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=_SLOTS)
+    cuts = np.concatenate([[0], np.cumsum(sizes)])[slots]
+    for group in np.flatnonzero(np.diff(cuts)):
+        part = slice(cuts[group], cuts[group + 1])
+        yield int(group), part, sizes[slots[group] : slots[group + 1]].astype(np.uint32).tobytes(), keys[part].astype(np.uint32).tobytes()
+
+
+def unpacked_keys(group: int, groups: int, sizes: bytes, lower: bytes) -> np.ndarray:
+    sizes = np.frombuffer(sizes, np.uint32)
+    slots = np.arange(len(sizes), dtype=np.uint64) + np.uint64(_first_slots(groups)[group])
+    return np.repeat(slots, sizes) << np.uint64(32) | np.frombuffer(lower, np.uint32)
+
+
 def _levels(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(np.log(counts / LEAST_JOINT) / np.log(LEVEL_RATIO) + 1e-9).astype(np.int64)
 
@@ -124,13 +175,6 @@ class LanguageModel(NamedTuple):
     n_tokens: int
     n_distinct: int
 
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        """Place of each word among the frequent ones, or -1."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
-
     @property
     def log_norm(self) -> float:
         """log10 of what every smoothed word count is divided by."""
@@ -161,59 +205,88 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(add, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_bigrams(documents: DataFrame, groups: int) -> DataFrame:
-    """``item, before, word, n`` of every bigram seen at least ``LEAST_JOINT`` times; ``item`` is its key.
+def count_bigrams(documents: DataFrame, frequent: np.ndarray, groups: int) -> DataFrame:
+    """``before, word, n`` of every bigram seen at least ``LEAST_JOINT`` times, with the codes of its words.
 
     Most bigrams are rare, so tasks pass them on packed, by ``groups`` ranges of their keys.
     """
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(frequent)
+    names = ["group", "sizes", "lower", "before", "word", "counts"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _dealt_tokens(batches):
-            before = _left(words, END)
-            items, at, counts = np.unique(bigram_keys(before, words), return_index=True, return_counts=True)
-            group = ((items >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int32)
-            cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
-            packed = [[x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] for x in (before[at], words[at], counts.astype(np.uint32))]
-            columns = [pa.array(group[cuts[:-1]], pa.int32()), *(pa.array(x, pa.binary()) for x in packed)]
-            yield pa.RecordBatch.from_arrays(columns, names=["group", "before", "word", "counts"])
+        frequent = shared.value
+        end = word_codes(np.array([END]), frequent)[0]
+        for tokens in _dealt_tokens(batches):
+            words = word_codes(tokens, frequent)
+            before = _left(words, end)
+            short = np.maximum(before, words) < len(frequent)
+            keys, counts = np.unique((before[short] << np.uint64(24) | words[short]) * np.uint64(_SPREAD) & _KEY, return_counts=True)
+            counts = counts.astype(np.uint32)
+            packets = [(group, sizes, lower, b"", b"", counts[part].tobytes()) for group, part, sizes, lower in packed_keys(keys, groups)]
+            before, words = before[~short], words[~short]
+            keys, at, counts = np.unique(bigram_keys(before, words) >> np.uint64(16), return_index=True, return_counts=True)
+            before, words, counts = before[at], words[at], counts.astype(np.uint32)
+            packets += [(group, b"", b"", before[part].tobytes(), words[part].tobytes(), counts[part].tobytes()) for group, part, *_ in packed_keys(keys, groups)]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary() if i else pa.int32()) for i, x in enumerate(zip(*packets))], names=names)
 
     def add(table: pa.Table) -> pa.Table:
-        before, word = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint64) for c in ("before", "word"))
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).astype(np.int64)
+        before, word, counts = [], [], []
+        for group, sizes, lower, *rest in zip(*(table[c].to_pylist() for c in names)):
+            keys = unpacked_keys(group, groups, sizes, lower) * np.uint64(_GATHER) & _KEY
+            before += [keys >> np.uint64(24), np.frombuffer(rest[0], np.uint64)]
+            word += [keys & np.uint64((1 << 24) - 1), np.frombuffer(rest[1], np.uint64)]
+            counts.append(np.frombuffer(rest[2], np.uint32))
+        before, word, counts = np.concatenate(before), np.concatenate(word), np.concatenate(counts).astype(np.int64)
         items = bigram_keys(before, word)
         order = np.argsort(items)
         items = items[order]
         runs = np.flatnonzero(np.concatenate([[True], items[1:] != items[:-1]]))
         n = np.add.reduceat(counts[order], runs)
-        runs, n = runs[n >= LEAST_JOINT], n[n >= LEAST_JOINT]
-        kept = order[runs]
-        return pa.table({"item": items[runs].view(np.int64), "before": before[kept].view(np.int64), "word": word[kept].view(np.int64), "n": n})
+        kept = order[runs[n >= LEAST_JOINT]]
+        return pa.table({"before": before[kept].view(np.int64), "word": word[kept].view(np.int64), "n": n[n >= LEAST_JOINT]})
 
-    packed = documents.select("text").mapInArrow(deal, "group int, before binary, word binary, counts binary")
-    return packed.groupBy("group").applyInArrow(add, "item long, before long, word long, n long")
+    packed = documents.select("text").mapInArrow(deal, "group int, sizes binary, lower binary, before binary, word binary, counts binary")
+    return packed.groupBy("group").applyInArrow(add, "before long, word long, n long")
+
+
+def _groups(documents: DataFrame, n_tokens: int) -> int:
+    """Ranges of keys, so many that one task can hold what falls into one of them."""
+    return min(_SLOTS, max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_tokens // _GROUP_ITEMS))
 
 
 def train_language_model(documents: DataFrame, capacity: int = CAPACITY) -> tuple[LanguageModel, DataFrame]:
     """The model to broadcast, of at most ``capacity`` words and bigrams, and the table of all others.
 
-    That table has ``item`` (hash of a word or bigram), ``known`` (1 for a word) and what it adds to ``base_score`` and ``score``.
+    That table has ``item`` (hash of a word or key of a bigram), ``known`` (1 for a word) and what it adds to ``base_score`` and ``score``.
     """
     spark = documents.sparkSession
     counted = stored(spark, count_words(documents), "words")
     n_tokens, n_distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = max(LEAST_JOINT, -(-n_tokens // capacity))
-    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_tokens // _GROUP_ITEMS)
-    bigrams = stored(spark, count_bigrams(documents, groups), "bigrams")
-    followed = bigrams.groupBy(F.col("before").alias("word")).agg(F.sum(_rounded(F.col("n"))).alias("followed"))
-    words = stored(spark, counted.join(followed, "word", "left").select("word", "n", F.coalesce("followed", F.lit(0.0)).alias("followed")), "contexts")
-
-    frequent = words.where(F.col("n") >= least).toArrow()
+    frequent = counted.where(F.col("n") >= least).toArrow()
     hashes = frequent["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    joint = bigrams.where(F.col("n") >= least).select("item", "n").toArrow()
-    table = BigramFilter.build(joint["item"].to_numpy().view(np.uint64), joint["n"].to_numpy(), least)
-    model = LanguageModel(hashes[order], frequent["n"].to_numpy()[order], frequent["followed"].to_numpy()[order], table, n_tokens, n_distinct)
-    return model, _rare_items(model, words.where(F.col("n") < least), bigrams.where(F.col("n") < least))
+    hashes, counts = hashes[order], frequent["n"].to_numpy()[order]
+
+    bigrams = stored(spark, count_bigrams(documents, hashes, _groups(documents, n_tokens)), "bigrams")
+    sums = F.sum(_rounded(F.col("n"))).alias("followed")
+    after_frequent = bigrams.where(_is_place("before", len(hashes))).groupBy("before").agg(sums).toArrow()
+    followed = np.zeros(len(hashes))
+    followed[after_frequent["before"].to_numpy()] = after_frequent["followed"].to_numpy()
+    after_rare = bigrams.where(~_is_place("before", len(hashes))).groupBy(F.col("before").alias("word")).agg(sums)
+    words = counted.where(F.col("n") < least).join(after_rare, "word", "left")
+    words = stored(spark, words.select("word", "n", F.coalesce("followed", F.lit(0.0)).alias("followed")), "contexts")
+
+    joint = bigrams.where(F.col("n") >= least).toArrow()
+    keys = bigram_keys(*(joint[c].to_numpy().view(np.uint64) for c in ("before", "word")))
+    model = LanguageModel(hashes, counts, followed, BigramFilter.build(keys, joint["n"].to_numpy(), least), n_tokens, n_distinct)
+    return model, _rare_items(model, words, bigrams.where(F.col("n") < least))
+
+
+def _is_place(code: str, n_frequent: int) -> Column:
+    """Whether a code stands for a frequent word."""
+    return (F.col(code) >= 0) & (F.col(code) < n_frequent)
 
 
 def _rare_items(model: LanguageModel, words: DataFrame, bigrams: DataFrame) -> DataFrame:
@@ -227,20 +300,26 @@ def _rare_items(model: LanguageModel, words: DataFrame, bigrams: DataFrame) -> D
         model = shared.value
         rests, smoothed = np.append(model.counts + BACKOFF - model.followed, 0), np.append(model.counts + 0.1, 0)
         for batch in batches:
-            before, word = (model.places(batch.column(c).to_numpy().view(np.uint64)) for c in ("before", "word"))
-            parts = [pa.array(rests[before], mask=before < 0), pa.array(smoothed[word], mask=word < 0)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *parts], names=[*batch.schema.names, "rest", "smoothed"])
-
-    parts = bigrams.mapInArrow(frequent_parts, "item long, before long, word long, n long, rest double, smoothed double")
-    # Only rare words need the joins. Rows that don't are spread by their own key, which no word has.
-    parts = (
-        parts.withColumn("before", F.when(F.col("rest").isNull(), F.col("before")).otherwise(F.col("item")))
+            codes = [batch.column(c).to_numpy().view(np.uint64) for c in ("before", "word")]
+            before, word = (np.minimum(c, len(model.words)).astype(np.int64) for c in codes)
+            parts = [pa.array(rests[before], mask=before == len(model.words)), pa.array(smoothed[word], mask=word == len(model.words))]
+            yield pa.RecordBatch.from_arrays([pa.array(bigram_keys(*codes).view(np.int64)), *batch.columns, *parts], names=["item", *batch.schema.names, "rest", "smoothed"])
+
+    def with_parts(bigrams: DataFrame) -> DataFrame:
+        return bigrams.mapInArrow(frequent_parts, "item long, before long, word long, n long, rest double, smoothed double")
+
+    # Only bigrams with a rare word need the joins. In each join, rows that don't are spread by their own key, which no word has.
+    frequent = _is_place("before", len(model.words)) & _is_place("word", len(model.words))
+    joined = (
+        with_parts(bigrams.where(~frequent))
+        .withColumn("before", F.when(F.col("rest").isNull(), F.col("before")).otherwise(F.col("item")))
         .withColumn("word", F.when(F.col("smoothed").isNull(), F.col("word")).otherwise(F.col("item")))
         .join(words.select(F.col("word").alias("before"), rest.alias("rare_rest")), "before", "left")
         .join(words.select("word", smoothed.alias("rare_smoothed")), "word", "left")
+        .select("item", "n", F.coalesce("rest", "rare_rest").alias("rest"), F.coalesce("smoothed", "rare_smoothed").alias("smoothed"))
     )
-    single = F.coalesce("smoothed", "rare_smoothed") / float(10**model.log_norm)
-    gain = F.log10(1 + _rounded(F.col("n")) / (F.coalesce("rest", "rare_rest") * single))
+    parts = with_parts(bigrams.where(frequent)).select("item", "n", "rest", "smoothed").unionAll(joined)
+    gain = F.log10(1 + _rounded(F.col("n")) / (F.col("rest") * F.col("smoothed") / float(10**model.log_norm)))
     # A word that is in no table counts as 0.1, whose logarithm is -1.
     alone = F.log10(smoothed) + 1
     return words.select(F.col("word").alias("item"), F.lit(1).alias("known"), alone.alias("base"), (alone + F.log10(rest / total)).alias("gain")).unionAll(
@@ -255,53 +334,118 @@ def score_language(documents: DataFrame, model: LanguageModel, rare: DataFrame)
     that comes with the model. Null and empty texts are one end token. ``text`` itself is left out; other
     columns with the new names are replaced, all others are kept.
     """
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
     new = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
     kept = [c for c in documents.columns if c != "text" and c not in new]
     # The caller's columns get plain names on the way, so that none can clash with those used here.
     own = [f"own{i}" for i in range(len(kept))]
+    n_bytes = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    groups = _groups(documents, max(model.n_tokens, n_bytes // 6))
+    questions = ["sizes", "lower", "rows", "words", "word_rows"]
+    answers = ["rows", "known", "base", "gain"]
+
+    def ask(stretch: int, asked: list[tuple[np.ndarray, ...]]) -> pa.Table:
+        """Packets of the rare words and bigrams in a stretch of rows, with the place of the row that each is from."""
+        keys, rows, words, word_rows = (np.concatenate(x) for x in zip(*asked))
+        order, word_order = np.argsort(keys), np.argsort(words)
+        rows, words, word_rows = rows[order].astype(np.uint16), words[word_order], word_rows[word_order].astype(np.uint16)
+        packets = [(group, sizes, lower, rows[part].tobytes(), b"", b"") for group, part, sizes, lower in packed_keys(keys[order], groups)]
+        packets += [(group, b"", b"", b"", words[part].tobytes(), word_rows[part].tobytes()) for group, part, *_ in packed_keys(words >> np.uint64(16), groups)]
+        columns = list(zip(*packets)) or [()] * 6
+        table = {"group": pa.array(columns[0], pa.int32()), "stretch": pa.array([stretch] * len(packets), pa.int64())}
+        return pa.table(table | {name: pa.array(x, pa.binary()) for name, x in zip(questions, columns[1:])})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        end = int(model.places(np.array([END]))[0])
+        end = word_codes(np.array([END]), model.words)[0]
         smoothed = np.append(model.counts + 0.1, 0.1)
         total = np.append(model.counts, 0) + BACKOFF
         followed = np.append(model.followed, 0)
         rest = total - followed
         singles, contexts = np.log10(smoothed), np.log10(rest / total)
-        for batch in ta.text_slices(batches, "text"):
-            words, first = text_tokens(batch.column("text"))
-            keys = bigram_keys(_left(words, END), words)
-            places = model.places(words)
-            before, rare = _left(places, end), places < 0
-            joint = np.zeros(len(words))
-            both = np.flatnonzero(~rare & (before >= 0))
-            # A false hit can't claim more than the left word's bigrams have together.
-            joint[both] = np.minimum(model.bigrams.counts(keys[both]), followed[before[both]])
-            # A text's tokens and their left neighbours are the same words, so each token can bring its own context's part.
-            gains = singles[places] + contexts[places] + np.log10(1 + joint / (rest[before] * smoothed[places] / 10**model.log_norm))
-            sums = [np.add.reduceat(x, first[:-1]) for x in ((~rare).astype(np.int64), singles[places], gains)]
-            asked = np.stack([rare, joint == 0], axis=1).ravel()
-            asked_first = np.concatenate([[0], np.cumsum(asked)])[2 * first]
-            items = pa.ListArray.from_arrays(pa.array(asked_first, pa.int32()), pa.array(np.stack([words, keys], axis=1).ravel()[asked].view(np.int64)))
-            columns = [pa.array(np.diff(first), pa.int64()), *map(pa.array, sums), items]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in own), *columns], names=[*own, *new, "items"])
+        stretch, asked, n_rows = TaskContext.get().partitionId() << 32, [], 0
+        schema = None
+        for whole in ta.text_slices(batches, "text"):
+            for batch in (whole.slice(i, _SLICE_ROWS) for i in range(0, whole.num_rows, _SLICE_ROWS)):
+                words, first = text_tokens(batch.column("text"))
+                codes = word_codes(words, model.words)
+                left = _left(codes, end)
+                keys = bigram_keys(left, codes)
+                # Rare words have the last place, which holds what an unknown word counts.
+                places, before = (np.minimum(c, len(model.words)).astype(np.int64) for c in (codes, left))
+                rare = places == len(model.words)
+                joint = np.zeros(len(words))
+                both = np.flatnonzero(~rare & (before < len(model.words)))
+                # A false hit can't claim more than the left word's bigrams have together.
+                joint[both] = np.minimum(model.bigrams.counts(keys[both]), followed[before[both]])
+                # A text's tokens and their left neighbours are the same words, so each token can bring its own context's part.
+                gains = singles[places] + contexts[places] + np.log10(1 + joint / (rest[before] * smoothed[places] / 10**model.log_norm))
+                sums = [np.add.reduceat(x, first[:-1]) for x in ((~rare).astype(np.int64), singles[places], gains)]
+                rows = n_rows + ta.rows_of(first)
+                asked.append((keys[joint == 0] >> np.uint64(16), rows[joint == 0], words[rare], rows[rare]))
+                columns = {"group": np.full(batch.num_rows, stretch % groups, np.int32), "stretch": np.full(batch.num_rows, stretch)}
+                columns |= {"place": n_rows + np.arange(batch.num_rows, dtype=np.int32)} | {c: batch.column(c) for c in own}
+                scored = pa.table(columns | dict(zip(new, [np.diff(first), *sums])))
+                schema = schema or pa.schema([*scored.schema, *(pa.field(c, pa.binary()) for c in questions)])
+                yield from _filled(scored, schema).to_batches()
+                n_rows += batch.num_rows
+                if n_rows > _ASKING_ROWS - _SLICE_ROWS or sum(len(x[0]) for x in asked) >= _DEALT_ITEMS:
+                    yield from _filled(ask(stretch, asked), schema).to_batches()
+                    stretch, asked, n_rows = stretch + 1, [], 0
+        if asked:
+            yield from _filled(ask(stretch, asked), schema).to_batches()
+
+    def answer(asked: pa.Table, table: pa.Table) -> pa.Table:
+        """The scored rows as they are, and what the rare words and bigrams of each packet add to its rows."""
+        items, is_word = table["item"].to_numpy().view(np.uint64), table["known"].to_numpy() == 1
+        base, gain = table["base"].to_numpy(), table["gain"].to_numpy()
+        order = np.argsort(items)
+        word_at, pair_at = order[is_word[order]], order[~is_word[order]]
+        known_words, known_pairs = items[word_at], items[pair_at] >> np.uint64(16)
+        schema = pa.schema([*(f for f in asked.schema if f.name not in ("group", *questions)), *(pa.field(c, pa.binary()) for c in answers)])
+        is_row = pc.is_valid(asked["place"])
+        packets, found = asked.filter(pc.invert(is_row)), []
+        for group, stretch, sizes, lower, rows, words, word_rows in zip(*(packets[c].to_pylist() for c in ("group", "stretch", *questions))):
+            places = places_of(unpacked_keys(group, groups, sizes, lower), known_pairs)
+            word_places = places_of(np.frombuffer(words, np.uint64), known_words)
+            at = np.concatenate([pair_at[places[places >= 0]], word_at[word_places[word_places >= 0]]])
+            if len(at):
+                rows = np.concatenate([np.frombuffer(rows, np.uint16)[places >= 0], np.frombuffer(word_rows, np.uint16)[word_places >= 0]])
+                rows, row = np.unique(rows, return_inverse=True)
+                found.append((stretch, rows.tobytes(), *(np.bincount(row, x[at]).tobytes() for x in (is_word, base, gain))))
+        columns = list(zip(*found)) or [()] * 5
+        sums = pa.table({"stretch": pa.array(columns[0], pa.int64())} | {c: pa.array(x, pa.binary()) for c, x in zip(answers, columns[1:])})
+        return pa.concat_tables([_filled(asked.filter(is_row).drop_columns(["group", *questions]), schema), _filled(sums, schema)])
 
+    def add(table: pa.Table) -> pa.Table:
+        is_row = pc.is_valid(table["place"])
+        scored, sums = table.filter(is_row), table.filter(pc.invert(is_row))
+        added = np.zeros((3, _ASKING_ROWS))
+        for rows, *parts in zip(*(sums[c].to_pylist() for c in answers)):
+            added[:, np.frombuffer(rows, np.uint16)] += [np.frombuffer(x) for x in parts]
+        known, base, gain = added[:, scored["place"].to_numpy()]
+        n_tokens = scored["n_tokens"].to_numpy()
+        norm = n_tokens * model_norm
+        sums = [n_tokens, scored["n_known"].to_numpy() + known.astype(np.int64), scored["base_score"].to_numpy() + base - norm, scored["score"].to_numpy() + gain - norm]
+        return pa.table({c: scored[c] for c in own} | dict(zip(new, sums)))
+
+    model_norm = model.log_norm
     documents = documents.select("text", *(F.col(f"`{c}`").alias(name) for c, name in zip(kept, own)))
-    schema = documents.drop("text").withColumns({c: F.lit(None).cast(t) for c, t in (new | {"items": "array<long>"}).items()}).schema
-    rows = stored(spark, documents.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
-    found = (
-        rows.select("row", F.explode("items").alias("item"))
-        .join(rare, "item")
-        .groupBy("row")
-        .agg(F.sum("known").alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("gain").alias("rare_gain"))
-    )
-    norm = F.col("n_tokens") * model.log_norm
-    return rows.drop("items").join(found, "row", "left").select(
-        *(F.col(name).alias(c) for c, name in zip(kept, own)),
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + F.coalesce("rare_base", F.lit(0.0)) - norm).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_gain", F.lit(0.0)) - norm).alias("score"),
-    )
+
+    def schema(before: dict[str, str], after: list[str]) -> StructType:
+        """The caller's columns and the new ones between those given. Packets leave the caller's columns null."""
+        empty = {c: F.lit(None).cast(t) for c, t in (before | new | dict.fromkeys(after, "binary")).items()}
+        fields = documents.select(*(empty[c].alias(c) for c in before), *own, *(empty[c].alias(c) for c in (*new, *after))).schema
+        return StructType([StructField(f.name, f.dataType) for f in fields])
+
+    asked = documents.mapInArrow(score, schema({"group": "int", "stretch": "long", "place": "int"}, questions))
+    slot = F.shiftrightunsigned("item", 48)
+    table = rare.withColumn("group", F.shiftright(slot * groups, 16).cast("int"))
+    answered = asked.groupBy("group").cogroup(table.groupBy("group")).applyInArrow(answer, schema({"stretch": "long", "place": "int"}, answers))
+    scored = answered.groupBy("stretch").applyInArrow(add, schema({}, []))
+    return scored.select(*(F.col(name).alias(c) for c, name in zip(kept, own)), *new)
+
+
+def _filled(table: pa.Table, schema: pa.Schema) -> pa.Table:
+    """The table with all columns of the schema; those it lacks are null."""
+    return pa.table([table[f.name] if f.name in table.column_names else pa.nulls(table.num_rows, f.type) for f in schema], schema=schema)
