@@ -97,6 +97,14 @@ def word_codes(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.where(places < 0, hashes, places.astype(np.uint64))
 
 
+def word_hashes(codes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The words' hashes, from their codes."""
+    short = codes < len(frequent)
+    hashes = codes.copy()
+    hashes[short] = frequent[codes[short]]
+    return hashes
+
+
 def _first_slots(groups: int) -> np.ndarray:
     """The first slot of each group, and the end."""
     return -(-np.arange(groups + 1) * _SLOTS // groups)
@@ -279,7 +287,7 @@ def train_language_model(documents: DataFrame, capacity: int = CAPACITY) -> tupl
     words = stored(spark, words.select("word", "n", F.coalesce("followed", F.lit(0.0)).alias("followed")), "contexts")
 
     joint = bigrams.where(F.col("n") >= least).toArrow()
-    keys = bigram_keys(*(joint[c].to_numpy().view(np.uint64) for c in ("before", "word")))
+    keys = bigram_keys(*(word_hashes(joint[c].to_numpy().view(np.uint64), hashes) for c in ("before", "word")))
     model = LanguageModel(hashes, counts, followed, BigramFilter.build(keys, joint["n"].to_numpy(), least), n_tokens, n_distinct)
     return model, _rare_items(model, words, bigrams.where(F.col("n") < least))
 
@@ -303,7 +311,8 @@ def _rare_items(model: LanguageModel, words: DataFrame, bigrams: DataFrame) -> D
             codes = [batch.column(c).to_numpy().view(np.uint64) for c in ("before", "word")]
             before, word = (np.minimum(c, len(model.words)).astype(np.int64) for c in codes)
             parts = [pa.array(rests[before], mask=before == len(model.words)), pa.array(smoothed[word], mask=word == len(model.words))]
-            yield pa.RecordBatch.from_arrays([pa.array(bigram_keys(*codes).view(np.int64)), *batch.columns, *parts], names=["item", *batch.schema.names, "rest", "smoothed"])
+            items = bigram_keys(*(word_hashes(c, model.words) for c in codes)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(items), *batch.columns, *parts], names=["item", *batch.schema.names, "rest", "smoothed"])
 
     def with_parts(bigrams: DataFrame) -> DataFrame:
         return bigrams.mapInArrow(frequent_parts, "item long, before long, word long, n long, rest double, smoothed double")
@@ -357,7 +366,7 @@ def score_language(documents: DataFrame, model: LanguageModel, rare: DataFrame)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        end = word_codes(np.array([END]), model.words)[0]
+        end = int(places_of(np.array([END]), model.words)[0])
         smoothed = np.append(model.counts + 0.1, 0.1)
         total = np.append(model.counts, 0) + BACKOFF
         followed = np.append(model.followed, 0)
@@ -368,14 +377,11 @@ def score_language(documents: DataFrame, model: LanguageModel, rare: DataFrame)
         for whole in ta.text_slices(batches, "text"):
             for batch in (whole.slice(i, _SLICE_ROWS) for i in range(0, whole.num_rows, _SLICE_ROWS)):
                 words, first = text_tokens(batch.column("text"))
-                codes = word_codes(words, model.words)
-                left = _left(codes, end)
-                keys = bigram_keys(left, codes)
-                # Rare words have the last place, which holds what an unknown word counts.
-                places, before = (np.minimum(c, len(model.words)).astype(np.int64) for c in (codes, left))
-                rare = places == len(model.words)
+                keys = bigram_keys(_left(words, END), words)
+                places = places_of(words, model.words)
+                before, rare = _left(places, end), places < 0
                 joint = np.zeros(len(words))
-                both = np.flatnonzero(~rare & (before < len(model.words)))
+                both = np.flatnonzero(~rare & (before >= 0))
                 # A false hit can't claim more than the left word's bigrams have together.
                 joint[both] = np.minimum(model.bigrams.counts(keys[both]), followed[before[both]])
                 # A text's tokens and their left neighbours are the same words, so each token can bring its own context's part.
