@@ -58,6 +58,14 @@ def test_ids_when_tasks_split_into_several_files(spark, tmp, monkeypatch):
     check_dense(rows)
 
 
+def test_more_rows_are_sorted_by_more_tasks(spark, tmp, monkeypatch):
+    monkeypatch.setattr(ids, "ROWS_PER_TASK", 100)
+    df = spark.range(0, 5000, numPartitions=3).select(((F.col("id") * 7919) % 5000).alias("t"))
+    check_dense(assign_dense_id(df, "t", "trip_id", f"{tmp}/sized").collect())
+    sizes = [r["count"] for r in spark.read.parquet(f"{tmp}/sized").groupBy("_metadata.file_path").count().collect()]
+    assert len(sizes) > 40 and max(sizes) < 300
+
+
 def test_staging_derives_its_columns_after_the_shuffle(spark, tmp, monkeypatch):
     shuffled, write_ordered = [], ids.write_ordered
 

@@ -20,12 +20,20 @@ from tripmart.operators.joins import known_small
 _SALT = "_order_salt"
 # Parts that one hot value can be split into. Few distinct salts compress well in the shuffle.
 _SALTS = 4096
+# Rows that one task should sort at most, all of them in memory.
+ROWS_PER_TASK = 1_000_000
 # Cap on rows per written file; a task holding more writes several contiguous files.
 MAX_ROWS_PER_FILE = 5_000_000
 # Offsets of up to this many files are broadcast; more fall back to a shuffle join.
 MAX_OFFSET_FILES = 2_000_000
 
 
+def _sorting_tasks(df: DataFrame) -> int | None:
+    """How many tasks have to sort the rows; None if the session's shuffle partitions are enough."""
+    needed = -(-df.count() // ROWS_PER_TASK)
+    return needed if needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def write_ordered(
     df: DataFrame,
     order_col: str,
@@ -37,11 +45,12 @@ def write_ordered(
     """Write ``df`` to ``path`` as files holding disjoint, sorted ranges of ``order_col``.
 
     ``finish`` selects the columns to store from the ordered rows, one row for each. Columns that it derives or
-    leaves out aren't shuffled.
+    leaves out aren't shuffled. Without ``partitions``, their number follows the number of rows.
 
     Ties on the order column are split by a seeded random salt, so one hot value
     cannot pile up in a single task.
     """
+    partitions = partitions or _sorting_tasks(df)
     salted = df.withColumn(_SALT, (F.rand(seed) * _SALTS).cast("int"))
     keys = [F.col(order_col).asc_nulls_last(), F.col(_SALT)]
     ranged = salted.repartitionByRange(partitions, *keys) if partitions else salted.repartitionByRange(*keys)
